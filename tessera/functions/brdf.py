@@ -22,22 +22,32 @@ def _clamp(x: Column, lo: float, hi: float) -> Column:
     return F.greatest(F.least(x, F.lit(hi)), F.lit(lo))
 
 
-def kernels(sza_deg: Column, vza_deg: Column, raa_deg: Column) -> tuple[Column, Column]:
-    """(kvol, kgeo) for solar zenith, view zenith and relative azimuth in degrees."""
-    s, v, p = sza_deg * RAD, vza_deg * RAD, raa_deg * RAD
-    cos_x = _clamp(F.cos(s) * F.cos(v) + F.sin(s) * F.sin(v) * F.cos(p), -1.0, 1.0)
-    x = F.acos(cos_x)
-    sin_x = F.sin(x)
-    kvol = ((F.lit(math.pi / 2) - x) * cos_x + sin_x) / (F.cos(s) + F.cos(v)) - math.pi / 4
-    ts, tv = F.tan(s), F.tan(v)
-    d2 = F.greatest(ts * ts + tv * tv - 2 * ts * tv * F.cos(p), F.lit(0.0))
-    sec_s, sec_v = 1 / F.cos(s), 1 / F.cos(v)
-    m = sec_s + sec_v
-    cos_t = _clamp(2 * F.sqrt(d2 + F.pow(ts * tv * F.sin(p), 2)) / m, -1.0, 1.0)
-    t = F.acos(cos_t)
-    overlap = F.greatest((t - F.sin(t) * cos_t) * m / math.pi, F.lit(0.0))
-    kgeo = overlap - m + (1 + cos_x) * sec_s * sec_v / 2
-    return kvol, kgeo
+def with_kernels(df, sza: str, vza: str, raa: str, kvol: str = "kvol", kgeo: str = "kgeo"):
+    """Add ``kvol`` and ``kgeo`` for angle columns in degrees, in staged selects.
+
+    Naming the intermediates keeps the generated code small: each stage refers to
+    the previous one by column name instead of repeating whole expressions.
+    """
+    tmp = [f"_k{i}" for i in range(8)]
+    s, v, p = F.col(sza) * RAD, F.col(vza) * RAD, F.col(raa) * RAD
+    x = df.select("*", F.cos(s).alias(tmp[0]), F.cos(v).alias(tmp[1]), F.tan(s).alias(tmp[2]),
+                  F.tan(v).alias(tmp[3]), F.sin(s).alias(tmp[4]), F.sin(v).alias(tmp[5]),
+                  F.cos(p).alias(tmp[6]), F.sin(p).alias(tmp[7]))
+    cs, cv, ts, tv, ss, sv, cp, sp = (F.col(t) for t in tmp)
+    x = x.select("*", _clamp(cs * cv + ss * sv * cp, -1.0, 1.0).alias("_kcx"),
+                 F.greatest(ts * ts + tv * tv - 2 * ts * tv * cp, F.lit(0.0)).alias("_kd2"),
+                 F.try_divide(F.lit(1.0), cs).alias("_kss"), F.try_divide(F.lit(1.0), cv).alias("_ksv"))
+    cos_x, d2, sec_s, sec_v = F.col("_kcx"), F.col("_kd2"), F.col("_kss"), F.col("_ksv")
+    x = x.select("*", F.acos(cos_x).alias("_kx"), (sec_s + sec_v).alias("_km"))
+    xi, m = F.col("_kx"), F.col("_km")
+    x = x.select("*", _clamp(F.try_divide(2 * F.sqrt(d2 + F.pow(ts * tv * sp, 2)), m), -1.0, 1.0).alias("_kct"))
+    cos_t = F.col("_kct")
+    x = x.select("*", F.acos(cos_t).alias("_kt"))
+    t = F.col("_kt")
+    kv = F.try_divide((F.lit(math.pi / 2) - xi) * cos_x + F.sin(xi), cs + cv) - math.pi / 4
+    kg = F.greatest((t - F.sin(t) * cos_t) * m / math.pi, F.lit(0.0)) - m + (1 + cos_x) * sec_s * sec_v / 2
+    x = x.select("*", kv.alias(kvol), kg.alias(kgeo))
+    return x.drop(*tmp, "_kcx", "_kd2", "_kss", "_ksv", "_kx", "_km", "_kct", "_kt")
 
 
 def kernels_py(sza: float, vza: float, raa: float) -> tuple[float, float]:
