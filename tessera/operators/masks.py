@@ -17,10 +17,10 @@ def mask_fine(chunks: DataFrame) -> DataFrame:
     """Fine reflectance with the scene's Fmask: masked where bits 0-3 are set or Fmask is missing."""
     cells = fine_cells(chunks)
     fmask = cells.filter(F.col("band") == "Fmask").select(
-        "granule", "row", "col", F.when(F.col("value").isNotNull(), F.col("dn")).alias("fmask")
+        "tile", "date", "granule", "row", "col", F.when(F.col("value").isNotNull(), F.col("dn")).alias("fmask")
     )
     refl = cells.filter(F.col("band") != "Fmask")
-    joined = refl.join(fmask, ["granule", "row", "col"], "left")
+    joined = refl.join(fmask, ["tile", "date", "granule", "row", "col"], "left")
     masked = F.col("fmask").isNull() | (F.col("fmask").bitwiseAND(FINE_CLOUD_BITS) > 0)
     return joined.select(
         "granule", "sensor", "tile", "date", "band", "row", "col",

@@ -72,3 +72,56 @@ def scene_polygons(requests: DataFrame) -> DataFrame:
                      lat.try_cast("double").alias("lat"))
     bad = pts.filter(F.col("lon").isNull() | F.col("lat").isNull()).select("request_id").distinct()
     return pts.join(bad, "request_id", "left_anti")
+
+
+def _edges(ring: str) -> str:
+    return f"transform(sequence(1, size({ring}) - 1), i -> named_struct('a', {ring}[i - 1], 'b', {ring}[i]))"
+
+
+def _orient(p: str, q: str, r: str) -> str:
+    return f"(({q}.x - {p}.x) * ({r}.y - {p}.y) - ({q}.y - {p}.y) * ({r}.x - {p}.x))"
+
+
+_SEGMENTS_MEET = (
+    "({d1} * {d2} <= 0 AND {d3} * {d4} <= 0 AND "
+    "least(e.a.x, e.b.x) <= greatest(f.a.x, f.b.x) AND least(f.a.x, f.b.x) <= greatest(e.a.x, e.b.x) AND "
+    "least(e.a.y, e.b.y) <= greatest(f.a.y, f.b.y) AND least(f.a.y, f.b.y) <= greatest(e.a.y, e.b.y))"
+).format(d1=_orient("f.a", "f.b", "e.a"), d2=_orient("f.a", "f.b", "e.b"),
+         d3=_orient("e.a", "e.b", "f.a"), d4=_orient("e.a", "e.b", "f.b"))
+
+
+def _inside(point: str, ring: str) -> str:
+    """Crossing-number test of a point against a closed ring."""
+    crossing = (f"((g.a.y > {point}.y) != (g.b.y > {point}.y)) AND "
+                f"({point}.x < (g.b.x - g.a.x) * ({point}.y - g.a.y) / (g.b.y - g.a.y) + g.a.x)")
+    return f"(size(filter({_edges(ring)}, g -> {crossing})) % 2 = 1)"
+
+
+def polygons_intersect(ring_a: str, ring_b: str):
+    """Closed planar polygons share a point: edges meet, or one holds a vertex of the other."""
+    meet = f"exists({_edges(ring_a)}, e -> exists({_edges(ring_b)}, f -> {_SEGMENTS_MEET}))"
+    return F.expr(f"{meet} OR {_inside(f'{ring_a}[0]', ring_b)} OR {_inside(f'{ring_b}[0]', ring_a)}")
+
+
+def _buckets(ring: str):
+    xs = f"transform({ring}, p -> p.x)"
+    ys = f"transform({ring}, p -> p.y)"
+    return F.expr(f"flatten(transform(sequence(cast(floor(array_min({xs})) as int), "
+                  f"cast(floor(array_max({xs})) as int)), bx -> transform(sequence(cast(floor(array_min({ys})) as int), "
+                  f"cast(floor(array_max({ys})) as int)), by -> named_struct('bx', bx, 'by', by))))")
+
+
+def intersecting(vertices: DataFrame, footprint_rows: DataFrame) -> DataFrame:
+    """(request_id, tile) pairs whose polygons intersect, planar in degrees.
+
+    Candidates meet through an equi-join on 1-degree buckets of their bounding
+    boxes (no cross join); exact edge and containment tests run on candidates only.
+    """
+    polys = vertices.groupBy("request_id").agg(
+        F.array_sort(F.collect_list(F.struct("vertex", F.col("lon").alias("x"), F.col("lat").alias("y"))))
+        .alias("v")).select("request_id", F.expr("transform(v, p -> named_struct('x', p.x, 'y', p.y))").alias("pa"))
+    polys = polys.filter(F.size("pa") >= 2)
+    a = polys.select("request_id", "pa", F.explode(_buckets("pa")).alias("bk"))
+    b = footprint_rows.select("tile", F.col("ring").alias("pb")).select("tile", "pb", F.explode(_buckets("pb")).alias("bk"))
+    cand = a.join(b, "bk").select("request_id", "tile", "pa", "pb").dropDuplicates(["request_id", "tile"])
+    return cand.filter(polygons_intersect("pa", "pb")).select("request_id", "tile")

@@ -4,7 +4,7 @@ A stored row holds one segment of one grid row: ``dn[k]`` is cell
 ``(row0, col0 + k)``.  Decoding turns counts into values (``dn * scale``, NULL
 where ``dn = fill``) and explodes segments into one row per cell.
 
-Partitioning: fine segments are hash-partitioned by ``(granule, row)`` and coarse
+Partitioning: fine segments are hash-partitioned by ``(tile, date, row)`` and coarse
 segments by ``(tile, date, r1k)`` (the 1 km grid row that a segment lies under),
 once, before exploding.  Every later per-cell step of a scene row (copy
 removal, band pivots, the cloud-flag join between the 500 m and 1 km grids)
@@ -49,12 +49,17 @@ def _valid_segment(dn_col: str = "dn", width_col: str = "width"):
 # ---------------------------------------------------------------- fine scenes
 
 def fine_segments(chunks: DataFrame) -> DataFrame:
-    """Valid fine segments, copies removed, hash-partitioned by (granule, row)."""
+    """Valid fine segments, copies removed, hash-partitioned by (tile, date, row).
+
+    A scene row of both sensors on the same day lands in one partition, so the
+    cross-sensor composite and the resampling to coarser grids stay local too.
+    """
     return (
         chunks.filter(_valid_segment())
         .withColumnRenamed("row0", "row")
-        .repartition("granule", "row")
-        .dropDuplicates(["granule", "row", "chunk_id"])
+        .withColumn("date", F.to_date("time"))
+        .repartition("tile", "date", "row")
+        .dropDuplicates(["tile", "date", "row", "chunk_id"])
     )
 
 
@@ -66,11 +71,11 @@ def fine_cells(chunks: DataFrame) -> DataFrame:
     """
     seg = fine_segments(chunks)
     exploded = seg.select(
-        "chunk_id", "granule", "sensor", "tile", "time", "band", "row", "fill", "scale",
+        "chunk_id", "granule", "sensor", "tile", "date", "time", "band", "row", "fill", "scale",
         "col0", F.posexplode("dn").alias("k", "dn"),
     )
     cells = exploded.select(
-        "chunk_id", "granule", "sensor", "tile", F.to_date("time").alias("date"), "time",
+        "chunk_id", "granule", "sensor", "tile", "date", "time",
         "band", "row", (F.col("col0") + F.col("k")).alias("col"), "dn",
         decode(F.col("dn"), F.col("fill"), F.col("scale")).alias("value"),
     )
