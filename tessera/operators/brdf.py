@@ -30,7 +30,11 @@ CELL = ["tile", "grid", "row", "col", "band"]
 OUTPUTS = ["wsa", "bsa", "nbar", "wsa_se", "bsa_se", "nbar_se", "rmse", "r2", "n_obs"]
 
 # Moment names: x = (1, v, g) with v = kvol, g = kgeo.
-_X = {"1": F.lit(1.0), "v": F.col("kvol"), "g": F.col("kgeo")}
+
+
+def _x(name: str) -> Column:
+    return {"1": F.lit(1.0), "v": F.col("kvol"), "g": F.col("kgeo")}[name]
+
 _PAIRS = ["11", "1v", "1g", "vv", "vg", "gg"]
 
 
@@ -48,9 +52,9 @@ def _moment_terms(weight: Column, prefix: str, with_yy: bool) -> dict[str, Colum
     ok = F.col("ok")
     terms = {}
     for p in _PAIRS:
-        terms[f"{prefix}{p}"] = F.when(ok, weight * _X[p[0]] * _X[p[1]])
+        terms[f"{prefix}{p}"] = F.when(ok, weight * _x(p[0]) * _x(p[1]))
     for k in "1vg":
-        terms[f"{prefix}{k}y"] = F.when(ok, weight * _X[k] * y)
+        terms[f"{prefix}{k}y"] = F.when(ok, weight * _x(k) * y)
     if with_yy:
         terms[f"{prefix}yy"] = F.when(ok, weight * y * y)
     return terms
