@@ -32,7 +32,7 @@ def nrt_regridded(t: Tables) -> DataFrame:
 
 
 def nrt_mosaic(t: Tables) -> DataFrame:
-    return regrid.mosaic(nrt_regridded(t))
+    return t.shared("nrt_mosaic", lambda: regrid.mosaic(nrt_regridded(t)))
 
 
 def regrid_nearest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,9 +172,13 @@ def granule_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fusion inputs
 
+def pending_jobs(t: Tables) -> DataFrame:
+    return t.shared("pending_jobs", lambda: jobs.pending(t.run_requests, t.archive_files))
+
+
 def job_days(t: Tables, job_rows: DataFrame | None = None) -> DataFrame:
     """(tile, target_date, date) for every pending job's fusion days, with its prior date."""
-    j = job_rows if job_rows is not None else jobs.pending(t.run_requests, t.archive_files)
+    j = job_rows if job_rows is not None else pending_jobs(t)
     r = jobs.ranges(j, t.archive_files)
     return r.select("tile", "target_date", "fusion_start", "prior_date",
                     F.explode(F.sequence("fusion_start", "end_date")).alias("date")).distinct()
@@ -187,7 +191,7 @@ def aligned_inputs(t: Tables, calibrate: bool = False, job_rows: DataFrame | Non
     """
     days = job_days(t, job_rows).select("tile", "target_date", "date")
     m = nrt_mosaic(t).select("tile", "date", "variable", "row", "col", "value")
-    fine = fine_series(t.fine_chunks)
+    fine = t.shared("fine_series", lambda: fine_series(t.fine_chunks))
     if calibrate:
         fine = calibrated(fine, m).select("tile", "date", "variable", "row", "col", "value")
     clean = F.when(F.col("value") != 0, F.col("value"))
@@ -207,7 +211,7 @@ def fusion_inputs(spark: SparkSession, base_dir: str, calibrate: bool = False) -
 
 def variances(t: Tables, job_rows: DataFrame | None = None) -> DataFrame:
     """Per job, variable and coarse cell: n_eff-scaled variance of consecutive-day differences."""
-    j = job_rows if job_rows is not None else jobs.pending(t.run_requests, t.archive_files)
+    j = job_rows if job_rows is not None else pending_jobs(t)
     days = j.select("tile", "target_date").distinct().select(
         "tile", "target_date",
         F.explode(F.sequence(F.date_sub("target_date", jobs.SPINUP_DAYS), F.col("target_date"))).alias("date"))

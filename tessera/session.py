@@ -42,7 +42,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tesse
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder named by ``spark.checkpoint.dir``, if the cluster set one."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
+    if named:
+        spark.sparkContext.setCheckpointDir(named)
+        return spark.sparkContext.getCheckpointDir()
+    return None
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:

@@ -21,13 +21,42 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, d).fine_chunks``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, d).fine_chunks``.
+
+    It also memoises intermediates that several branches of one job share
+    (:meth:`shared`), so they are computed once per job run.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._shared: dict = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+    def shared(self, name: str, build, materialize: bool = True) -> DataFrame:
+        """The intermediate ``name``, built once; large shared ones are materialised."""
+        if name not in self._shared:
+            df = build()
+            self._shared[name] = materialized(df) if materialize else df
+        return self._shared[name]
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an intermediate read by several branches.
+
+    With a checkpoint folder set on the session (``spark.checkpoint.dir``, a
+    shared folder on a cluster) the rows are written there with ``checkpoint``,
+    which survives executor loss.  Without one, the rows are persisted to memory
+    and disk; lost blocks are then recomputed from lineage.
+    """
+    from pyspark import StorageLevel
+
+    from tessera.session import checkpoint_dir
+
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
