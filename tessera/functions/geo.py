@@ -91,11 +91,11 @@ def tile_name(h: Column, v: Column) -> Column:
 
 
 def tile_h(tile: Column) -> Column:
-    return F.substring(tile, 2, 2).cast("int")
+    return F.substring(tile, 2, 2).try_cast("int")
 
 
 def tile_v(tile: Column) -> Column:
-    return F.substring(tile, 5, 2).cast("int")
+    return F.substring(tile, 5, 2).try_cast("int")
 
 
 def sinusoidal_cell_size(grid: Column) -> Column:
