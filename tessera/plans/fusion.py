@@ -50,22 +50,27 @@ def _window_bounds(idx, a_col, n_col, buffer: float):
 
 
 def window_groups(t: Tables, job_rows: DataFrame | None = None, buffer: float = BUFFER,
-                  state: DataFrame | None = None) -> DataFrame:
+                  state: DataFrame | None = None, prior_rows: DataFrame | None = None) -> DataFrame:
     """Rows grouped later by window: observations plus window geometry, variance and fusion days.
 
     ``state`` (optional; tile, variable, date, kind, row, col, mean, sd) seeds
-    the windows with each job's resolved prior instead of the default prior.
+    the windows with each job's prior instead of the default prior.  Priors are
+    resolved from the archive unless ``prior_rows`` (request_id, tile,
+    target_date, prior_date) gives them.
     """
     j = job_rows if job_rows is not None else products.pending_jobs(t)
-    inputs = products.aligned_inputs(t, job_rows=j)
+    if prior_rows is None:
+        prior_rows = jobs.priors(j, t.archive_files)
+    rng = jobs.ranges(j, t.archive_files, prior_rows)
+    inputs = products.aligned_inputs(t, job_rows=j, ranges=rng)
     obs = window_observations(inputs, t.utm_tiles, buffer).select(
         "tile", "target_date", "variable", "win_row", "win_col", "source", "date", "row", "col", "value",
         F.lit(None).cast("double").alias("sd"), "csize", "n_fine")
     if state is not None:
-        obs = obs.unionByName(_prior_rows(t, j, state, obs))
+        obs = obs.unionByName(_prior_rows(prior_rows, state, obs))
     var = products.variances(t, j).select("tile", "target_date", "variable", F.col("row").alias("win_row"),
                                          F.col("col").alias("win_col"), F.col("variance").alias("p1"))
-    ranges = jobs.ranges(j, t.archive_files).select("tile", "target_date", "fusion_start").distinct()
+    ranges = rng.select("tile", "target_date", "fusion_start").distinct()
     x = obs.join(var, ["tile", "target_date", "variable", "win_row", "win_col"], "left") \
         .join(ranges, ["tile", "target_date"], "left")
     r0, r1 = _window_bounds(F.col("win_row"), None, "n_fine", buffer)
@@ -78,10 +83,9 @@ def window_groups(t: Tables, job_rows: DataFrame | None = None, buffer: float =
         F.round(F.col("csize") / FINE).cast("int").alias("a"), F.lit(FINE).alias("cell"))
 
 
-def _prior_rows(t: Tables, j: DataFrame, state: DataFrame, obs: DataFrame) -> DataFrame:
-    """Prior means and SDs of each job's resolved snapshot, attached to the windows that use them."""
-    pri = jobs.priors(j, t.archive_files).filter(F.col("prior_date").isNotNull()) \
-        .select("tile", "target_date", "prior_date").distinct()
+def _prior_rows(prior_rows: DataFrame, state: DataFrame, obs: DataFrame) -> DataFrame:
+    """Prior means and SDs of each job's snapshot, attached to the windows that use them."""
+    pri = prior_rows.filter(F.col("prior_date").isNotNull()).select("tile", "target_date", "prior_date").distinct()
     windows = obs.select("tile", "target_date", "variable", "win_row", "win_col", "csize", "n_fine").distinct()
     s = state.withColumnRenamed("date", "prior_date")
     field = s.filter(F.col("kind") == "field").join(pri, ["tile", "prior_date"])

@@ -81,6 +81,21 @@ def latency(job_rows: DataFrame, granules: DataFrame, tiles: DataFrame, as_of=No
                       "n_missing", "n_skipped")
 
 
+def latest_earlier(job_rows: DataFrame, snaps: DataFrame) -> DataFrame:
+    """(request_id, latest): each job's latest snapshot date strictly before its target date.
+
+    Jobs and snapshots of a tile are interleaved in date order (snapshots after
+    jobs on the same date) and the last snapshot date is carried forward.
+    """
+    events = job_rows.select("tile", F.col("target_date").alias("t"), F.lit(0).alias("kind"), "request_id",
+                             F.lit(None).cast("date").alias("snap")) \
+        .unionByName(snaps.select("tile", F.col("date").alias("t"), F.lit(1).alias("kind"),
+                                  F.lit(None).cast("long").alias("request_id"), F.col("date").alias("snap")))
+    w = Window.partitionBy("tile").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    return events.withColumn("latest", F.last("snap", ignorenulls=True).over(w)) \
+        .filter(F.col("kind") == 0).select("request_id", "latest")
+
+
 def priors(job_rows: DataFrame, files: DataFrame) -> DataFrame:
     """The prior of each job: the named one if complete and earlier, else the latest complete earlier one.
 
@@ -93,13 +108,7 @@ def priors(job_rows: DataFrame, files: DataFrame) -> DataFrame:
     j = job_rows.select("request_id", "tile", "target_date", given_date.alias("given_date"))
     j = j.join(snaps.withColumnRenamed("date", "given_date").withColumn("given_ok", F.lit(True)),
                ["tile", "given_date"], "left")
-    events = j.select("tile", F.col("target_date").alias("t"), F.lit(0).alias("kind"), "request_id",
-                      F.lit(None).cast("date").alias("snap")) \
-        .unionByName(snaps.select("tile", F.col("date").alias("t"), F.lit(1).alias("kind"),
-                                  F.lit(None).cast("long").alias("request_id"), F.col("date").alias("snap")))
-    w = Window.partitionBy("tile").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    latest = events.withColumn("latest", F.last("snap", ignorenulls=True).over(w)) \
-        .filter(F.col("kind") == 0).select("request_id", "latest")
+    latest = latest_earlier(j, snaps)
     out = j.join(latest, "request_id", "left")
     given = F.col("given_ok") & (F.col("given_date") < F.col("target_date"))
     source = F.when(given, "given").when(F.col("latest").isNotNull(), "latest").otherwise("default")
@@ -107,8 +116,9 @@ def priors(job_rows: DataFrame, files: DataFrame) -> DataFrame:
     return out.select("request_id", "tile", "target_date", source.alias("source"), prior_date.alias("prior_date"))
 
 
-def ranges(job_rows: DataFrame, files: DataFrame) -> DataFrame:
-    p = priors(job_rows, files).select("request_id", "prior_date")
+def ranges(job_rows: DataFrame, files: DataFrame, prior_rows: DataFrame | None = None) -> DataFrame:
+    """Input date ranges per job; ``prior_rows`` (request_id, prior_date) overrides the archive lookup."""
+    p = (prior_rows if prior_rows is not None else priors(job_rows, files)).select("request_id", "prior_date")
     j = job_rows.select("request_id", "tile", "target_date").join(p, "request_id", "left")
     d = F.col("target_date")
     start = F.date_sub(d, SPINUP_DAYS)

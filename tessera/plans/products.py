@@ -176,20 +176,21 @@ def pending_jobs(t: Tables) -> DataFrame:
     return t.shared("pending_jobs", lambda: jobs.pending(t.run_requests, t.archive_files))
 
 
-def job_days(t: Tables, job_rows: DataFrame | None = None) -> DataFrame:
+def job_days(t: Tables, job_rows: DataFrame | None = None, ranges: DataFrame | None = None) -> DataFrame:
     """(tile, target_date, date) for every pending job's fusion days, with its prior date."""
     j = job_rows if job_rows is not None else pending_jobs(t)
-    r = jobs.ranges(j, t.archive_files)
+    r = ranges if ranges is not None else jobs.ranges(j, t.archive_files)
     return r.select("tile", "target_date", "fusion_start", "prior_date",
                     F.explode(F.sequence("fusion_start", "end_date")).alias("date")).distinct()
 
 
-def aligned_inputs(t: Tables, calibrate: bool = False, job_rows: DataFrame | None = None) -> DataFrame:
+def aligned_inputs(t: Tables, calibrate: bool = False, job_rows: DataFrame | None = None,
+                   ranges: DataFrame | None = None) -> DataFrame:
     """Screened coarse and fine inputs of each job and variable over its fusion days.
 
     Exact zeros become missing; a day without any valid coarse value keeps no fine rows.
     """
-    days = job_days(t, job_rows).select("tile", "target_date", "date")
+    days = job_days(t, job_rows, ranges).select("tile", "target_date", "date")
     m = nrt_mosaic(t).select("tile", "date", "variable", "row", "col", "value")
     fine = t.shared("fine_series", lambda: fine_series(t.fine_chunks))
     if calibrate:
