@@ -296,3 +296,78 @@ def markov_group(p1: float, p2: float):
                              "row_j": rr[j].astype("int32"), "col_j": cc[j].astype("int32"),
                              "precision": prec[i, j], "cov": cov[i, j]})
     return fn
+
+
+def run_window_multi(obs: pd.DataFrame, geom: dict, days: list, p1: float, sensors: dict,
+                     p2: float = LENGTH_SCALE) -> dict:
+    """Filter one window with any number of instruments.
+
+    ``sensors`` maps a source name to (footprint, error variance, biased):
+    footprint 'cell' observes one fine cell, 'block' the mean of the window's
+    coarse-cell children.  Each biased instrument gets its own random-walk bias
+    state (prior 0 ± 1e-5, innovation variance 1e-5); the field follows the same
+    model as :func:`run_window`.
+    """
+    r0, r1, c0, c1, R, C, a = (int(geom[k]) for k in ("r0", "r1", "c0", "c1", "R", "C", "a"))
+    nr, nc = r1 - r0 + 1, c1 - c0 + 1
+    biased = [s for s, (_, _, b) in sorted(sensors.items()) if b]
+    nb, n = len(biased), nr * nc
+    index = lambda r, c: nb + (r - r0) * nc + (c - c0)
+    x = np.concatenate([np.full(nb, BIAS_PRIOR_MEAN), np.full(n, PRIOR_MEAN)])
+    P = np.diag(np.concatenate([np.full(nb, BIAS_PRIOR_SD ** 2), np.full(n, PRIOR_SD ** 2)]))
+    Q = np.zeros((nb + n, nb + n))
+    Q[:nb, :nb] = BIAS_VARIANCE * np.eye(nb)
+    Q[nb:, nb:] = p1 * (correlation(nr, nc, geom["cell"], p2) + NUGGET * np.eye(n))
+    block = np.zeros(nb + n)
+    for r in range(R * a, R * a + a):
+        for c in range(C * a, C * a + a):
+            if r0 <= r <= r1 and c0 <= c <= c1:
+                block[index(r, c)] = 1.0
+    if block.sum() > 0:
+        block /= block.sum()
+    by_day = {d: g for d, g in obs[obs["source"].isin(list(sensors))].groupby("date")}
+    for day in days:
+        P = P + Q
+        g = by_day.get(day)
+        if g is None:
+            continue
+        rows, ys, errs = [], [], []
+        for src, r, c, v in zip(g["source"], g["row"], g["col"], g["value"]):
+            foot, err, has_bias = sensors[src]
+            if foot == "cell":
+                if not (r0 <= r <= r1 and c0 <= c <= c1):
+                    continue
+                h = np.zeros(nb + n)
+                h[index(r, c)] = 1.0
+            else:
+                if not (r == R and c == C):
+                    continue
+                h = block.copy()
+            if has_bias:
+                h[biased.index(src)] = 1.0
+            rows.append(h); ys.append(v); errs.append(err)
+        if rows:
+            H = np.vstack(rows)
+            e = np.asarray(ys, dtype=float) - H @ x
+            PHt = P @ H.T
+            L = np.linalg.cholesky(_sym(H @ PHt + np.diag(errs)))
+            K = np.linalg.solve(L.T, np.linalg.solve(L, PHt.T)).T
+            x = x + K @ e
+            P = _sym(P - K @ PHt.T)
+    rr, cc = np.meshgrid(np.arange(nr) + r0, np.arange(nc) + c0, indexing="ij")
+    sd = np.sqrt(np.clip(np.diag(P), 0, None))
+    return {"cells": pd.DataFrame({"row": rr.ravel().astype("int32"), "col": cc.ravel().astype("int32"),
+                                   "mean": x[nb:], "sd": sd[nb:]}),
+            "biases": {s: (float(x[i]), float(sd[i])) for i, s in enumerate(biased)}}
+
+
+def multi_group(sensors: dict):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
+        days = _days(first["fusion_start"], first["target_date"])
+        res = run_window_multi(pdf, _geom(first), days, float(first["p1"]), sensors)
+        out = res["cells"]
+        for k in KEYS:
+            out.insert(0, k, first[k])
+        return out[KEYS + ["row", "col", "mean", "sd"]]
+    return fn

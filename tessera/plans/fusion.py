@@ -335,3 +335,71 @@ def expired_snapshots(state: DataFrame, keep: int = 1) -> DataFrame:
     d = state.select("tile", "date").distinct()
     return d.withColumn("rank", F.dense_rank().over(Window.partitionBy("tile").orderBy(F.col("date").desc()))) \
         .filter(F.col("rank") > keep).select("tile", "date")
+
+
+# Instruments of the multi-sensor fusion: footprint, error variance, whether it carries a bias.
+MULTI_SENSORS = {"fine": ("cell", 1e-6, False), "coarse": ("block", 1e-6, True), "standard": ("block", 1e-6, True)}
+
+
+def fuse_multi_sensor(spark: SparkSession, base_dir: str, sensors: dict | None = None) -> DataFrame:
+    """Fusion of fine, corrected-coarse and standard-coarse products, each coarse one with its own bias.
+
+    The standard coarse product (already angle-corrected upstream) is a second
+    coarse instrument next to the rolling-BRDF product; both observe the mean
+    of their coarse cell's fine children plus their own random-walk bias.
+    """
+    t = Tables(spark, base_dir)
+    sens = sensors or MULTI_SENSORS
+    g = window_groups(t)
+    std = products.standard_mosaic(t).select("tile", "date", "variable", "row", "col", "value") \
+        .filter(F.col("value").isNotNull() & (F.col("value") != 0))
+    days = products.job_days(t).select("tile", "target_date", "date")
+    extra = days.join(std, ["tile", "date"]).withColumn("source", F.lit("standard"))
+    geo = g.select("tile", "target_date", "variable", "win_row", "win_col", "p1", "fusion_start", "r0", "r1",
+                   "c0", "c1", "R", "C", "a", "cell").distinct()
+    ex = extra.join(geo, ["tile", "target_date", "variable"]).filter(
+        (F.col("row") == F.col("win_row")) & (F.col("col") == F.col("win_col"))).select(
+        "tile", "target_date", "variable", "win_row", "win_col", "source", "date", "row", "col", "value",
+        F.lit(None).cast("double").alias("sd"), "p1", "fusion_start", "r0", "r1", "c0", "c1", "R", "C", "a", "cell")
+    allrows = g.unionByName(ex)
+    schema = ("tile string, target_date date, variable string, win_row int, win_col int, row int, col int, "
+              "mean double, sd double")
+    return by_window(allrows).groupBy(*kalman.KEYS).applyInPandas(kalman.multi_group(sens), schema)
+
+
+def history_covariance(spark: SparkSession, base_dir: str, p1: float = 1e-3, p2: float = 0.1,
+                       p3: float = 1e-10, model: str = "TS", buffer: float = BUFFER) -> DataFrame:
+    """Covariance of fine-cell pairs of each NDVI window from the similarity of their NDVI histories.
+
+    A cell's history is its fine NDVI on every scene date; the distance of two
+    cells is the root mean square difference over dates both observed.
+    ``TS``: p1 (exp(-d²/(2 p2²)) + p3 [i = j]).  ``Mixed``: 0.8 TS + 0.2 Matérn
+    (ν = 1.5, length 150 m) of the cell distance.  Pairs come from an equi-join on
+    the window key, so each group is bounded by the window size.
+    """
+    t = Tables(spark, base_dir)
+    fine = products.fine_series(t.fine_chunks).filter((F.col("variable") == "NDVI") & F.col("value").isNotNull())
+    hist = fine.groupBy("tile", "row", "col").agg(
+        F.map_from_entries(F.collect_list(F.struct("date", "value"))).alias("h"))
+    dims = t.utm_tiles.select("tile", F.floor((F.col("xmax") - F.col("xmin")) / FINE).cast("int").alias("n_fine"))
+    x = hist.join(F.broadcast(dims), "tile").withColumn("osize", F.lit(FINE)).withColumn("csize", F.lit(COARSE["NDVI"])) \
+        .withColumn("n_win", F.floor(F.col("n_fine") * FINE / F.col("csize")).cast("int"))
+    w = halo(x, "osize", FINE, "csize", buffer, "n_win").select("tile", "win_row", "win_col", "row", "col", "h")
+    a = w.select("tile", "win_row", "win_col", F.col("row").alias("row_i"), F.col("col").alias("col_i"),
+                 F.col("h").alias("hi"))
+    b = w.select("tile", "win_row", "win_col", F.col("row").alias("row_j"), F.col("col").alias("col_j"),
+                 F.col("h").alias("hj"))
+    pairs = a.join(b, ["tile", "win_row", "win_col"])
+    common = F.array_intersect(F.map_keys("hi"), F.map_keys("hj"))
+    ss = F.aggregate(common, F.lit(0.0), lambda acc, k: acc + F.pow(F.element_at("hi", k) - F.element_at("hj", k), 2))
+    d = F.when(F.size(common) > 0, F.sqrt(ss / F.size(common)))
+    same = F.when((F.col("row_i") == F.col("row_j")) & (F.col("col_i") == F.col("col_j")), p3).otherwise(0.0)
+    ts = F.lit(p1) * (F.exp(-d * d / (2 * p2 * p2)) + same)
+    if model == "Mixed":
+        dist = F.sqrt(F.pow((F.col("row_i") - F.col("row_j")) * FINE, 2) + F.pow((F.col("col_i") - F.col("col_j")) * FINE, 2))
+        r = F.lit(3 ** 0.5) * dist / 150.0
+        cov = 0.8 * ts + 0.2 * F.lit(p1) * ((1 + r) * F.exp(-r) + same)
+    else:
+        cov = ts
+    return pairs.select("tile", "win_row", "win_col", "row_i", "col_i", "row_j", "col_j",
+                        F.size(common).alias("n_common"), d.alias("distance"), cov.alias("cov"))

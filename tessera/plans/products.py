@@ -50,11 +50,14 @@ def densify_calendar(spark: SparkSession, base_dir: str, start_date=None, end_da
     return regrid.densify(nrt_mosaic(Tables(spark, base_dir)), start_date, end_date)
 
 
+def standard_mosaic(t: Tables) -> DataFrame:
+    return t.shared("standard_mosaic", lambda: regrid.mosaic(regrid.regrid_nearest(
+        coarse.standard_product_cells(t), t.utm_tiles, regrid.segment_sources(t.coarse_granules))))
+
+
 def coarse_standard_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily coarse NDVI and albedo on the fine tile grids from the already-corrected products."""
-    t = Tables(spark, base_dir)
-    m = regrid.mosaic(regrid.regrid_nearest(coarse.standard_product_cells(t), t.utm_tiles,
-                                            regrid.segment_sources(t.coarse_granules)))
+    m = standard_mosaic(Tables(spark, base_dir))
     return m.select("tile", "date", "variable", "row", "col", "value")
 
 
