@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.spectral import (
     ALBEDO_COEFFICIENTS, COMMON_BANDS, FINE_BANDS, broadband_albedo, clip, ndvi,
 )
-from tessera.sources.decode import coarse_cells, fine_cells
+from tessera.sources.decode import M_BANDS, SURF_I, coarse_cells, fine_cells
+
+SURF_LAYERS = SURF_I + [f"SurfReflect_{b}" for b in M_BANDS]
 
 FINE_CLOUD_BITS = 15      # cirrus, cloud, adjacent cloud, shadow (Fmask bits 0-3)
 
 
 def mask_fine(chunks: DataFrame) -> DataFrame:
-    """Fine reflectance with the scene's Fmask: masked where bits 0-3 are set or Fmask is missing."""
+    """Fine reflectance with the scene's Fmask: masked where bits 0-3 are set or Fmask is missing.
+
+    The Fmask of a cell is found with a window over the cell's bands; cells are
+    already partitioned by (tile, date, row), so this is a local sort with no
+    second scan and no exchange.
+    """
     cells = fine_cells(chunks)
-    fmask = cells.filter(F.col("band") == "Fmask").select(
-        "tile", "date", "granule", "row", "col", F.when(F.col("value").isNotNull(), F.col("dn")).alias("fmask")
-    )
-    refl = cells.filter(F.col("band") != "Fmask")
-    joined = refl.join(fmask, ["tile", "date", "granule", "row", "col"], "left")
+    here = F.when((F.col("band") == "Fmask") & F.col("value").isNotNull(), F.col("dn"))
+    w = Window.partitionBy("tile", "date", "row", "granule", "col")
+    joined = cells.withColumn("fmask", F.max(here).over(w)).filter(F.col("band") != "Fmask")
     masked = F.col("fmask").isNull() | (F.col("fmask").bitwiseAND(FINE_CLOUD_BITS) > 0)
     return joined.select(
         "granule", "sensor", "tile", "date", "band", "row", "col",
@@ -56,14 +61,13 @@ def mask_coarse(granules: DataFrame) -> DataFrame:
     missing flag counts as cloudy.  Columns: tile, date, grid, band, row, col,
     value, cloudy (plus the 1 km parent r1k, c1k for later joins).
     """
-    cells = coarse_cells(granules, ["VNP09GA"])
-    refl = cells.filter(F.col("layer").startswith("SurfReflect_")).withColumn(
-        "band", F.expr("substring(layer, 13)")
-    )
-    flags = cells.filter((F.col("layer") == "QF1") & (F.col("grid") == "1km")).select(
-        "tile", "date", "r1k", "c1k", F.when(F.col("value").isNotNull(), F.col("dn")).alias("qf1")
-    )
-    joined = refl.join(flags, ["tile", "date", "r1k", "c1k"], "left")
+    cells = coarse_cells(granules, ["VNP09GA"], ["QF1", *SURF_LAYERS])
+    here = F.when((F.col("layer") == "QF1") & (F.col("grid") == "1km") & F.col("value").isNotNull(), F.col("dn"))
+    # Flags reach the reflectances of their 1 km cell (and its 500 m children) through a
+    # window on the (tile, date, r1k) partitioning the cells already have: no second scan.
+    w = Window.partitionBy("tile", "date", "r1k", "c1k")
+    joined = cells.withColumn("qf1", F.max(here).over(w)).filter(F.col("layer").startswith("SurfReflect_")) \
+        .withColumn("band", F.expr("substring(layer, 13)"))
     cloudy = F.coalesce(F.shiftright(F.col("qf1"), 2).bitwiseAND(3) > 0, F.lit(True))
     return joined.select(
         "tile", "date", "grid", "band", "row", "col",
@@ -97,12 +101,9 @@ def mask_corrected(granules: DataFrame) -> DataFrame:
     cells = coarse_cells(granules, ["VNP43IA4", "VNP43MA3"])
     parts = F.split(F.col("layer"), "_")
     named = cells.withColumn("kind", parts.getItem(0)).withColumn("band", parts.getItem(1))
-    values = named.filter(F.col("kind").isin("NBAR", "WSA", "BSA"))
-    qa = named.filter(F.col("kind") == "QA").select(
-        "granule", "grid", "band", "row", "col", "tile", "date", "r1k",
-        F.when(F.col("value").isNotNull(), F.col("dn")).alias("qa"),
-    )
-    joined = values.join(qa, ["tile", "date", "r1k", "granule", "grid", "band", "row", "col"], "left")
+    here = F.when((F.col("kind") == "QA") & F.col("value").isNotNull(), F.col("dn"))
+    w = Window.partitionBy("tile", "date", "r1k", "granule", "grid", "band", "row", "col")
+    joined = named.withColumn("qa", F.max(here).over(w)).filter(F.col("kind").isin("NBAR", "WSA", "BSA"))
     return joined.select(
         "tile", "date", "grid", "kind", "band", "row", "col",
         F.when(F.col("qa") == 0, F.col("value")).alias("value"), "r1k", "c1k",

@@ -49,17 +49,18 @@ def _valid_segment(dn_col: str = "dn", width_col: str = "width"):
 # ---------------------------------------------------------------- fine scenes
 
 def fine_segments(chunks: DataFrame) -> DataFrame:
-    """Valid fine segments, copies removed, hash-partitioned by (tile, date, row).
+    """Valid fine segments hash-partitioned by (tile, date, row).
 
     A scene row of both sensors on the same day lands in one partition, so the
     cross-sensor composite and the resampling to coarser grids stay local too.
+    Copies (equal chunk_id) are removed per cell by :func:`fine_cells`, which
+    keeps filters on band or granule free to reach the Parquet scan.
     """
     return (
         chunks.filter(_valid_segment())
         .withColumnRenamed("row0", "row")
         .withColumn("date", F.to_date("time"))
         .repartition("tile", "date", "row")
-        .dropDuplicates(["tile", "date", "row", "chunk_id"])
     )
 
 
@@ -67,7 +68,8 @@ def fine_cells(chunks: DataFrame) -> DataFrame:
     """One row per fine scene cell and band.
 
     Columns: granule, sensor, tile, date, time, band, row, col, dn, value.
-    Where two segments cover the same cell, the smaller chunk_id wins.
+    Copies of a segment collapse, and where two segments cover the same cell the
+    smaller chunk_id wins; the aggregate runs inside the row partitions.
     """
     seg = fine_segments(chunks)
     exploded = seg.select(
