@@ -38,6 +38,15 @@ def _x(name: str) -> Column:
 _PAIRS = ["11", "1v", "1g", "vv", "vg", "gg"]
 
 
+def observations_from_raw(raw: DataFrame, bands=BRDF_BANDS) -> DataFrame:
+    """Reflectance rows with kernels computed in place from their own angles; ``ok`` marks usable rows."""
+    r = raw.filter(F.col("band").isin(bands))
+    r = with_kernels(r, "sza", "vza", "raa")
+    ok = F.col("value").isNotNull() & F.col("kvol").isNotNull() & F.col("kgeo").isNotNull() \
+        & ~F.isnan("kvol") & ~F.isnan("kgeo")
+    return r.select("tile", "date", "grid", "band", "row", "col", "value", "kvol", "kgeo", ok.alias("ok"))
+
+
 def observations(masked: DataFrame, features: DataFrame, bands=BRDF_BANDS) -> DataFrame:
     """Reflectance rows with their kernels; ``ok`` marks a usable observation."""
     m = masked.filter(F.col("band").isin(bands)).select("tile", "date", "grid", "band", "row", "col", "value")

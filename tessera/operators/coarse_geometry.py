@@ -87,6 +87,13 @@ def view_geometry_cells(cells: DataFrame) -> DataFrame:
     )
 
 
+def geometry_from_reflectance(raw: DataFrame) -> DataFrame:
+    """One row per decoded reflectance cell with its sza, vza and raa (from :func:`raw_reflectance`)."""
+    g = raw.groupBy("tile", "date", "grid", "r1k", "row", "col").agg(
+        F.first("sza").alias("sza"), F.first("vza").alias("vza"), F.first("raa").alias("raa"))
+    return g.select("tile", "date", "grid", "row", "col", "sza", "vza", "raa")
+
+
 def brdf_feature_cells(geometry: DataFrame) -> DataFrame:
     return with_kernels(geometry, "sza", "vza", "raa").select("tile", "date", "grid", "row", "col", "kvol", "kgeo")
 

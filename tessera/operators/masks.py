@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.spectral import (
     ALBEDO_COEFFICIENTS, COMMON_BANDS, FINE_BANDS, broadband_albedo, clip, ndvi,
 )
-from tessera.sources.decode import M_BANDS, SURF_I, coarse_cells, fine_cells
+from tessera.sources.decode import ANGLE_LAYERS, M_BANDS, SURF_I, coarse_cells, fine_cells
 
 SURF_LAYERS = SURF_I + [f"SurfReflect_{b}" for b in M_BANDS]
 
@@ -54,25 +54,48 @@ def fine_ndvi_cells(harmonized: DataFrame) -> DataFrame:
                              ndvi(F.col("red"), F.col("nir")).alias("ndvi"))
 
 
-def mask_coarse(granules: DataFrame) -> DataFrame:
-    """Raw coarse reflectance masked by the 1 km QF1 cloud state (bits 2-3).
+def raw_reflectance(granules: DataFrame) -> DataFrame:
+    """Raw coarse reflectance with its cloud state and sun-view geometry, from one decode.
 
-    The flag of 1 km cell (r, c) governs that cell and its four 500 m cells; a
-    missing flag counts as cloudy.  Columns: tile, date, grid, band, row, col,
-    value, cloudy (plus the 1 km parent r1k, c1k for later joins).
+    The QF1 flag of 1 km cell (r, c) governs that cell and its four 500 m cells;
+    a missing flag counts as cloudy.  1 km cells take their own angle layers and
+    500 m cells the cubic upsampling of them; raa = |solar az - sensor az|.
+    Flags and 1 km angles come from a window on the (tile, date, r1k)
+    partitioning the decoded cells already have; only the angle layers are
+    shuffled again, for the upsampling.  Columns: tile, date, grid, band, row,
+    col, value (NULL if cloudy or fill), cloudy, r1k, c1k, sza, vza, raa.
     """
-    cells = coarse_cells(granules, ["VNP09GA"], ["QF1", *SURF_LAYERS])
-    here = F.when((F.col("layer") == "QF1") & (F.col("grid") == "1km") & F.col("value").isNotNull(), F.col("dn"))
-    # Flags reach the reflectances of their 1 km cell (and its 500 m children) through a
-    # window on the (tile, date, r1k) partitioning the cells already have: no second scan.
+    from tessera.operators.coarse_geometry import pivot_angles, upsample_cubic
+
+    cells = coarse_cells(granules, ["VNP09GA"], ["QF1", *SURF_LAYERS, *ANGLE_LAYERS])
     w = Window.partitionBy("tile", "date", "r1k", "c1k")
-    joined = cells.withColumn("qf1", F.max(here).over(w)).filter(F.col("layer").startswith("SurfReflect_")) \
-        .withColumn("band", F.expr("substring(layer, 13)"))
+    one_km = F.col("grid") == "1km"
+
+    def own(layer, col="value"):
+        return F.max(F.when((F.col("layer") == layer) & one_km & F.col("value").isNotNull(), F.col(col))).over(w)
+
+    x = cells.select("*", own("QF1", "dn").alias("qf1"), *[own(a).alias(f"_{a}") for a in ANGLE_LAYERS])
     cloudy = F.coalesce(F.shiftright(F.col("qf1"), 2).bitwiseAND(3) > 0, F.lit(True))
-    return joined.select(
-        "tile", "date", "grid", "band", "row", "col",
+    refl = x.filter(F.col("layer").startswith("SurfReflect_")).select(
+        "tile", "date", "grid", F.expr("substring(layer, 13)").alias("band"), "row", "col",
         F.when(~cloudy, F.col("value")).alias("value"), cloudy.alias("cloudy"), "r1k", "c1k",
-    )
+        *[F.col(f"_{a}").alias(a) for a in ANGLE_LAYERS])
+    angles = x.filter(one_km & F.col("layer").isin(ANGLE_LAYERS)).select("tile", "date", "layer", "row", "col", "value")
+    up = pivot_angles(upsample_cubic(angles, ["tile", "date", "layer"]), ["tile", "date", "row", "col"])
+    fine = refl.filter(F.col("grid") == "500m").drop(*ANGLE_LAYERS).join(up, ["tile", "date", "row", "col"], "left")
+    both = refl.filter(one_km).unionByName(fine)
+    return both.select("tile", "date", "grid", "band", "row", "col", "value", "cloudy", "r1k", "c1k",
+                       F.col("SolarZenith").alias("sza"), F.col("SensorZenith").alias("vza"),
+                       F.abs(F.col("SolarAzimuth") - F.col("SensorAzimuth")).alias("raa"))
+
+
+def mask_coarse(granules: DataFrame) -> DataFrame:
+    """Raw coarse reflectance masked by the 1 km QF1 cloud state (bits 2-3).
+
+    Columns: tile, date, grid, band, row, col, value, cloudy (plus the 1 km parent r1k, c1k).
+    """
+    return raw_reflectance(granules).select("tile", "date", "grid", "band", "row", "col", "value", "cloudy",
+                                            "r1k", "c1k")
 
 
 def coarse_raw_ndvi_cells(masked: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from tessera.functions.spectral import ALBEDO_COEFFICIENTS, broadband_albedo, cl
 from tessera.operators import atmosphere as atm
 from tessera.operators import brdf
 from tessera.operators.coarse_geometry import (
-    brdf_feature_cells, solar_zenith_cells, upsample_cubic, view_geometry_cells,
+    brdf_feature_cells, geometry_from_reflectance, solar_zenith_cells, upsample_cubic,
 )
-from tessera.operators.masks import mask_coarse, mask_corrected, pivot_m_bands
+from tessera.operators.masks import mask_coarse, mask_corrected, pivot_m_bands, raw_reflectance
 from tessera.sources.decode import coarse_cells
 from tessera.sources.tables import Tables
 
@@ -45,18 +45,16 @@ def regrid_cubic(spark: SparkSession, base_dir: str, layer: str = "SensorZenith"
 
 def view_geometry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Solar and view zenith and relative azimuth of every raw coarse observation."""
-    return view_geometry_cells(_raw_cells(Tables(spark, base_dir)))
+    return geometry_from_reflectance(raw_reflectance(Tables(spark, base_dir).coarse_granules))
 
 
 def brdf_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ross-Thick and Li-Sparse kernel values of every raw coarse observation."""
-    return brdf_feature_cells(view_geometry_cells(_raw_cells(Tables(spark, base_dir))))
+    return brdf_feature_cells(geometry_from_reflectance(raw_reflectance(Tables(spark, base_dir).coarse_granules)))
 
 
 def _observations(t: Tables) -> DataFrame:
-    g = t.coarse_granules
-    feats = brdf_feature_cells(view_geometry_cells(coarse_cells(g, ["VNP09GA"])))
-    return brdf.observations(mask_coarse(g), feats)
+    return brdf.observations_from_raw(raw_reflectance(t.coarse_granules))
 
 
 def brdf_coefficients(spark: SparkSession, base_dir: str, start_date=None, end_date=None) -> DataFrame:
@@ -67,9 +65,7 @@ def brdf_coefficients(spark: SparkSession, base_dir: str, start_date=None, end_d
         g = g.filter(F.col("date") >= F.lit(start_date).cast("date"))
     if end_date is not None:
         g = g.filter(F.col("date") <= F.lit(end_date).cast("date"))
-    feats = brdf_feature_cells(view_geometry_cells(coarse_cells(g, ["VNP09GA"])))
-    masked = mask_coarse(g)
-    obs = brdf.observations(masked, feats, bands=["I1", "I2", "I3", *ALBEDO_COEFFICIENTS])
+    obs = brdf.observations_from_raw(raw_reflectance(g), bands=["I1", "I2", "I3", *ALBEDO_COEFFICIENTS])
     return brdf.plain_fit(obs)
 
 
