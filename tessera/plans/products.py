@@ -237,3 +237,76 @@ def variances(t: Tables, job_rows: DataFrame | None = None) -> DataFrame:
 def innovation_variance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per pending job, variable and coarse cell, the day-to-day variance over the spin-up."""
     return variances(Tables(spark, base_dir))
+
+
+def n_eff_column(a, length, smoothness: float = 1.5):
+    """a⁴ / Σ Matérn over an a x a block, computed from exploded lags (for a parameter table)."""
+    lags = F.sequence(1 - a, a - 1)
+    pairs = F.flatten(F.transform(lags, lambda dx: F.transform(lags, lambda dy: F.struct(dx.alias("dx"),
+                                                                                       dy.alias("dy")))))
+    k = (2 * smoothness) ** 0.5
+
+    def term(p):
+        d = F.sqrt(F.pow(p["dx"], 2) + F.pow(p["dy"], 2)) * k / length
+        corr = (1 + d) * F.exp(-d) if smoothness == 1.5 else F.exp(-d)
+        return (a - F.abs(p["dx"])) * (a - F.abs(p["dy"])) * corr
+
+    total = F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + term(p))
+    return F.pow(a.cast("double"), 4) / total
+
+
+def effective_sample_size(spark: SparkSession, base_dir: str, length: float = 2.0,
+                          smoothness: float = 1.5) -> DataFrame:
+    """Effective sample size of each innovation-variance row's coarse block (a = coarse / fine cells).
+
+    Computed once per distinct block size and joined back, so the lag sum is
+    not repeated per row.
+    """
+    v = innovation_variance(spark, base_dir)
+    a = F.round(F.when(F.col("variable") == "NDVI", COARSE_SIZE["NDVI"]).otherwise(COARSE_SIZE["albedo"])
+                / FINE_SIZE).cast("int")
+    v = v.withColumn("a", a)
+    sizes = v.select("a").distinct().withColumn("n_eff", n_eff_column(F.col("a"), F.lit(length), smoothness))
+    return v.join(F.broadcast(sizes), "a").select("tile", "target_date", "variable", "row", "col", "a", "n_eff")
+
+
+# The 22 layers of a complete corrected coarse product per tile and date.
+NRT_LAYERS = ["NDVI", "albedo", "NBAR_I1", "NBAR_I2"] + [f"{k}_{b}" for k in ("WSA", "BSA")
+                                                       for b in ("M1", "M2", "M3", "M4", "M5", "M7", "M8", "M10", "M11")]
+
+
+def nrt_layers(t: Tables) -> DataFrame:
+    """The corrected coarse product as long layers: tile, date, grid, layer, row, col, value."""
+    scr = coarse.brdf.screen(coarse.rolling_brdf_fit(t))
+    nbar = scr.filter(F.col("band").isin("I1", "I2")).select(
+        "tile", "date", "grid", F.concat(F.lit("NBAR_"), F.col("band")).alias("layer"), "row", "col",
+        F.col("nbar").alias("value"))
+    m = scr.filter((F.col("grid") == "1km") & ~F.col("band").isin("I1", "I2"))
+    ws = m.select("tile", "date", "grid", "row", "col", F.inline(F.array(
+        F.struct(F.concat(F.lit("WSA_"), F.col("band")).alias("layer"), F.col("wsa").alias("value")),
+        F.struct(F.concat(F.lit("BSA_"), F.col("band")).alias("layer"), F.col("bsa").alias("value")))))
+    prod = coarse.nrt_product_cells(t).select("tile", "date", "grid", F.col("variable").alias("layer"), "row",
+                                               "col", "value")
+    cols = ["tile", "date", "grid", "layer", "row", "col", "value"]
+    return prod.select(*cols).unionByName(nbar.select(*cols)).unionByName(ws.select(*cols))
+
+
+def write_nrt_layers(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the 22 corrected coarse layers per tile and date, skipping tile-days already complete.
+
+    Completeness is read back from ``out_dir`` (22 distinct layers for a tile and
+    date); new tile-days are written with dynamic partition overwrite.  Returns
+    the tile-days written.
+    """
+    import os
+
+    t = Tables(spark, base_dir)
+    layers = nrt_layers(t)
+    if os.path.isdir(out_dir) and any(n.startswith("tile=") for n in os.listdir(out_dir)):
+        done = spark.read.parquet(out_dir).groupBy("tile", "date").agg(F.countDistinct("layer").alias("n")) \
+            .filter(F.col("n") == len(NRT_LAYERS)).select("tile", "date")
+        layers = layers.join(done, ["tile", "date"], "left_anti")
+    todo = layers.select("tile", "date").distinct()
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    layers.repartition("tile", "date").write.mode("overwrite").partitionBy("tile", "date").parquet(out_dir)
+    return todo

@@ -12,9 +12,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Joins between pixel tables already hash-partitioned on a prefix of the
-    # join keys (scene rows) reuse that partitioning instead of re-shuffling.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
 }
 

@@ -74,3 +74,10 @@ def test_utm_inverse(spark):
     py = utm_to_latlon_py(264120.0, 4246230.0, 10)
     assert r.lat == pytest.approx(py[0], abs=1e-9) and r.lon == pytest.approx(py[1], abs=1e-9)
     assert math.isfinite(r.lat)
+
+
+def test_n_eff_column_matches_numpy(spark):
+    from tessera.plans.products import n_eff_column
+    df = spark.createDataFrame([(7,), (14,)], "a int")
+    got = [r.n for r in df.select(n_eff_column(F.col("a"), F.lit(2.0)).alias("n")).collect()]
+    assert got[0] == pytest.approx(3.632067, abs=1e-6) and got[1] == pytest.approx(10.456838, abs=1e-6)
