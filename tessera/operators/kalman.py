@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import sys
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -151,7 +152,11 @@ def cell_frame(result: dict, mean: np.ndarray, cov: np.ndarray) -> pd.DataFrame:
 
 
 def ensemble(mean: np.ndarray, cov: np.ndarray, members: int, seed: int) -> np.ndarray:
-    """Members ``mean + sqrt(P) z`` with the symmetric root of P and seeded noise (members x n)."""
+    """Members ``mean + sqrt(P) z`` with the symmetric root of P and seeded noise (members x n).
+
+    Each window draws from its own seeded stream; correlation within a window
+    follows P, and members are reproducible for a given seed.
+    """
     w, v = np.linalg.eigh(_sym(cov))
     root = (v * np.sqrt(np.clip(w, 0, None))) @ v.T
     z = np.random.default_rng(seed).standard_normal((members, len(mean)))
@@ -261,7 +266,9 @@ def ensemble_group(members: int, seed: int):
         days = _days(first["fusion_start"], first["target_date"])
         res = run_window(pdf, _geom(first), days, float(first["p1"]))
         xs, Ps = res["filtered"]
-        key = hash((str(first["tile"]), str(first["target_date"]), str(first["variable"]))) & 0xFFFFFFFF
+        # A stable per-window key (string hashes are salted per process).
+        label = f'{first["tile"]}|{first["target_date"]}|{first["variable"]}|{first["win_row"]}|{first["win_col"]}'
+        key = zlib.crc32(label.encode())
         draws = ensemble(xs[-1][1:], Ps[-1][1:, 1:], members, seed ^ key)
         base = cell_frame(res, xs[-1], Ps[-1])
         frames = []
