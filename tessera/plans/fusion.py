@@ -293,7 +293,7 @@ def layer_summary(product: DataFrame) -> DataFrame:
 
 
 def write_products(product: DataFrame, path: str) -> DataFrame:
-    """Store product layers under ``path`` partitioned by product id; only rewritten products change.
+    """Store product layers under ``path`` by tile, date and product id; only rewritten products change.
 
     Uses dynamic partition overwrite, so writing a product again replaces that
     product's partition and leaves the others untouched.  Returns the summary.
@@ -303,7 +303,7 @@ def write_products(product: DataFrame, path: str) -> DataFrame:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (product.repartition("product_id").write.mode("overwrite")
-         .partitionBy("product_id").parquet(path))
+         .partitionBy("tile", "date", "product_id").parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     return layer_summary(spark.read.parquet(path).join(product.select("product_id").distinct(), "product_id",
