@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings that keep plans adaptive and skew-tolerant.  Runtime broadcast
-# decisions are made by AQE from measured sizes, with sort-merge beyond them.
+# Settings that keep plans adaptive and skew-tolerant.  Broadcasts of derived
+# tables are left to AQE, which decides from measured sizes against the
+# session's threshold and falls back to sort-merge beyond it.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
 }
 
 
