@@ -179,9 +179,14 @@ def score_likelihood(spark: SparkSession, base_dir: str, candidates=None) -> Dat
     return by_window(g).groupBy(*kalman.KEYS).applyInPandas(kalman.likelihood_group(cands), schema)
 
 
-def fit_covariance(spark: SparkSession, base_dir: str, sample_fraction: float | None = None,
+def fit_covariance(spark: SparkSession, base_dir: str, sample_fraction: float | None = 0.1,
                    seed: int = 7) -> DataFrame:
-    """Maximum-likelihood variance and length scale per window (all, or a seeded sample of windows)."""
+    """Maximum-likelihood variance and length scale per window.
+
+    A fit runs the window filter once per optimiser step, so by default a
+    seeded sample of windows (``sample_fraction``) is fitted, as when
+    estimating parameters for a region; ``sample_fraction=None`` fits all.
+    """
     g = window_groups(Tables(spark, base_dir))
     if sample_fraction is not None:
         keys = g.select(*kalman.KEYS).distinct().sample(fraction=sample_fraction, seed=seed)
