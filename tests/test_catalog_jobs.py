@@ -28,6 +28,7 @@ def test_feed_catalog_and_pairs(spark):
                 + _links(f"{g}.jpg") + [{"href": "https://data.example.test/x/garbage.tif", "rel": "data"}]}]
     rows = [(1, "10SWH", "S30", dt.date(2024, 2, 1), dt.date(2024, 2, 16), dt.datetime(2024, 2, 17), _feed(entries)),
             (2, "10SWH", "S30", dt.date(2024, 2, 1), dt.date(2024, 2, 16), dt.datetime(2024, 2, 18), _feed(entries)),
+            # Deliberately truncated body, made up for the test.
             (3, "10SWH", "S30", dt.date(2024, 2, 1), dt.date(2024, 2, 16), dt.datetime(2024, 2, 19), '{"feed": {"entr')]
     feeds = spark.createDataFrame(rows, SEARCH_FEEDS)
     c = catalog.feed_catalog(feeds).collect()
@@ -63,6 +64,7 @@ def test_archive_audit_statuses(spark):
     md5 = hashlib.md5(body).hexdigest()
     ck = posix_cksum(body)
     n = len(body)
+    # Made-up manifests; g has an empty size and h is deliberately truncated.
     manifests = [("sources/a.h5.xml", _manifest(n, "MD5", md5.upper())), ("sources/b.h5.xml", _manifest(n, "CKSUM", ck)),
                  ("sources/c.h5.xml", _manifest(n, "MD5", md5)), ("sources/d.h5.xml", _manifest(n, "MD5", md5)),
                  ("sources/e.h5.xml", _manifest(n, "MD5", md5)), ("sources/f.h5.xml", _manifest(n, "CKSUM", ck + 1)),
