@@ -1,4 +1,4 @@
-"""Reference SQL of queries whose result plain SQL can state, used to test the Spark jobs."""
+"""SQL statements, for DuckDB, of queries whose result plain SQL can state; tests compare the Spark jobs with them."""
 
 from __future__ import annotations
 
