@@ -125,7 +125,10 @@ def row_1km(grid_col="grid", row_col="row0"):
 def coarse_segments(granules: DataFrame, products: list[str] | None = None) -> DataFrame:
     """Segments of first-arrived granules, copies removed, partitioned by (tile, date, r1k)."""
     src = granules if products is None else granules.filter(F.col("product").isin(products))
-    winners = coarse_winners(src).select("granule")
+    # One granule name per product, coarse tile and day: bounded by the tile grid
+    # and the calendar (about 15 MB per year for all land tiles), not by pixel
+    # volume.  Broadcasting it keeps the pixel rows to a single shuffle.
+    winners = F.broadcast(coarse_winners(src).select("granule"))
     kept = src.join(winners, "granule", "left_semi")
     return (
         kept.withColumn("r1k", row_1km())
