@@ -80,7 +80,7 @@ def window_groups(t: Tables, job_rows: DataFrame | None = None, buffer: float =
         F.coalesce("p1", F.lit(products.DEFAULT_VARIANCE)).alias("p1"), "fusion_start",
         r0.alias("r0"), r1.alias("r1"), c0.alias("c0"), c1.alias("c1"),
         F.col("win_row").alias("R"), F.col("win_col").alias("C"),
-        F.round(F.col("csize") / FINE).cast("int").alias("a"), F.lit(FINE).alias("cell"))
+        F.round(F.col("csize") / FINE).cast("int").alias("a"), F.lit(FINE).alias("cell"), "csize", "n_fine")
 
 
 def _prior_rows(prior_rows: DataFrame, state: DataFrame, obs: DataFrame) -> DataFrame:
@@ -122,6 +122,16 @@ def by_window(groups: DataFrame) -> DataFrame:
     return groups.repartition(n, *kalman.KEYS)
 
 
+def with_priors(groups: DataFrame, prior_rows: DataFrame, state: DataFrame) -> DataFrame:
+    """Window groups plus the prior state rows of each job's windows (for chained runs)."""
+    obs = groups.select("tile", "target_date", "variable", "win_row", "win_col", "csize", "n_fine")
+    pri = _prior_rows(prior_rows, state, obs.withColumn("source", F.lit("x")))
+    geom = groups.select("tile", "target_date", "variable", "win_row", "win_col", "p1", "fusion_start", "r0", "r1",
+                         "c0", "c1", "R", "C", "a", "cell").distinct()
+    extra = pri.join(geom, ["tile", "target_date", "variable", "win_row", "win_col"])
+    return groups.unionByName(extra.select(*groups.columns))
+
+
 def filtered(groups: DataFrame) -> DataFrame:
     return by_window(groups).groupBy(*kalman.KEYS).applyInPandas(kalman.filter_group, FILTER_SCHEMA)
 

@@ -27,7 +27,7 @@ from tessera.plans import fusion, jobs
 from tessera.schemas import RUN_REQUESTS
 from tessera.session import checkpoint_dir, configure
 from tessera.sources.archive import existing_products
-from tessera.sources.tables import Tables
+from tessera.sources.tables import Tables, materialized
 
 STATE_SCHEMA = "tile string, variable string, date date, kind string, row int, col int, mean double, sd double"
 
@@ -39,7 +39,14 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def run_chained(t: Tables, requests: DataFrame, work_dir: str, as_of=None) -> None:
-    """Run the runnable jobs of ``requests`` in per-tile date order, chaining saved states."""
+    """Run the runnable jobs of ``requests`` in per-tile date order, chaining saved states.
+
+    A job's prior date is known before any job runs: the latest of the tile's
+    saved states and of its earlier jobs in this batch.  So every job's window
+    groups (observations, variances, fusion days) are built and materialised
+    once; each date generation only adds the prior rows of the state saved by
+    the previous generation and runs the window filter.
+    """
     spark = t.spark
     state_dir, product_dir = os.path.join(work_dir, "state"), os.path.join(work_dir, "products")
     j = jobs.jobs(requests).join(existing_products(t.archive_files), "product_id", "left_anti")
@@ -47,18 +54,22 @@ def run_chained(t: Tables, requests: DataFrame, work_dir: str, as_of=None) -> No
     ready = jobs.latency(j, t.coarse_granules, t.utm_tiles, as_of).filter(F.col("status") == "ready") \
         .select("request_id")
     j = j.join(land, "request_id", "left_semi").join(ready, "request_id", "left_semi")
-    ranked = j.withColumn("generation", F.row_number().over(
-        Window.partitionBy("tile").orderBy("target_date", "build", "counter", "request_id"))).cache()
+    ranked = materialized(j.withColumn("generation", F.row_number().over(
+        Window.partitionBy("tile").orderBy("target_date", "build", "counter", "request_id"))))
+    saved = _read_or_empty(spark, state_dir, STATE_SCHEMA).select("tile", "date").distinct()
+    planned = ranked.select("tile", F.col("target_date").alias("date")).distinct()
+    pri = ranked.select("request_id", "tile", "target_date").join(
+        jobs.latest_earlier(ranked, saved.unionByName(planned).distinct()), "request_id", "left") \
+        .withColumnRenamed("latest", "prior_date")
+    groups_all = materialized(fusion.window_groups(t, ranked.drop("generation"), prior_rows=pri))
     last = ranked.agg(F.max("generation")).first()[0] or 0
     for g in range(1, last + 1):
         jg = ranked.filter(F.col("generation") == g).drop("generation")
+        keys = jg.select("tile", "target_date").distinct()
+        groups = groups_all.join(keys, ["tile", "target_date"], "left_semi")
         state = _read_or_empty(spark, state_dir, STATE_SCHEMA)
-        snaps = state.select("tile", "date").distinct()
-        pri = jg.select("request_id", "tile", "target_date").join(jobs.latest_earlier(jg, snaps), "request_id",
-                                                                   "left") \
-            .withColumnRenamed("latest", "prior_date")
-        groups = fusion.window_groups(t, jg, state=state, prior_rows=pri)
-        s = fusion.stitched(fusion.filtered(groups)).cache()
+        pri_g = pri.join(jg.select("request_id"), "request_id", "left_semi")
+        s = fusion.stitched(fusion.filtered(fusion.with_priors(groups, pri_g, state))).cache()
         ids = jg.select("tile", "target_date", "product_id")
         nd = s.filter(F.col("variable") == "NDVI").select("tile", "target_date", "row", "col",
                                                           F.col("mean").alias("ndvi"), F.col("sd").alias("ndvi_uq"))
@@ -72,7 +83,6 @@ def run_chained(t: Tables, requests: DataFrame, work_dir: str, as_of=None) -> No
         prod.repartition("product_id").write.mode("overwrite").partitionBy("product_id").parquet(product_dir)
         fusion.write_state(fusion.snapshot_rows(s), state_dir)
         s.unpersist()
-    ranked.unpersist()
 
 
 def start(spark: SparkSession, base_dir: str, work_dir: str, request_glob: str = "run_requests*.parquet",
