@@ -148,3 +148,14 @@ def test_latency_rule(spark, age, status):
     j = jobs.jobs(spark.createDataFrame([_req(1, "10SWH", dt.datetime(2024, 2, 20, 12, 0))], RUN_REQUESTS))
     out = jobs.latency(j, g, tiles, as_of).first()
     assert out.status == status and out.n_missing == 1 and out.n_skipped == (1 if age > 4 else 0)
+
+
+def test_chain_priors_from_saved_and_earlier_jobs(spark):
+    d = [dt.date(2024, 2, k) for k in (3, 6, 9, 9)]
+    jobs_df = spark.createDataFrame([(1, "10SWH", d[0]), (2, "10SWH", d[1]), (3, "10SWH", d[2]), (4, "11SKT", d[3])],
+                                    "request_id long, tile string, target_date date")
+    saved = spark.createDataFrame([("10SWH", dt.date(2024, 2, 1)), ("10SWH", dt.date(2024, 2, 20))],
+                                  "tile string, date date")
+    planned = jobs_df.select("tile", F.col("target_date").alias("date"))
+    got = {r.request_id: r.latest for r in jobs.latest_earlier(jobs_df, saved.unionByName(planned).distinct()).collect()}
+    assert got == {1: dt.date(2024, 2, 1), 2: d[0], 3: d[1], 4: None}
