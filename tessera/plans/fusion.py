@@ -371,11 +371,12 @@ def fuse_multi_sensor(spark: SparkSession, base_dir: str, sensors: dict | None =
     days = products.job_days(t).select("tile", "target_date", "date")
     extra = days.join(std, ["tile", "date"]).withColumn("source", F.lit("standard"))
     geo = g.select("tile", "target_date", "variable", "win_row", "win_col", "p1", "fusion_start", "r0", "r1",
-                   "c0", "c1", "R", "C", "a", "cell").distinct()
+                   "c0", "c1", "R", "C", "a", "cell", "csize", "n_fine").distinct()
     ex = extra.join(geo, ["tile", "target_date", "variable"]).filter(
         (F.col("row") == F.col("win_row")) & (F.col("col") == F.col("win_col"))).select(
         "tile", "target_date", "variable", "win_row", "win_col", "source", "date", "row", "col", "value",
-        F.lit(None).cast("double").alias("sd"), "p1", "fusion_start", "r0", "r1", "c0", "c1", "R", "C", "a", "cell")
+        F.lit(None).cast("double").alias("sd"), "p1", "fusion_start", "r0", "r1", "c0", "c1", "R", "C", "a", "cell",
+        "csize", "n_fine")
     allrows = g.unionByName(ex)
     schema = ("tile string, target_date date, variable string, win_row int, win_col int, row int, col int, "
               "mean double, sd double")
