@@ -106,20 +106,20 @@ def run_window(obs: pd.DataFrame, geom: dict, days: list, p1: float, p2: float =
         Ps_pred.append(P.copy())
         g = by_day.get(day)
         if g is not None and len(g):
-            rows, ys = [], []
-            for src, r, c, v in zip(g["source"], g["row"], g["col"], g["value"]):
-                if src == "fine":
-                    if r0 <= r <= r1 and c0 <= c <= c1:
-                        h = np.zeros(n + 1)
-                        h[index(r, c)] = 1.0
-                        rows.append(h)
-                        ys.append(v)
-                elif r == R and c == C:
-                    rows.append(children)
-                    ys.append(v)
-            if rows:
-                H = np.vstack(rows)
-                e = np.asarray(ys, dtype=float) - H @ x
+            src = g["source"].to_numpy()
+            rr = g["row"].to_numpy()
+            cc = g["col"].to_numpy()
+            vv = g["value"].to_numpy(dtype=float)
+            fine = (src == "fine") & (rr >= r0) & (rr <= r1) & (cc >= c0) & (cc <= c1)
+            crs = (src == "coarse") & (rr == R) & (cc == C)
+            idx = 1 + (rr[fine] - r0) * nc + (cc[fine] - c0)
+            m_f, m_c = len(idx), int(crs.sum())
+            if m_f + m_c:
+                H = np.zeros((m_f + m_c, n + 1))
+                H[np.arange(m_f), idx] = 1.0
+                H[m_f:, :] = children
+                ys = np.concatenate([vv[fine], vv[crs]])
+                e = ys - H @ x
                 PHt = P @ H.T
                 S = _sym(H @ PHt + ERROR_VARIANCE * np.eye(len(ys)))
                 L = np.linalg.cholesky(S)
