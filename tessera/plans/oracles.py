@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-ORACLE_QUERIES = ["upsert_catalog", "pending_work", "coarse_raw_ndvi", "latest_product_run", "land_filter"]
+ORACLE_QUERIES = ["upsert_catalog", "pending_work", "coarse_raw_ndvi", "latest_product_run", "land_filter",
+                  "granule_completeness"]
 
 
 def oracle_sql() -> dict[str, str]:
