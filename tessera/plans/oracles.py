@@ -6,7 +6,8 @@ import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 ORACLE_QUERIES = ["upsert_catalog", "pending_work", "coarse_raw_ndvi", "latest_product_run", "land_filter",
-                  "granule_completeness", "validate_chunks", "latest_coarse_date"]
+                  "granule_completeness", "validate_chunks", "latest_coarse_date",
+                  "catalog_from_listings"]
 
 
 def oracle_sql() -> dict[str, str]:
