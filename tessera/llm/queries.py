@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, html_text, packing, sharding, token_counts, toxicity
+from tessera.llm import decontamination, html_text, near_duplicates, near_vectors, packing, passages, sharding, token_counts, toxicity
 from tessera.llm.corpus import read
 
 
@@ -53,3 +53,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = toxicity.fit(docs, read(spark, folder, "labels").where(~held_out))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every document under a Jaccard similarity of 0.85 of its four-word shingles."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"), size=4, percent=85)
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.9."""
+    return near_vectors.near_vectors(read(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 50-byte passages of documents with smaller ids."""
+    return passages.remove_repeats(read(spark, folder, "documents"), keep_text=False)

@@ -155,6 +155,14 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, id_column: str
     return pulls, constant + math.log(left_out[1] / left_out[0])
 
 
+def scores(texts: pa.Array, pulls: bytes, constant: float) -> np.ndarray:
+    known, means = word_pulls(pulls), []
+    for text in texts:
+        words = words_of(text.as_py())
+        means.append(sum(map(known.__getitem__, words)) / max(1, len(words)))
+    return 1 / (1 + np.exp(-np.clip(np.array(means, float) + constant, -60, 60)))
+
+
 def score(docs: DataFrame, model: tuple[np.ndarray, float], id_column: str = "doc_id",
           text_column: str = "text") -> DataFrame:
     """``id_column``, ``score`` (0 to 1, likelier toxic above) and ``predicted`` (1 from 0.5) per row.
@@ -165,16 +173,23 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float], id_column: str = "do
     pulls, constant = model[0].astype(np.float32).tobytes(), model[1]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_pulls(pulls)
         for batch in batches:
-            means = []
-            for text in batch.column(1):
-                words = words_of(text.as_py())
-                means.append(sum(map(known.__getitem__, words)) / max(1, len(words)))
-            odds = 1 / (1 + np.exp(-np.clip(np.array(means, float) + constant, -60, 60)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(odds)], ["id", "score"])
+            found = scores(batch.column(1), pulls, constant)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], ["id", "score"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(scored, f"id {kind}, score double").select(
         F.col("id").alias(id_column), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def drop_toxic(docs: DataFrame, model: tuple[np.ndarray, float], text_column: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text scores 0.5 or more, all columns kept."""
+    pulls, constant = model[0].astype(np.float32).tobytes(), model[1]
+    place = docs.columns.index(text_column)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scores(batch.column(place), pulls, constant) < 0.5))
+
+    return docs.mapInArrow(kept, docs.schema)
