@@ -11,7 +11,7 @@ messages between blocks of documents and buckets of grams:
 4. buckets sort it by suffix, to the right and to the left of the anchor, and answer which
    passages start in a document of smaller id.
 
-Blocks hold some 16 MB of text.  A gram common to many documents is sent once for each block and
+Blocks hold some 8 MB of text.  A gram common to many documents is sent once for each block and
 distinct surrounding, not once for each document.
 """
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tessera.llm.corpus import one_row_per_id
 from tessera.llm.suffixes import classes, sort_suffixes
 
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 CHUNK = 1 << 18  # starts of passages looked at together; a power of two
 GRAM = 20
 ODD = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
