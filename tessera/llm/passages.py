@@ -85,7 +85,10 @@ def anchors(block: Block, length: int) -> tuple[np.ndarray, ...]:
             found.append((places[new] + at, hashes[places[new]], starts[new] + at, starts[last] + at))
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return tuple(map(np.concatenate, zip(*found)))
+    places, hashes, first, last = map(np.concatenate, zip(*found))
+    hashes *= ODD[1]  # anchors have small hashes; mixed again, they spread over all buckets
+    hashes ^= hashes >> np.uint64(32)
+    return places, hashes * ODD[2], first, last
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
