@@ -36,6 +36,8 @@ class PartCounts(dict):
         words = [piece[1:] for piece in pieces if piece.startswith(SPACE) and len(piece.lstrip(SPACE)) >= 1]
         words = [word.replace(SPACE, " ") for word in words]
         self.whole = {" " + word: 1 for word, ids in zip(words, self.processor.encode(words)) if len(ids) == 1}
+        # a space at a text's end can't be encoded alone
+        self.whole[" "] = len(self.processor.encode("a ")) - len(self.processor.encode("a"))
         self.update(self.whole)
 
     def __missing__(self, part: str) -> int:
