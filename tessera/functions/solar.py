@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RAD = math.pi / 180.0
@@ -35,30 +36,54 @@ def epoch_seconds(ts_ntz: Column) -> Column:
     return day * 86400.0 + secs
 
 
-def zenith_at_time(tm: Column, lat_deg: Column, lon_deg: Column) -> Column:
-    """Solar zenith in degrees at Unix time ``tm`` (NOAA solar calculator equations)."""
-    jd = tm / 86400.0 + 2440587.5
-    jc = (jd - 2451545.0) / 36525.0
-    l0 = F.pmod(F.lit(280.46646) + jc * (F.lit(36000.76983) + 0.0003032 * jc), F.lit(360.0))
-    m = F.lit(357.52911) + jc * (F.lit(35999.05029) - 0.0001537 * jc)
-    e = F.lit(0.016708634) - jc * (F.lit(4.2037e-05) + 1.267e-07 * jc)
-    eqctr = (
-        F.sin(m * RAD) * (F.lit(1.914602) - jc * (F.lit(0.004817) + 1.4e-05 * jc))
-        + F.sin(m * (2 * RAD)) * (F.lit(0.019993) - 0.000101 * jc)
-        + F.sin(m * (3 * RAD)) * 0.000289
-    )
-    omega = F.lit(125.04) - 1934.136 * jc
-    app_long = l0 + eqctr - 0.00569 - 0.00478 * F.sin(omega * RAD)
-    seconds = F.lit(21.448) - jc * (F.lit(46.815) + jc * (F.lit(0.00059) - jc * 0.001813))
-    obliq = F.lit(23.0) + (F.lit(26.0) + seconds / 60.0) / 60.0 + 0.00256 * F.cos(omega * RAD)
-    y = F.pow(F.tan(obliq * (RAD / 2)), 2)
-    eqn_time = (4 / RAD) * (
-        y * F.sin(l0 * (2 * RAD)) - 2 * e * F.sin(m * RAD)
-        + 4 * e * y * F.sin(m * RAD) * F.cos(l0 * (2 * RAD))
-        - y * y / 2 * F.sin(l0 * (4 * RAD)) - e * e * 1.25 * F.sin(m * (2 * RAD))
-    )
-    dec = F.asin(F.sin(obliq * RAD) * F.sin(app_long * RAD))
-    solar_time = (F.pmod(jd - 0.5, F.lit(1.0)) * 1440 + eqn_time) / 4
-    hour_angle = solar_time + lon_deg - 180
-    cos_z = F.sin(lat_deg * RAD) * F.sin(dec) + F.cos(lat_deg * RAD) * F.cos(dec) * F.cos(hour_angle * RAD)
-    return F.degrees(F.acos(F.greatest(F.least(cos_z, F.lit(1.0)), F.lit(-1.0))))
+# NOAA solar calculator: polynomials in Julian centuries since 2000-01-01 12:00 UTC, lowest power first
+MEAN_LONGITUDE = (280.46646, 36000.76983, 0.0003032)  # degrees
+MEAN_ANOMALY = (357.52911, 35999.05029, -0.0001537)  # degrees
+ECCENTRICITY = (0.016708634, -0.000042037, -0.0000001267)
+OBLIQUITY_SECONDS = (21.448, -46.815, -0.00059, 0.001813)  # on top of 23 degrees 26 minutes
+ASCENDING_NODE = (125.04, -1934.136)  # degrees
+EQUATION_OF_CENTRE = ((1.914602, -0.004817, -0.000014), (0.019993, -0.000101), (0.000289,))  # by multiple of the anomaly
+SECONDS_TO_2000 = 946728000
+CENTURY_SECONDS = 36525 * 86400
+
+
+def _polynomial(x: Column, coefficients: tuple[float, ...]) -> Column:
+    return reduce(lambda total, c: total * x + c, reversed(coefficients), F.lit(0.0))
+
+
+def with_sun(times: DataFrame, seconds: str) -> DataFrame:
+    """Add the sun's ``declination`` (radians) and ``noon_shift`` (minutes) at Unix times.
+
+    ``noon_shift`` is the equation of time, by which a sundial is ahead of the clock.  Each
+    step is a column of its own, so later steps read values instead of repeating expressions.
+    """
+    century = (F.col(seconds) - SECONDS_TO_2000) / CENTURY_SECONDS
+    steps = times.withColumn("_t", century).withColumns({
+        "_longitude": F.radians(_polynomial(F.col("_t"), MEAN_LONGITUDE)),
+        "_anomaly": F.radians(_polynomial(F.col("_t"), MEAN_ANOMALY)),
+        "_node": F.radians(_polynomial(F.col("_t"), ASCENDING_NODE)),
+        "_e": _polynomial(F.col("_t"), ECCENTRICITY),
+    })
+    centre = sum(_polynomial(F.col("_t"), c) * F.sin(F.col("_anomaly") * k)
+                 for k, c in enumerate(EQUATION_OF_CENTRE, start=1))
+    steps = steps.withColumns({
+        "_apparent": F.col("_longitude") + F.radians(centre - 0.00569 - 0.00478 * F.sin("_node")),
+        "_tilt": F.radians(23 + 26 / 60 + _polynomial(F.col("_t"), OBLIQUITY_SECONDS) / 3600 + 0.00256 * F.cos("_node")),
+    }).withColumn("_y", F.tan(F.col("_tilt") / 2) ** 2)
+    y, e, longitude, anomaly = (F.col(name) for name in ("_y", "_e", "_longitude", "_anomaly"))
+    angle = (y * F.sin(2 * longitude) - 2 * e * F.sin(anomaly) * (1 - 2 * y * F.cos(2 * longitude))
+             - y ** 2 * F.sin(4 * longitude) / 2 - 5 * e ** 2 * F.sin(2 * anomaly) / 4)
+    found = steps.withColumns({
+        "declination": F.asin(F.sin("_tilt") * F.sin("_apparent")),
+        "noon_shift": F.degrees(angle) * 4,
+    })
+    return found.select(*times.columns, "declination", "noon_shift")
+
+
+def zenith_under_sun(seconds: Column, lat: Column, lon: Column) -> Column:
+    """Solar zenith in degrees at a place in degrees, for rows of :func:`with_sun`."""
+    minutes = F.pmod(seconds, F.lit(86400.0)) / 60 + F.col("noon_shift")
+    from_noon = F.radians(minutes / 4 - 180 + lon)
+    height = (F.sin("declination") * F.sin(F.radians(lat))
+              + F.cos("declination") * F.cos(F.radians(lat)) * F.cos(from_noon))
+    return F.degrees(F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), height))))

@@ -10,6 +10,7 @@ from tessera.operators.grids import cells
 
 FINE_SIZE = 70.0
 NATIVE_FINE_SIZE = 30.0
+FINE_CELLS = 1568  # whole 70 m cells along a tile's side
 COARSE_TARGETS = {"NDVI": (490.0, "500m", 2400), "albedo": (980.0, "1km", 1200)}
 
 
@@ -165,7 +166,7 @@ def to_fine_grid(values: DataFrame) -> DataFrame:
     """
     def target(idx):
         t = F.ceil((idx * NATIVE_FINE_SIZE - FINE_SIZE / 2) / FINE_SIZE).cast("int")
-        ok = (t * FINE_SIZE + FINE_SIZE / 2 < (idx + 1) * NATIVE_FINE_SIZE) & (t >= 0)
+        ok = (t * FINE_SIZE + FINE_SIZE / 2 < (idx + 1) * NATIVE_FINE_SIZE) & t.between(0, FINE_CELLS - 1)
         return F.when(ok, t)
 
     x = values.withColumn("row", target(F.col("row"))).withColumn("col", target(F.col("col")))

@@ -64,7 +64,7 @@ def scene_polygons(requests: DataFrame) -> DataFrame:
     """
     wkt = F.get_json_object("metadata", "$.StandardMetadata.SceneBoundaryLatLonWKT")
     body = F.regexp_extract(wkt, r"^\s*POLYGON\s*\(\(\s*([^()]*)\)\)\s*$", 1)
-    r = requests.select("request_id", body.alias("body")).filter(F.col("body") != "")
+    r = requests.dropDuplicates(["request_id"]).select("request_id", body.alias("body")).filter(F.col("body") != "")
     pts = r.select("request_id", F.posexplode(F.split("body", r"\s*,\s*")).alias("vertex", "pt"))
     lon = F.regexp_extract("pt", r"^\s*" + WKT_POINT + r"\s*$", 1)
     lat = F.regexp_extract("pt", r"^\s*" + WKT_POINT + r"\s*$", 2)

@@ -195,9 +195,10 @@ def spectral_coefficients(masked: DataFrame) -> DataFrame:
     cond = None
     for n in names:
         cond = F.col(n).isNotNull() if cond is None else cond & F.col(n).isNotNull()
-    full = wide.filter(cond)
+    # scenes without a complete cell keep their row, with n = 0
+    full = wide.select("tile", "date", *[F.when(cond, F.col(n)).alias(n) for n in names])
     xs = list(PREDICTORS)
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(n).alias(f"m_{n}") for n in names]
+    aggs = [F.count("red").alias("n")] + [F.avg(n).alias(f"m_{n}") for n in names]
     for i, a in enumerate(xs):
         for b in xs[i:]:
             aggs.append(F.covar_pop(a, b).alias(f"c_{a}_{b}"))
@@ -206,6 +207,9 @@ def spectral_coefficients(masked: DataFrame) -> DataFrame:
     st = full.groupBy("tile", "date").agg(*aggs)
     S = sym3_inverse(F.col("c_red_red"), F.col("c_red_nir"), F.col("c_red_swir1"),
                      F.col("c_nir_nir"), F.col("c_nir_swir1"), F.col("c_swir1_swir1"))
+    # the inverse in columns of its own, read by the three responses, keeps the generated code small
+    st = st.select("*", *[value.alias(f"s_{name}") for name, value in S.items()])
+    S = {name: F.col(f"s_{name}") for name in S}
     rows = []
     for r in RESPONSES:
         b1, b2, b3 = sym3_solve(S, F.col(f"c_red_{r}"), F.col(f"c_nir_{r}"), F.col(f"c_swir1_{r}"))

@@ -136,22 +136,21 @@ def filtered(groups: DataFrame) -> DataFrame:
     return by_window(groups).groupBy(*kalman.KEYS).applyInPandas(kalman.filter_group, FILTER_SCHEMA)
 
 
-def stitched(filt: DataFrame) -> DataFrame:
-    """One value per fine cell: the first window (by column, then row) whose target box holds it.
+def owned(cells: DataFrame) -> DataFrame:
+    """The rows whose window owns their fine cell.
 
-    A window's target box is its coarse cell grown by one fine cell; with every
-    window present this gives the owner max(0, floor((c - 1) / a)) on each axis.
+    On each axis, with ``a`` fine cells to a coarse one, cell c belongs to window
+    max(0, floor((c - 1) / a)); no other window's value stands in for it.
     """
-    a = F.round(F.when(F.col("variable") == "NDVI", COARSE["NDVI"]).otherwise(COARSE["albedo"]) / FINE).cast("int")
-    x = filt.withColumn("a", a)
-    in_box = (F.col("row").between(F.col("win_row") * F.col("a") - 1, (F.col("win_row") + 1) * F.col("a"))
-              & F.col("col").between(F.col("win_col") * F.col("a") - 1, (F.col("win_col") + 1) * F.col("a")))
-    x = x.filter(in_box)
-    best = F.min_by(F.struct("mean", "sd", "bias_mean", "bias_sd", "win_row", "win_col"),
-                    F.struct("win_col", "win_row"))
-    return x.groupBy("tile", "target_date", "variable", "row", "col").agg(best.alias("b")).select(
-        "tile", "target_date", "variable", "row", "col", "b.mean", "b.sd", "b.bias_mean", "b.bias_sd",
-        "b.win_row", "b.win_col")
+    a = F.round(F.when(F.col("variable") == "NDVI", COARSE["NDVI"]).otherwise(COARSE["albedo"]) / FINE)
+    owner = lambda cell: F.greatest(F.floor((F.col(cell) - 1) / a), F.lit(0))
+    return cells.filter((F.col("win_row") == owner("row")) & (F.col("win_col") == owner("col")))
+
+
+def stitched(filt: DataFrame) -> DataFrame:
+    """One value per fine cell, that of the window owning it."""
+    return owned(filt).select("tile", "target_date", "variable", "row", "col", "mean", "sd", "bias_mean", "bias_sd",
+                              "win_row", "win_col")
 
 
 # ------------------------------------------------------------------ queries
@@ -189,13 +188,12 @@ def score_likelihood(spark: SparkSession, base_dir: str, candidates=None) -> Dat
     return by_window(g).groupBy(*kalman.KEYS).applyInPandas(kalman.likelihood_group(cands), schema)
 
 
-def fit_covariance(spark: SparkSession, base_dir: str, sample_fraction: float | None = 0.1,
+def fit_covariance(spark: SparkSession, base_dir: str, sample_fraction: float | None = None,
                    seed: int = 7) -> DataFrame:
     """Maximum-likelihood variance and length scale per window.
 
-    A fit runs the window filter once per optimiser step, so by default a
-    seeded sample of windows (``sample_fraction``) is fitted, as when
-    estimating parameters for a region; ``sample_fraction=None`` fits all.
+    Every window is fitted; ``sample_fraction`` fits a seeded sample instead, as when
+    estimating parameters for a region.
     """
     g = window_groups(Tables(spark, base_dir))
     if sample_fraction is not None:
@@ -211,9 +209,7 @@ def posterior_ensembles(spark: SparkSession, base_dir: str, members: int = 10, s
     g = window_groups(Tables(spark, base_dir))
     schema = ("tile string, target_date date, variable string, win_row int, win_col int, row int, col int, "
               "member int, value double")
-    draws = by_window(g).groupBy(*kalman.KEYS).applyInPandas(kalman.ensemble_group(members, seed), schema)
-    owners = stitched(filtered(g)).select("tile", "target_date", "variable", "row", "col", "win_row", "win_col")
-    return draws.join(owners, ["tile", "target_date", "variable", "row", "col", "win_row", "win_col"], "left_semi")
+    return owned(by_window(g).groupBy(*kalman.KEYS).applyInPandas(kalman.ensemble_group(members, seed), schema))
 
 
 def spatial_covariance(spark: SparkSession, base_dir: str, model: str = "matern") -> DataFrame:
@@ -242,9 +238,13 @@ def spatial_covariance(spark: SparkSession, base_dir: str, model: str = "matern"
                     (F.col("p1") * (corr + same)).alias("cov"))
 
 
-def markov_covariance(spark: SparkSession, base_dir: str, p1: float = 1.0, p2: float = 0.9) -> DataFrame:
-    """CAR precision over each window's eight-neighbour graph and the covariance it implies."""
-    g = window_groups(Tables(spark, base_dir)).select("tile", "win_row", "win_col", "r0", "r1", "c0", "c1") \
+def markov_covariance(spark: SparkSession, base_dir: str, p1: float = 1.0, p2: float = 0.9,
+                      variable: str = "NDVI") -> DataFrame:
+    """CAR precision over each window's eight-neighbour graph and the covariance it implies.
+
+    The windows are those of one variable, as NDVI and albedo windows differ in size.
+    """
+    g = window_groups(Tables(spark, base_dir)).filter(F.col("variable") == variable).select("tile", "win_row", "win_col", "r0", "r1", "c0", "c1") \
         .distinct()
     schema = ("tile string, win_row int, win_col int, row_i int, col_i int, row_j int, col_j int, "
               "precision double, cov double")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.geo import utm_to_latlon, utm_zone
-from tessera.functions.solar import epoch_seconds, zenith_at_time
+from tessera.functions.solar import epoch_seconds, with_sun, zenith_under_sun
 from tessera.operators import grids, tiles as tile_ops
 from tessera.sources.tables import Tables
 
@@ -26,14 +26,14 @@ def cell_neighbors(spark: SparkSession, base_dir: str, cell_size: float = 980.0,
     return grids.neighbors(Tables(spark, base_dir).utm_tiles, cell_size, include_self, column_major)
 
 
-def neighborhood_members(spark: SparkSession, base_dir: str, fine_size: float = 490.0,
+def neighborhood_members(spark: SparkSession, base_dir: str, fine_size: float = 70.0,
                          coarse_size: float = 980.0) -> DataFrame:
     """Fine cells inside each coarse cell's eight-neighbourhood, flagging its own children."""
     return grids.members(Tables(spark, base_dir).utm_tiles, fine_size, coarse_size)
 
 
 def footprint_uniform(spark: SparkSession, base_dir: str, sensor_size: float = 980.0,
-                      target_size: float = 490.0) -> DataFrame:
+                      target_size: float = 70.0) -> DataFrame:
     """Equal weights from each sensor cell to the target cells centred inside it."""
     return grids.footprint(Tables(spark, base_dir).utm_tiles, sensor_size, target_size, "uniform")
 
@@ -77,6 +77,7 @@ def solar_zenith_observed(spark: SparkSession, base_dir: str) -> DataFrame:
                             ((F.col("ymin") + F.col("ymax")) / 2).alias("cy"), utm_zone(F.col("epsg")).alias("z"))
     lat, lon = utm_to_latlon(F.col("cx"), F.col("cy"), F.col("z"))
     tl = tl.select("tile", lat.alias("lat"), lon.alias("lon"))
-    j = scenes.join(tl, "tile", "left")
+    times = scenes.select("time").distinct().withColumn("seconds", epoch_seconds(F.col("time")))
+    j = scenes.join(tl, "tile", "left").join(with_sun(times, "seconds"), "time")
     return j.select("granule", "tile", "time", "lat", "lon",
-                    zenith_at_time(epoch_seconds(F.col("time")), F.col("lat"), F.col("lon")).alias("sza"))
+                    zenith_under_sun(F.col("seconds"), F.col("lat"), F.col("lon")).alias("sza"))

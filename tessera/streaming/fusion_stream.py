@@ -20,6 +20,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +34,13 @@ STATE_SCHEMA = "tile string, variable string, date date, kind string, row int, c
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if os.path.isdir(path) and any(n.startswith(("tile=", "product_id=")) for n in os.listdir(path)):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+    """The rows stored at ``path``, on any file system Spark reads; none before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run_chained(t: Tables, requests: DataFrame, work_dir: str, as_of=None) -> None:

@@ -71,6 +71,9 @@ def test_stitch_owner_columns(spark):
                                      "row int, col int, mean double, sd double, bias_mean double, bias_sd double")
     got = {r.col: r.win_col for r in stitched(df).collect()}
     assert [got[c] for c in cols] == [0, 0, 1, 1, 2]
+    # without the owner's window its cells stay out, though others cover them
+    got = {r.col: r.win_col for r in stitched(df.filter("win_col <> 1")).collect()}
+    assert got == {0: 0, 7: 0, 15: 2}
 
 
 def _days(n):
