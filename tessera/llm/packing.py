@@ -26,6 +26,7 @@ from tessera.sources.tables import materialized
 LEAST_SHARE = 64  # a source with under 1/64 of the tokens shares a queue with others like it
 KEPT_WORDS = 1_000_000  # per worker, about 200 MB
 LONGEST_KEPT = 48
+ROWS_HELD = 1000  # texts encoded before a batch leaves
 HELD_BYTES = 8_000_000  # of ids, before a batch of pieces leaves
 MARKS = frozenset(".,;:!?")
 SEPARATORS = re.compile(r"[\n\r\t]")
@@ -54,6 +55,8 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if word[-1] in MARKS and word[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word.isalpha() and not word.islower():
+            ids = self[word.lower()]
         else:
             ids = self.encode(word).tobytes()
         if len(word) <= LONGEST_KEPT:
@@ -66,6 +69,7 @@ class WordIds(dict):
             self.clear()
             self[""] = b""
         bare = {w[:-1] if w[-1] in MARKS else w for w in words}
+        bare = {w.lower() if w.isascii() else w for w in bare}
         fresh = [w for w in bare if w not in self and w.isalpha() and len(w) <= LONGEST_KEPT]
         if not fresh:
             return
@@ -125,18 +129,24 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int
         model = file.read()
     end = np.array([end_id], "<u4").tobytes()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = word_ids(model)
-        for batch in batches:
-            tokens = [len(ids.of(text.as_py() or "")) // 4 + 1 for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(tokens, pa.int64())], ["id", "source", "n"])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = word_ids(model)
+        kind = "<u2" if len(known.ends) <= 1 << 16 and end_id < 1 << 16 else "<u4"
+        for whole in batches:
+            for at in range(0, len(whole), ROWS_HELD):
+                batch = whole.slice(at, ROWS_HELD)
+                ids = [np.frombuffer(known.of(text.as_py() or "") + end, "<u4").astype(kind) for text in batch.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(2), pa.array([len(x) for x in ids], pa.int64()),
+                     pa.array([x.tobytes() for x in ids], pa.binary())], ["id", "source", "n", "ids"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("source"))
     rows = one_row_per_id(rows, "id", "text", "source")
     kind = rows.schema["id"].dataType.simpleString()
-    sizes = materialized(rows.mapInArrow(count, f"id {kind}, source string, n long"))
+    # encoding costs far more than storing the ids, so texts are read once
+    encoded = materialized(rows.mapInArrow(encode, f"id {kind}, source string, n long, ids binary"))
+    sizes = materialized(encoded.select("id", "source", "n"))
 
     totals = sizes.groupBy("source").agg(F.sum("n").alias("n"), F.count("*").alias("rows"))
     total, n_rows = totals.agg(F.sum("n"), F.sum("rows")).first()
@@ -157,13 +167,13 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * keep_ids]
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(model)
         for batch in batches:
             out: list[tuple] = []
             held = 0
-            for key, text, n, which, begin in zip(*(batch.column(i) for i in range(5))):
+            for key, stored, n, which, begin in zip(*(batch.column(i) for i in range(5))):
                 key, n, which, begin = key.as_py(), n.as_py(), which.as_py(), begin.as_py()
-                ids = known.of(text.as_py() or "") + end
+                stored = stored.as_py()
+                ids = np.frombuffer(stored, f"<u{len(stored) // n}").astype("<u4").tobytes()
                 for window, first, length, offset in cut(begin, n, capacity, edges[which], edges[which + 1], total):
                     part = ids[4 * (first - begin):4 * (first - begin + length)]
                     out.append((key, first - begin, length, zlib.crc32(part), n, window, offset, part))
@@ -175,7 +185,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int
                 yield pieces_batch(out, names, batch.schema.field(0).type)
 
     schema = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    pieces = rows.select("id", "text").join(placed, "id").select("id", "text", "n", "queue", "begin")
+    pieces = encoded.select("id", "ids").join(placed, "id").select("id", "ids", "n", "queue", "begin")
     return pieces.mapInArrow(lay_out, schema + ", ids array<int>" * keep_ids).withColumnRenamed("id", id_column)
 
 
