@@ -9,7 +9,6 @@ its documents without knowing the windows before: the deficits carry across task
 
 from __future__ import annotations
 
-import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -17,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +26,11 @@ from tessera.sources.tables import materialized
 LEAST_SHARE = 64  # a source with under 1/64 of the tokens shares a queue with others like it
 KEPT_WORDS = 1_000_000  # per worker, about 200 MB
 LONGEST_KEPT = 48
-ROWS_HELD = 1000  # texts encoded before a batch leaves
+TEXT_BYTES = 4_000_000  # encoded at once, or one longer text
 HELD_BYTES = 8_000_000  # of ids, before a batch of pieces leaves
 MARKS = frozenset(".,;:!?")
-SEPARATORS = re.compile(r"[\n\r\t]")
+SEPARATORS = " \n\r\t"
+SEPARATES = np.isin(np.arange(256), list(SEPARATORS.encode()))
 
 
 class WordIds(dict):
@@ -79,10 +80,33 @@ class WordIds(dict):
             starts = np.concatenate([[0], stops[:-1]])
             self.update((w, ids[a:b].tobytes()) for w, a, b in zip(fresh, starts, stops))
 
-    def of(self, text: str) -> bytes:
-        words = SEPARATORS.sub(" ", text).split(" ")
-        self.learn([word for word in set(words) if word not in self])
-        return b"".join(map(self.__getitem__, words))
+    def encode_all(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, ``end_id`` after each, and where each text's ids stop.
+
+        Each distinct word is looked up once; numpy then copies its ids to all its places.
+        """
+        texts = texts.fill_null("").cast(pa.large_binary())
+        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
+        bounds = bounds - bounds[0]
+
+        closes = SEPARATES[data]  # a word keeps the separator behind it until it is looked up
+        closes[bounds[1:][np.diff(bounds) > 0] - 1] = True
+        edges = np.concatenate([[0], np.flatnonzero(closes) + 1])
+        words = pa.Array.from_buffers(
+            pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
+        distinct = [word.decode().rstrip(SEPARATORS) for word in words.dictionary.to_pylist()]
+        self.learn([word for word in set(distinct) if word not in self])
+        found = [self[word] for word in distinct]
+
+        sizes = np.array([len(ids) // 4 for ids in found], np.int64)
+        places = words.indices.to_numpy()
+        lengths = sizes[places]
+        stops = np.concatenate([[0], np.cumsum(lengths)])
+        shifts = (np.cumsum(sizes) - sizes)[places] - stops[:-1]
+        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(stops[-1]) + np.repeat(shifts, lengths)]
+        text_stops = stops[np.searchsorted(edges, bounds[1:])]
+        return np.insert(ids, text_stops, end_id), text_stops + np.arange(1, len(texts) + 1)
 
 
 @lru_cache(maxsize=2)
@@ -91,6 +115,16 @@ def word_ids(model: bytes) -> WordIds:
     return WordIds(model)
 
 
+def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose texts, in the second column, fill about ``size`` bytes or are one longer text."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = done = 0
+    while start < len(batch):
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
+        yield batch.slice(start, stop - start)
+        start, done = stop, ends[stop - 1]
+
+
 def cut(start: int, length: int, capacity: int, below: int, upto: int, total: int) -> Iterator[tuple]:
     """(window, first token within the queue, length, place in the window) of each piece of a run of tokens.
 
@@ -127,18 +161,18 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int
     """
     with open(tokenizer_path, "rb") as file:
         model = file.read()
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(model)
         kind = "<u2" if len(known.ends) <= 1 << 16 and end_id < 1 << 16 else "<u4"
         for whole in batches:
-            for at in range(0, len(whole), ROWS_HELD):
-                batch = whole.slice(at, ROWS_HELD)
-                ids = [np.frombuffer(known.of(text.as_py() or "") + end, "<u4").astype(kind) for text in batch.column(1)]
+            for batch in slices(whole, TEXT_BYTES):
+                ids, stops = known.encode_all(batch.column(1), end_id)
+                ids, edges = ids.astype(kind), np.concatenate([[0], stops])
+                stored = pa.Array.from_buffers(pa.binary(), len(batch), [
+                    None, pa.py_buffer((edges * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(2), pa.array([len(x) for x in ids], pa.int64()),
-                     pa.array([x.tobytes() for x in ids], pa.binary())], ["id", "source", "n", "ids"])
+                    [batch.column(0), batch.column(2), pa.array(np.diff(edges)), stored], ["id", "source", "n", "ids"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("source"))
