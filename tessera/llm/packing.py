@@ -24,68 +24,45 @@ from tessera.llm.corpus import bucket_count, one_row_per_id, sum_before
 from tessera.sources.tables import materialized
 
 LEAST_SHARE = 64  # a source with under 1/64 of the tokens shares a queue with others like it
-KEPT_WORDS = 1_000_000  # per worker, about 200 MB
-LONGEST_KEPT = 48
+KEPT_BYTES = 300_000_000  # of words and their ids, per worker
+WORD_BYTES = 150  # what Python adds to each
 TEXT_BYTES = 4_000_000  # encoded at once, or one longer text
 HELD_BYTES = 8_000_000  # of ids, before a batch of pieces leaves
-MARKS = frozenset(".,;:!?")
 SEPARATORS = " \n\r\t"
 SEPARATES = np.isin(np.arange(256), list(SEPARATORS.encode()))
 
 
-class WordIds(dict):
-    """Token ids of each word, as little-endian 32-bit integers.
+class WordIds:
+    """Token ids of each word met so far, as little-endian 32-bit integers.
 
-    The vocabulary drops white space and closes every word with an end mark, so a text's ids
-    are those of its words.  New words are encoded together and told apart by their end marks.
+    The vocabulary drops white space and never joins words across it, so a text's ids are
+    those of its words.
     """
 
     def __init__(self, model: bytes):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_buffer(model)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self[""] = b""
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def __missing__(self, word: str) -> bytes:
-        if word[-1] in MARKS and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
-        else:
-            ids = self.encode(word).tobytes()
-        if len(word) <= LONGEST_KEPT:
-            self[word] = ids
-        return ids
+        self.highest = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
+        self.known: dict[str, bytes] = {}
+        self.kept_bytes = 0
 
     def learn(self, words: list[str]) -> None:
-        """Encode those of ``words`` that are only letters, but for a mark at the end, in one call."""
-        if len(self) + len(words) > KEPT_WORDS:
-            self.clear()
-            self[""] = b""
-        bare = {w[:-1] if w[-1] in MARKS else w for w in words}
-        bare = {w.lower() if w.isascii() else w for w in bare}
-        fresh = [w for w in bare if w not in self and w.isalpha() and len(w) <= LONGEST_KEPT]
-        if not fresh:
-            return
-        ids = self.encode(" ".join(fresh))
-        stops = np.flatnonzero(self.ends[ids]) + 1
-        if len(stops) == len(fresh):  # else a letter came apart in lower case; each is encoded when asked for
-            starts = np.concatenate([[0], stops[:-1]])
-            self.update((w, ids[a:b].tobytes()) for w, a, b in zip(fresh, starts, stops))
+        """Encode ``words`` in one call; the place of each token tells its word."""
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        ends = np.cumsum([len(word) + 1 for word in words])
+        begins = np.fromiter((begin for begin, _ in encoded.offsets), np.int64, len(ids) // 4)
+        stops = (4 * np.searchsorted(begins, ends)).tolist()
+        self.known.update((word, ids[a:b]) for word, a, b in zip(words, [0, *stops], stops))
+        self.kept_bytes += int(ends[-1]) + len(ids) + WORD_BYTES * len(words)
 
     def encode_all(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, ``end_id`` after each, and where each text's ids stop.
 
         Each distinct word is looked up once; numpy then copies its ids to all its places.
         """
-        texts = texts.fill_null("").cast(pa.large_binary())
+        texts = texts.fill_null("").cast(pa.large_string())
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
         bounds = bounds - bounds[0]
@@ -94,12 +71,16 @@ class WordIds(dict):
         closes[bounds[1:][np.diff(bounds) > 0] - 1] = True
         edges = np.concatenate([[0], np.flatnonzero(closes) + 1])
         words = pa.Array.from_buffers(
-            pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
-        distinct = [word.decode().rstrip(SEPARATORS) for word in words.dictionary.to_pylist()]
-        self.learn([word for word in set(distinct) if word not in self])
-        found = [self[word] for word in distinct]
-
-        sizes = np.array([len(ids) // 4 for ids in found], np.int64)
+            pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
+        distinct = pc.utf8_rtrim(words.dictionary, SEPARATORS).to_numpy(zero_copy_only=False).tolist()
+        if self.kept_bytes > KEPT_BYTES:
+            self.known, self.kept_bytes = {}, 0
+        fresh = list(set(distinct).difference(self.known))
+        if fresh:
+            self.learn(fresh)
+        found = list(map(self.known.__getitem__, distinct))
+
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         places = words.indices.to_numpy()
         lengths = sizes[places]
         stops = np.concatenate([[0], np.cumsum(lengths)])
@@ -164,7 +145,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(model)
-        kind = "<u2" if len(known.ends) <= 1 << 16 and end_id < 1 << 16 else "<u4"
+        kind = "<u2" if max(known.highest, end_id) < 1 << 16 else "<u4"
         for whole in batches:
             for batch in slices(whole, TEXT_BYTES):
                 ids, stops = known.encode_all(batch.column(1), end_id)
