@@ -11,8 +11,6 @@ from tessera.functions.solar import zenith_at_solar_hour
 from tessera.sources.decode import ANGLE_LAYERS
 
 CUBIC_A = -0.5
-# Offsets from 2*C - 3 of the 500 m rows (and columns) that use 1 km cell C as a cubic tap.
-_SPREAD = [(dr, dc) for dr in range(8) for dc in range(8)]
 
 
 def cubic_kernel(t):
@@ -28,36 +26,36 @@ def upsample_cubic(values_1km: DataFrame, keys: list[str]) -> DataFrame:
 
     ``values_1km`` has ``keys`` (e.g. tile, date, layer) plus row, col, value.
     500 m cell (r, c) sits at u = c/2 - 0.25, w = r/2 - 0.25 in 1 km units and uses
-    the 4 x 4 taps around it.  Each 1 km value is scattered to the 64 cells it is a
-    tap of and summed there in one aggregation (no join).  When a tap is missing
-    the cell falls back to bilinear weights over the 4 nearest taps present.
+    the 4 x 4 taps around it.  Both kernels are products of a column and a row
+    weight, so values are summed along their row first and the sums along the
+    columns after that (no join).  When a tap is missing the cell falls back to
+    bilinear weights over the 4 nearest taps present.
     Output: keys, row, col (500 m), value.
     """
-    src = values_1km.filter(F.col("value").isNotNull())
-    spread = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr, dc in _SPREAD])
-    s = src.select(*keys, F.col("row").alias("R"), F.col("col").alias("C"), "value",
-                   F.inline(spread))
-    s = s.select(*keys, "R", "C", "value",
-                 (2 * F.col("R") - 3 + F.col("dr")).alias("row"),
-                 (2 * F.col("C") - 3 + F.col("dc")).alias("col"))
-    s = s.filter((F.col("row") >= 0) & (F.col("row") < 2400) & (F.col("col") >= 0) & (F.col("col") < 2400))
-    u = F.col("col") / 2 - 0.25
-    w = F.col("row") / 2 - 0.25
-    fu, fw = F.floor(u), F.floor(w)
-    du, dw = u - F.col("C"), w - F.col("R")
-    near = F.col("C").between(fu, fu + 1) & F.col("R").between(fw, fw + 1)
-    bil = (1 - F.abs(du)) * (1 - F.abs(dw))
-    s = s.select(*keys, "row", "col", "value",
-                 (cubic_kernel(du) * cubic_kernel(dw)).alias("wc"),
-                 F.when(near, bil).alias("wb"))
-    agg = s.groupBy(*keys, "row", "col").agg(
-        F.count(F.lit(1)).alias("n_taps"),
-        F.sum(F.col("wc") * F.col("value")).alias("cubic"),
-        F.sum(F.col("wb") * F.col("value")).alias("bil"),
-        F.sum("wb").alias("bil_w"),
+    taps = values_1km.filter(F.col("value").isNotNull()).select(
+        *keys, F.col("row").alias("R"), F.col("col").alias("C"), F.lit(1).alias("n_taps"),
+        F.col("value").alias("cubic"), F.col("value").alias("bilinear"), F.lit(1.0).alias("bilinear_weight"))
+    sums = _along_axis(_along_axis(taps, [*keys, "R"], "C", "col"), [*keys, "col"], "R", "row")
+    value = F.when(F.col("n_taps") == 16, F.col("cubic")).when(
+        F.col("bilinear_weight") > 0, F.col("bilinear") / F.col("bilinear_weight"))
+    return sums.select(*keys, "row", "col", value.alias("value"))
+
+
+def _along_axis(taps: DataFrame, keys: list[str], source: str, target: str) -> DataFrame:
+    """Weighted sums of ``taps`` at the 500 m positions ``target`` of one axis.
+
+    1 km position C is a tap of the 8 positions from 2C - 3 to 2C + 4.
+    """
+    reached = F.explode(F.sequence(2 * F.col(source) - 3, 2 * F.col(source) + 4)).alias(target)
+    distance = F.col(target) / 2 - 0.25 - F.col(source)
+    spread = taps.select("*", reached).filter(F.col(target).between(0, 2399)).select(
+        "*", cubic_kernel(distance).alias("_cubic"), F.greatest(1 - F.abs(distance), F.lit(0.0)).alias("_linear"))
+    return spread.groupBy(*keys, target).agg(
+        F.sum("n_taps").alias("n_taps"),
+        F.sum(F.col("_cubic") * F.col("cubic")).alias("cubic"),
+        F.sum(F.col("_linear") * F.col("bilinear")).alias("bilinear"),
+        F.sum(F.col("_linear") * F.col("bilinear_weight")).alias("bilinear_weight"),
     )
-    value = F.when(F.col("n_taps") == 16, F.col("cubic")).when(F.col("bil_w") > 0, F.col("bil") / F.col("bil_w"))
-    return agg.select(*keys, "row", "col", value.alias("value"))
 
 
 def pivot_angles(long: DataFrame, keys: list[str]) -> DataFrame:

@@ -151,16 +151,17 @@ def cell_frame(result: dict, mean: np.ndarray, cov: np.ndarray) -> pd.DataFrame:
                          "mean": mean[1:], "sd": sd[1:], "bias_mean": mean[0], "bias_sd": sd[0]})
 
 
-def ensemble(mean: np.ndarray, cov: np.ndarray, members: int, seed: int) -> np.ndarray:
-    """Members ``mean + sqrt(P) z`` with the symmetric root of P and seeded noise (members x n).
+def cell_noise(rows: np.ndarray, cols: np.ndarray, members: int, seed: int) -> np.ndarray:
+    """Standard normal noise (members x cells) that depends on the cell, not on the window that asks."""
+    return np.stack([np.random.default_rng([seed, int(r), int(c)]).standard_normal(members)
+                     for r, c in zip(rows, cols)], axis=1)
 
-    Each window draws from its own seeded stream; correlation within a window
-    follows P, and members are reproducible for a given seed.
-    """
+
+def ensemble(mean: np.ndarray, cov: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """Members ``mean + sqrt(P) z`` with the symmetric root of P and noise ``z`` (members x n)."""
     w, v = np.linalg.eigh(_sym(cov))
     root = (v * np.sqrt(np.clip(w, 0, None))) @ v.T
-    z = np.random.default_rng(seed).standard_normal((members, len(mean)))
-    return mean[None, :] + z @ root.T
+    return mean[None, :] + noise @ root.T
 
 
 def _days(start, end) -> list:
@@ -266,11 +267,12 @@ def ensemble_group(members: int, seed: int):
         days = _days(first["fusion_start"], first["target_date"])
         res = run_window(pdf, _geom(first), days, float(first["p1"]))
         xs, Ps = res["filtered"]
-        # A stable per-window key (string hashes are salted per process).
-        label = f'{first["tile"]}|{first["target_date"]}|{first["variable"]}|{first["win_row"]}|{first["win_col"]}'
-        key = zlib.crc32(label.encode())
-        draws = ensemble(xs[-1][1:], Ps[-1][1:, 1:], members, seed ^ key)
+        # One noise field for a tile, day and variable: errors stay correlated from window to window.
+        # Its key is a checksum, as string hashes are salted per process.
+        field = zlib.crc32(f'{first["tile"]}|{first["target_date"]}|{first["variable"]}'.encode())
         base = cell_frame(res, xs[-1], Ps[-1])
+        noise = cell_noise(base["row"], base["col"], members, seed ^ field)
+        draws = ensemble(xs[-1][1:], Ps[-1][1:, 1:], noise)
         frames = []
         for m in range(members):
             f = base[["row", "col"]].copy()

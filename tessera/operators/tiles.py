@@ -57,6 +57,24 @@ def cover(tiles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_corners"))
 
 
+def source_tiles(tiles: DataFrame, margin: float = 5000.0) -> DataFrame:
+    """Every coarse tile that a cell of each fine tile can lie in.
+
+    These are the tiles that the sinusoidal box around the four corners reaches.
+    Straight tile edges bend by less than 2 km there, which ``margin`` covers.
+    """
+    corners = footprints(tiles).select("tile", F.explode(F.slice("ring", 1, 4)).alias("p")) \
+        .select("tile", F.col("p.x").alias("lon"), F.col("p.y").alias("lat"))
+    box = assign_points(corners).filter("valid").groupBy("tile").agg(
+        (F.min("x") - margin).alias("x0"), (F.max("x") + margin).alias("x1"),
+        (F.min("y") - margin).alias("y0"), (F.max("y") + margin).alias("y1"))
+    left, upper = sinusoidal_tile_hv(F.col("x0"), F.col("y1"))
+    right, lower = sinusoidal_tile_hv(F.col("x1"), F.col("y0"))
+    reached = box.select("tile", upper.alias("upper"), lower.alias("lower"), F.explode(F.sequence(left, right)).alias("h"))
+    reached = reached.select("tile", "h", F.explode(F.sequence("upper", "lower")).alias("v"))
+    return reached.select("tile", tile_name(F.col("h"), F.col("v")).alias("coarse_tile"))
+
+
 def scene_polygons(requests: DataFrame) -> DataFrame:
     """(request_id, vertex, lon, lat) of each request's scene boundary polygon.
 

@@ -62,6 +62,7 @@ def window_groups(t: Tables, job_rows: DataFrame | None = None, buffer: float =
     if prior_rows is None:
         prior_rows = jobs.priors(j, t.archive_files)
     rng = jobs.ranges(j, t.archive_files, prior_rows)
+    t = products.imagery_of(t, rng)
     inputs = products.aligned_inputs(t, job_rows=j, ranges=rng)
     obs = window_observations(inputs, t.utm_tiles, buffer).select(
         "tile", "target_date", "variable", "win_row", "win_col", "source", "date", "row", "col", "value",

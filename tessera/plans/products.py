@@ -9,9 +9,9 @@ from tessera.functions.matern import effective_sample_size
 from tessera.functions.spectral import COMMON_BANDS, ndvi
 from tessera.operators import regrid
 from tessera.operators.masks import harmonize_fine, mask_fine
-from tessera.operators.tiles import cover
+from tessera.operators.tiles import cover, source_tiles
 from tessera.plans import coarse, jobs
-from tessera.sources.tables import Tables
+from tessera.sources.tables import Tables, broadcast_if_few, materialized, read_or_empty
 
 # Narrowband-to-broadband albedo for blue, green, red, NIR, SWIR1, SWIR2 and the
 # offset (Liang 2001, Landsat); fine albedo coefficients are a caller parameter.
@@ -179,6 +179,20 @@ def pending_jobs(t: Tables) -> DataFrame:
     return t.shared("pending_jobs", lambda: jobs.pending(t.run_requests, t.archive_files))
 
 
+def imagery_of(t: Tables, ranges: DataFrame) -> Tables:
+    """The tables with only the imagery that jobs with these tiles and date ranges can use.
+
+    Joined before decoding, so the work follows the jobs and not the archive.
+    """
+    days = materialized(ranges.select("tile", F.explode(F.sequence("raw_start", "end_date")).alias("date")).distinct())
+    coarse_days = materialized(days.join(source_tiles(t.utm_tiles), "tile").select(
+        F.col("coarse_tile").alias("tile"), "date").distinct())
+    fine = t.fine_chunks.withColumn("date", F.to_date("time"))
+    return t.replacing(
+        coarse_granules=t.coarse_granules.join(broadcast_if_few(coarse_days), ["tile", "date"], "left_semi"),
+        fine_chunks=fine.join(broadcast_if_few(days), ["tile", "date"], "left_semi").drop("date"))
+
+
 def job_days(t: Tables, job_rows: DataFrame | None = None, ranges: DataFrame | None = None) -> DataFrame:
     """(tile, target_date, date) for every pending job's fusion days, with its prior date."""
     j = job_rows if job_rows is not None else pending_jobs(t)
@@ -210,7 +224,10 @@ def aligned_inputs(t: Tables, calibrate: bool = False, job_rows: DataFrame | Non
 
 def fusion_inputs(spark: SparkSession, base_dir: str, calibrate: bool = False) -> DataFrame:
     """Aligned coarse and fine fusion inputs of every pending job and variable."""
-    return aligned_inputs(Tables(spark, base_dir), calibrate)
+    t = Tables(spark, base_dir)
+    j = pending_jobs(t)
+    ranges = jobs.ranges(j, t.archive_files)
+    return aligned_inputs(imagery_of(t, ranges), calibrate, j, ranges)
 
 
 def variances(t: Tables, job_rows: DataFrame | None = None) -> DataFrame:
@@ -236,7 +253,9 @@ def variances(t: Tables, job_rows: DataFrame | None = None) -> DataFrame:
 
 def innovation_variance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per pending job, variable and coarse cell, the day-to-day variance over the spin-up."""
-    return variances(Tables(spark, base_dir))
+    t = Tables(spark, base_dir)
+    j = pending_jobs(t)
+    return variances(imagery_of(t, jobs.ranges(j, t.archive_files)), j)
 
 
 def n_eff_column(a, length, smoothness: float = 1.5):
@@ -275,6 +294,10 @@ NRT_LAYERS = ["NDVI", "albedo", "NBAR_I1", "NBAR_I2"] + [f"{k}_{b}" for k in ("W
                                                        for b in ("M1", "M2", "M3", "M4", "M5", "M7", "M8", "M10", "M11")]
 
 
+NRT_LAYER_SCHEMA = "tile string, date date, grid string, layer string, row int, col int, value double"
+ROWS_PER_FILE = 300  # grid rows of a tile-day
+
+
 def nrt_layers(t: Tables) -> DataFrame:
     """The corrected coarse product as long layers: tile, date, grid, layer, row, col, value."""
     scr = coarse.brdf.screen(coarse.rolling_brdf_fit(t))
@@ -295,18 +318,14 @@ def write_nrt_layers(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     """Write the 22 corrected coarse layers per tile and date, skipping tile-days already complete.
 
     Completeness is read back from ``out_dir`` (22 distinct layers for a tile and
-    date); new tile-days are written with dynamic partition overwrite.  Returns
-    the tile-days written.
+    date); new tile-days are written with dynamic partition overwrite, each by
+    several tasks.  Returns the tile-days written.
     """
-    import os
-
-    t = Tables(spark, base_dir)
-    layers = nrt_layers(t)
-    if os.path.isdir(out_dir) and any(n.startswith("tile=") for n in os.listdir(out_dir)):
-        done = spark.read.parquet(out_dir).groupBy("tile", "date").agg(F.countDistinct("layer").alias("n")) \
-            .filter(F.col("n") == len(NRT_LAYERS)).select("tile", "date")
-        layers = layers.join(done, ["tile", "date"], "left_anti")
-    todo = layers.select("tile", "date").distinct()
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    layers.repartition("tile", "date").write.mode("overwrite").partitionBy("tile", "date").parquet(out_dir)
-    return todo
+    stored = read_or_empty(spark, out_dir, NRT_LAYER_SCHEMA)
+    done = stored.groupBy("tile", "date").agg(F.countDistinct("layer").alias("n")).filter(
+        F.col("n") == len(NRT_LAYERS)).select("tile", "date")
+    # stored first, as the write replaces files that the rows to write are chosen by
+    layers = materialized(nrt_layers(Tables(spark, base_dir)).join(done, ["tile", "date"], "left_anti"))
+    layers.repartition("tile", "date", F.floor(F.col("row") / ROWS_PER_FILE)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("tile", "date").parquet(out_dir)
+    return layers.select("tile", "date").distinct()

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import broadcast_if_few
+
 # Expected layers of each coarse product and grid.
 SURF_I = ["SurfReflect_I1", "SurfReflect_I2", "SurfReflect_I3"]
 M_BANDS = ["M1", "M2", "M3", "M4", "M5", "M7", "M8", "M10", "M11"]
@@ -69,21 +71,21 @@ def fine_cells(chunks: DataFrame) -> DataFrame:
 
     Columns: granule, sensor, tile, date, time, band, row, col, dn, value.
     Copies of a segment collapse, and where two segments cover the same cell the
-    smaller chunk_id wins; the aggregate runs inside the row partitions.
+    smaller chunk_id wins.  Both are settled between the segments of a scene row,
+    inside the row partitions, so cells are neither sorted nor grouped.
     """
-    seg = fine_segments(chunks)
-    exploded = seg.select(
-        "chunk_id", "granule", "sensor", "tile", "date", "time", "band", "row", "fill", "scale",
-        "col0", F.posexplode("dn").alias("k", "dn"),
-    )
-    cells = exploded.select(
-        "chunk_id", "granule", "sensor", "tile", "date", "time",
-        "band", "row", (F.col("col0") + F.col("k")).alias("col"), "dn",
-        decode(F.col("dn"), F.col("fill"), F.col("scale")).alias("value"),
-    )
-    keys = ["granule", "sensor", "tile", "date", "time", "band", "row", "col"]
-    best = F.min_by(F.struct("dn", "value"), "chunk_id").alias("c")
-    return cells.groupBy(*keys).agg(best).select(*keys, "c.dn", "c.value")
+    scene_row = ["granule", "sensor", "tile", "date", "time", "band", "row"]
+    seg = fine_segments(chunks).dropDuplicates([*scene_row, "chunk_id"])
+    first, last = F.col("col0"), F.col("col0") + F.col("width") - 1
+    in_row = F.collect_list(F.struct("chunk_id", first.alias("first"), last.alias("last"))).over(
+        Window.partitionBy(*scene_row))
+    seg = seg.withColumn("in_row", in_row).withColumn("over", F.filter("in_row", lambda s: (
+        (s["chunk_id"] < F.col("chunk_id")) & (s["first"] <= last) & (s["last"] >= first))))
+    exploded = seg.select(*scene_row, "fill", "scale", "col0", "over", F.posexplode("dn").alias("k", "dn"))
+    cells = exploded.withColumn("col", F.col("col0") + F.col("k"))
+    covered = F.exists("over", lambda s: F.col("col").between(s["first"], s["last"]))
+    return cells.filter(F.when(F.size("over") == 0, True).otherwise(~covered)).select(
+        *scene_row, "col", "dn", decode(F.col("dn"), F.col("fill"), F.col("scale")).alias("value"))
 
 
 def fine_quarantine(chunks: DataFrame) -> DataFrame:
@@ -125,10 +127,9 @@ def row_1km(grid_col="grid", row_col="row0"):
 def coarse_segments(granules: DataFrame, products: list[str] | None = None) -> DataFrame:
     """Segments of first-arrived granules, copies removed, partitioned by (tile, date, r1k)."""
     src = granules if products is None else granules.filter(F.col("product").isin(products))
-    # One granule name per product, coarse tile and day: bounded by the tile grid
-    # and the calendar (about 15 MB per year for all land tiles), not by pixel
-    # volume.  Broadcasting it keeps the pixel rows to a single shuffle.
-    winners = F.broadcast(coarse_winners(src).select("granule"))
+    # One granule name per product, coarse tile and day; broadcast while they are
+    # few, which keeps the pixel rows to a single shuffle.
+    winners = broadcast_if_few(coarse_winners(src).select("granule"))
     kept = src.join(winners, "granule", "left_semi")
     return (
         kept.withColumn("r1k", row_1km())

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.schemas import TABLES
 from tessera.session import configure
 
+BROADCAST_ROWS = 1_000_000  # under 100 MB of short keys
+
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
@@ -37,6 +41,12 @@ class Tables:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
 
+    def replacing(self, **tables: DataFrame) -> Tables:
+        """The same folder with other rows for the named tables, sharing no intermediates."""
+        other = Tables(self.spark, self.base_dir)
+        vars(other).update(tables)
+        return other
+
     def shared(self, name: str, build, materialize: bool = True) -> DataFrame:
         """The intermediate ``name``, built once; large shared ones are materialised."""
         if name not in self._shared:
@@ -45,6 +55,25 @@ class Tables:
         return self._shared[name]
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """``keys``, to be broadcast in a join if a count finds at most ``BROADCAST_ROWS`` of them.
+
+    For rows of a few short columns.  Beyond that number Spark joins by shuffling.
+    """
+    few = keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return F.broadcast(keys) if few else keys
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows stored at ``path``, on any file system Spark reads; none before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate read by several branches.
 

@@ -20,7 +20,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,21 +27,11 @@ from tessera.plans import fusion, jobs
 from tessera.schemas import RUN_REQUESTS
 from tessera.session import checkpoint_dir, configure
 from tessera.sources.archive import existing_products
-from tessera.sources.tables import Tables, materialized
+from tessera.sources.tables import Tables, materialized, read_or_empty
 
 STATE_SCHEMA = "tile string, variable string, date date, kind string, row int, col int, mean double, sd double"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows stored at ``path``, on any file system Spark reads; none before the first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def run_chained(t: Tables, requests: DataFrame, work_dir: str, as_of=None) -> None:
     """Run the runnable jobs of ``requests`` in per-tile date order, chaining saved states.
 
@@ -61,7 +50,7 @@ def run_chained(t: Tables, requests: DataFrame, work_dir: str, as_of=None) -> No
     j = j.join(land, "request_id", "left_semi").join(ready, "request_id", "left_semi")
     ranked = materialized(j.withColumn("generation", F.row_number().over(
         Window.partitionBy("tile").orderBy("target_date", "build", "counter", "request_id"))))
-    saved = _read_or_empty(spark, state_dir, STATE_SCHEMA).select("tile", "date").distinct()
+    saved = read_or_empty(spark, state_dir, STATE_SCHEMA).select("tile", "date").distinct()
     planned = ranked.select("tile", F.col("target_date").alias("date")).distinct()
     pri = ranked.select("request_id", "tile", "target_date").join(
         jobs.latest_earlier(ranked, saved.unionByName(planned).distinct()), "request_id", "left") \
@@ -72,7 +61,7 @@ def run_chained(t: Tables, requests: DataFrame, work_dir: str, as_of=None) -> No
         jg = ranked.filter(F.col("generation") == g).drop("generation")
         keys = jg.select("tile", "target_date").distinct()
         groups = groups_all.join(keys, ["tile", "target_date"], "left_semi")
-        state = _read_or_empty(spark, state_dir, STATE_SCHEMA)
+        state = read_or_empty(spark, state_dir, STATE_SCHEMA)
         pri_g = pri.join(jg.select("request_id"), "request_id", "left_semi")
         s = fusion.stitched(fusion.filtered(fusion.with_priors(groups, pri_g, state))).cache()
         ids = jg.select("tile", "target_date", "product_id")

@@ -145,13 +145,18 @@ def test_filter_equals_direct_gaussian_conditioning():
 def test_likelihood_prefers_true_scale():
     geom = dict(r0=0, r1=2, c0=0, c1=2, R=0, C=0, a=2, cell=70.0)
     days, obs = _window_obs()
-    low = kalman.run_window(obs, geom, days, 1e-4)["nll"]
-    assert np.isfinite(low)
+    near, far = (kalman.run_window(obs, geom, days, p1)["nll"] for p1 in (1e-3, 10.0))
+    assert near < far
 
 
 def test_ensemble_moments():
     mean = np.array([0.3, 0.5])
     cov = np.array([[0.04, 0.01], [0.01, 0.09]])
-    draws = kalman.ensemble(mean, cov, 20000, 11)
+    draws = kalman.ensemble(mean, cov, kalman.cell_noise([3, 3], [4, 5], 20000, 11))
     assert np.allclose(draws.mean(0), mean, atol=0.01)
     assert np.allclose(np.cov(draws.T), cov, atol=0.004)
+
+
+def test_neighbouring_windows_share_their_noise():
+    left, right = (kalman.cell_noise([0, 0], cols, 5, 11) for cols in ([6, 7], [7, 8]))
+    assert np.array_equal(left[:, 1], right[:, 0]) and not np.allclose(left[:, 0], right[:, 1])
