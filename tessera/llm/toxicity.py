@@ -8,10 +8,9 @@ After training, a word's pull on the result is one number, which makes scoring a
 
 from __future__ import annotations
 
-import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -133,12 +132,40 @@ def word_pulls(pulls: bytes) -> WordPulls:
     return WordPulls(pulls)
 
 
+def mean_pulls(texts: Iterable[str | None], pulls: bytes) -> np.ndarray:
+    known, means = word_pulls(pulls), []
+    for text in texts:
+        words = words_of(text)
+        means.append(sum(map(known.__getitem__, words)) / max(1, len(words)))
+    return np.array(means, float)
+
+
+def chances(logits: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logits, -60, 60)))
+
+
+def calibrate(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Slope and constant that turn logits into log odds, by logistic regression.
+
+    A penalty draws them towards 1 and 0, where they stay without any rows.
+    """
+    inputs = np.stack([logits, np.ones(len(logits))], axis=1)
+    found = start = np.array([1.0, 0.0])
+    for _ in range(100):
+        p = chances(inputs @ found)
+        slope = inputs.T @ (weights * (p - labels)) + found - start
+        step = np.linalg.solve((inputs.T * (weights * p * (1 - p))) @ inputs + np.eye(2), slope)
+        found = found - step / max(1.0, float(np.linalg.norm(step)))
+    return found
+
+
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, id_column: str = "doc_id",
         text_column: str = "text", label_column: str = "toxic") -> tuple[np.ndarray, float]:
     """Train on at most ``max_rows`` labelled texts of each class, those of smallest id hash.
 
-    Only this bounded sample comes to the driver.  The constant term is corrected for the
-    classes' shares among all labels.  Rows without text or label are not learnt from; without
+    Only this bounded sample comes to the driver.  A fifth of it is kept from training and
+    calibrates the scores, each class weighing as much as among all labels: a model is surer of
+    texts that it learnt than of new ones.  Rows without text or label are not learnt from; without
     any label every text scores 0.5, and with one class only near that class.
     """
     labels = labels.where(F.col(label_column).isin(0, 1)).select(id_column, F.col(label_column).alias("_label"))
@@ -149,18 +176,19 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, id_column: str
     found = rows.toArrow().sort_by([(id_column, "ascending"), (text_column, "ascending")])
     if not found.num_rows:
         return np.zeros(BUCKETS, np.float32), 0.0
-    pulls, constant = train(found[text_column].to_pylist(), found["_label"].to_pylist())
+    texts, targets = np.array(found[text_column].to_pylist(), object), found["_label"].to_numpy().astype(int)
+    aside = np.array([zlib.crc32(text.encode()) % 5 == 0 for text in texts])  # copies of a text stay together
+    learnt = ~aside | aside.all()
+    pulls, constant = train(texts[learnt].tolist(), targets[learnt].tolist())
     counts = dict(labels.groupBy("_label").count().collect())
-    left_out = [max(1, counts.get(label, 0) / max_rows) for label in (0, 1)]
-    return pulls, constant + math.log(left_out[1] / left_out[0])
+    weights = np.array([max(1, counts.get(label, 0) / max_rows) for label in (0, 1)])
+    logits = mean_pulls(texts[aside], pulls.astype(np.float32).tobytes()) + constant
+    slope, shift = calibrate(logits, targets[aside], weights[targets[aside]])
+    return pulls * slope, float(constant * slope + shift)
 
 
 def scores(texts: pa.Array, pulls: bytes, constant: float) -> np.ndarray:
-    known, means = word_pulls(pulls), []
-    for text in texts:
-        words = words_of(text.as_py())
-        means.append(sum(map(known.__getitem__, words)) / max(1, len(words)))
-    return 1 / (1 + np.exp(-np.clip(np.array(means, float) + constant, -60, 60)))
+    return chances(mean_pulls((text.as_py() for text in texts), pulls) + constant)
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float], id_column: str = "doc_id",
