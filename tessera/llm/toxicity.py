@@ -163,9 +163,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, id_column: str
         text_column: str = "text", label_column: str = "toxic") -> tuple[np.ndarray, float]:
     """Train on at most ``max_rows`` labelled texts of each class, those of smallest id hash.
 
-    Only this bounded sample comes to the driver.  A fifth of it is kept from training and
-    calibrates the scores, each class weighing as much as among all labels: a model is surer of
-    texts that it learnt than of new ones.  Rows without text or label are not learnt from; without
+    Only this bounded sample comes to the driver.  A model is surer of texts that it learnt than of
+    new ones, so a first model trained without a fifth of the sample is calibrated on that fifth,
+    each class weighing as much as among all labels, and the final one learns from all.  Rows without text or label are not learnt from; without
     any label every text scores 0.5, and with one class only near that class.
     """
     labels = labels.where(F.col(label_column).isin(0, 1)).select(id_column, F.col(label_column).alias("_label"))
@@ -180,10 +180,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, id_column: str
     aside = np.array([zlib.crc32(text.encode()) % 5 == 0 for text in texts])  # copies of a text stay together
     learnt = ~aside | aside.all()
     pulls, constant = train(texts[learnt].tolist(), targets[learnt].tolist())
+    logits = mean_pulls(texts[aside], pulls.astype(np.float32).tobytes()) + constant
     counts = dict(labels.groupBy("_label").count().collect())
     weights = np.array([max(1, counts.get(label, 0) / max_rows) for label in (0, 1)])
-    logits = mean_pulls(texts[aside], pulls.astype(np.float32).tobytes()) + constant
     slope, shift = calibrate(logits, targets[aside], weights[targets[aside]])
+    pulls, constant = train(texts.tolist(), targets.tolist())
     return pulls * slope, float(constant * slope + shift)
 
 
