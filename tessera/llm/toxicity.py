@@ -47,9 +47,11 @@ def words_of(text: str | None) -> set[str]:
 
 @dataclass
 class Batch:
-    """Texts as shares of their distinct words, and words as lists of the n-gram buckets in use."""
+    """Texts as lists of their distinct words, and words as lists of the n-gram buckets in use."""
 
-    share: np.ndarray  # text x word
+    word: np.ndarray  # text after text
+    text: np.ndarray
+    share: np.ndarray  # of each word in its text
     used: np.ndarray
     gram: np.ndarray  # places in ``used``, word after word
     lengths: np.ndarray  # n-grams of each word
@@ -60,12 +62,17 @@ class Batch:
         bags = [words_of(text) for text in texts]
         place = {word: i for i, word in enumerate(dict.fromkeys(chain(["-"], *bags)))}  # never without a word
         grams = [ngrams(word) for word in place]
-        used, gram = np.unique(np.fromiter(chain(*grams), np.int64), return_inverse=True)
-        share = np.zeros((len(bags), len(place)), np.float32)
-        for row, bag in zip(share, bags):
-            if bag:
-                row[[place[word] for word in bag]] = 1 / len(bag)
-        return cls(share, used, gram.astype(np.int32), np.array([len(g) for g in grams]), np.eye(2, dtype=np.float32)[labels])
+        used, gram = np.unique(np.fromiter(chain(*grams), np.int32), return_inverse=True)
+        sizes = np.array([len(bag) for bag in bags])
+        text = np.repeat(np.arange(len(bags), dtype=np.int32), sizes)
+        word = np.fromiter(map(place.__getitem__, chain(*bags)), np.int32, len(text))
+        return cls(word, text, (1 / sizes[text]).astype(np.float32), used, gram.astype(np.int32),
+                   np.array([len(g) for g in grams]), np.eye(2, dtype=np.float32)[labels])
+
+
+def sums(places: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Sum of the rows of ``values`` at each of ``n`` places."""
+    return np.stack([np.bincount(places, column, n) for column in values.T], axis=1)
 
 
 def train(texts: list[str | None], labels: list[int], width: int = 4, epochs: int = 6, batch: int = 64,
@@ -91,14 +98,13 @@ def train(texts: list[str | None], labels: list[int], width: int = 4, epochs: in
             starts = np.cumsum(b.lengths) - b.lengths
             found = vectors[b.used]
             words = np.add.reduceat(found[b.gram], starts, axis=0) / b.lengths[:, None]
-            hidden = b.share @ words
+            hidden = sums(b.text, words[b.word] * b.share[:, None], len(b.target))
             logits = hidden @ layer + bias
             odds = np.exp(logits - logits.max(1, keepdims=True))
             error = (odds / odds.sum(1, keepdims=True) - b.target) / len(b.target)
 
-            word_step = (b.share.T @ (error @ layer.T)) / b.lengths[:, None]
-            spread = np.repeat(word_step, b.lengths, axis=0)
-            step = np.stack([np.bincount(b.gram, spread[:, d], len(b.used)) for d in range(width)], 1)
+            word_step = sums(b.word, (error @ layer.T)[b.text] * b.share[:, None], len(words)) / b.lengths[:, None]
+            step = sums(b.gram, np.repeat(word_step, b.lengths, axis=0), len(b.used))
             seen[b.used] += (step ** 2).mean(1)
             vectors[b.used] = found - common[b.used] * rate * step / np.sqrt(seen[b.used])[:, None]
             layer_step, bias_step = hidden.T @ error, error.sum(0)
