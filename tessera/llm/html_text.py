@@ -3,6 +3,7 @@
 The first pass decides blocks by stop-word density, length and link density, and by the parts of
 a page that elements name outright (articles, menus, forms and so on).  Short blocks for which
 that says nothing are decided in the second pass: they take the label of the nearest decided one.
+Stop words decide nothing on pages in languages that have none listed here.
 """
 
 from __future__ import annotations
@@ -19,8 +20,11 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
     re.DOTALL)
-CLASSES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-NAME_PART = re.compile("[a-z]+")
+CLASSES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+LANGUAGE = re.compile(r"""<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", re.IGNORECASE)
+# letters of scripts without spaces between words, and of all scripts but Latin
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+NOT_LATIN = re.compile(r"[^\W\d_\u0000-\u024f\u1e00-\u1eff]")
 
 # elements whose content is never text of the page
 SKIPPED = frozenset("script style noscript template title svg math iframe object canvas textarea select button".split())
@@ -32,13 +36,16 @@ BREAKS = frozenset(
 CONTAINERS = frozenset(
     "article aside body details dialog div dl fieldset figure footer form header main menu nav ol section table ul".split())
 MAIN = frozenset(["article", "main"])
-BESIDE = frozenset("aside dialog fieldset footer form menu nav".split())
-# words in class, id or role that name what stands beside the text
+FORMS = frozenset(["fieldset", "form"])
+APART = frozenset("aside dialog footer menu nav".split())
+# whole values in class, id or role that name what stands beside the text
 BESIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer form menu "
     "modal nav navbar navigation newsletter notice notification popup promo promotion related reply search share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget complementary contentinfo".split())
-# frequent words of English, French, German and Spanish
+    "sidebar signup social sponsor sponsored subscribe toolbar widget complementary contentinfo comment-list comments-area "
+    "cookie-banner cookie-consent cookie-notice main-nav nav-menu related-posts share-buttons site-footer".split())
+LISTED_LANGUAGES = frozenset(["en", "fr", "de", "es"])
+# frequent words of these languages
 STOP_WORDS = frozenset(
     "a and are as at be by for from have in is it not of on or that the this to was were which with you "
     "au avec ce dans des du elle en est et il la le les ne pas pour par que qui se sur un une "
@@ -50,18 +57,59 @@ DENSE = 0.2  # share of stop words from which a block reads as prose
 SHORT = 12  # words under which density says little
 
 
+@dataclass(eq=False)
+class Element:
+    name: str
+    around: Element | None
+    named: bool  # its class, id or role names something beside the text
+    apart: bool  # it is or stands in an element for what is beside the text
+    wraps: bool = False  # it is or holds the page's main element or first article
+    size: int = 0  # characters of text inside
+    place: bool | None = None  # main text, beside it, or nothing known
+
+
 @dataclass
 class Block:
+    element: Element | None = None
     parts: list[str] = field(default_factory=list)
     linked: int = 0
-    place: bool | None = None  # what the surrounding elements say: main text, beside it, or nothing
+    place: bool | None = None  # that of the surrounding element
+
+
+def settle_places(elements: list[Element], blocks: list[Block]) -> None:
+    """Set the places of elements, given outermost first, and of the blocks in them.
+
+    What wraps the main element or the first article is not beside the text, whatever its name;
+    nor is a form around most of the page.
+    """
+    for block in blocks:
+        if block.element:
+            block.element.size += sum(map(len, block.parts))
+    for element in reversed(elements):
+        if element.around:
+            element.around.size += element.size
+    total = sum(len(part) for block in blocks for part in block.parts)
+    for element in elements:
+        element.place = element.around.place if element.around else None
+        if element.wraps or element.name in FORMS and 2 * element.size > total:
+            beside = False
+        else:
+            beside = element.named or element.name in APART or element.name in FORMS
+        if beside or element.name == "header" and element.place is None and not element.wraps:
+            element.place = False
+        elif element.name in MAIN and element.place is None:
+            element.place = True
+    for block in blocks:
+        block.place = block.element.place if block.element else None
 
 
 def blocks_of(page: str) -> list[Block]:
     """Blocks with text, in page order."""
     blocks, block = [], Block()
-    open_elements: list[tuple[str, bool | None]] = []
+    elements: list[Element] = []
+    open_elements: list[Element] = []
     links = at = 0
+    article_found = False
 
     def add(text: str) -> None:
         if text:
@@ -86,42 +134,61 @@ def blocks_of(page: str) -> list[Block]:
             links = 0
             if name in CONTAINERS:
                 if closing:
-                    depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
+                    depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i].name == name), None)
                     if depth is not None:
                         del open_elements[depth:]
                 else:
-                    place = open_elements[-1][1] if open_elements else None
-                    named = " ".join(map("".join, CLASSES.findall(found[3] or found[6] or ""))).lower()
-                    if name in BESIDE or BESIDE_NAMES.intersection(NAME_PART.findall(named)):
-                        place = False
-                    elif name == "header" and place is None:
-                        place = False
-                    elif name in MAIN and place is None:
-                        place = True
-                    open_elements.append((name, place))
-            block = Block(place=open_elements[-1][1] if open_elements else None)
+                    around = open_elements[-1] if open_elements else None
+                    names = " ".join(map("".join, CLASSES.findall(found[3] or found[6] or ""))).lower().split()
+                    element = Element(name, around, name != "body" and not BESIDE_NAMES.isdisjoint(names),
+                                      name in APART or name != "main" and around is not None and around.apart)
+                    elements.append(element)
+                    open_elements.append(element)
+                    if name == "main" or name == "article" and not article_found and not element.apart:
+                        article_found |= name == "article"
+                        while element and not element.wraps:
+                            element.wraps, element = True, element.around
+            block = Block(open_elements[-1] if open_elements else None)
     add(page[at:])
     blocks.append(block)
+    settle_places(elements, blocks)
     return [b for b in blocks if any(not part.isspace() for part in b.parts)]
 
 
-def first_pass(block: Block, text: str) -> bool | None:
-    """Whether the block is main text; None if it is too short to tell."""
+def first_pass(block: Block, text: str) -> tuple[bool | None, int]:
+    """Whether the block is main text, None if it is too short to tell; and its words if stop words decided that."""
     if block.place is False or block.linked > LINKED * len(text):
-        return False
+        return False, 0
     if block.place:
-        return True
+        return True, 0
     words = text.lower().split()
-    if len(words) < SHORT:
-        return None
-    return sum(word.strip(".,;:!?") in STOP_WORDS for word in words) >= DENSE * len(words)
+    n_words = len(words) if text.isascii() else len(words) + len(UNSPACED.findall(text)) // 2
+    if n_words < SHORT:
+        return None, 0
+    if sum(word.strip(".,;:!?") in STOP_WORDS for word in words) >= DENSE * len(words):
+        return True, n_words
+    if not text.isascii() and 3 * len(NOT_LATIN.findall(text)) > len(text):
+        return True, 0
+    return False, n_words
+
+
+def labels_of(page: str, blocks: list[Block], texts: list[str]) -> list[bool | None]:
+    """First-pass labels.  Where stop words turn down most of the words they decide on, or the page
+    names a language without any, they don't fit its language, and long blocks count as text."""
+    found = [first_pass(block, text) for block, text in zip(blocks, texts)]
+    language = LANGUAGE.search(page)
+    dense = sum(n for label, n in found if label)
+    if language and language[1].lower() not in LISTED_LANGUAGES or 2 * dense < sum(n for _, n in found):
+        return [label or n > 0 if label is not None else None for label, n in found]
+    return [label for label, _ in found]
 
 
 def main_text(page: str | None) -> str:
     """The main text, a line for each block, white space inside blocks made single spaces."""
-    blocks = blocks_of(page or "")
+    page = page or ""
+    blocks = blocks_of(page)
     texts = [" ".join("".join(block.parts).split()) for block in blocks]
-    labels = [first_pass(block, text) for block, text in zip(blocks, texts)]
+    labels = labels_of(page, blocks, texts)
     decided = [i for i, label in enumerate(labels) if label is not None]
     if not decided:
         return "\n".join(texts)

@@ -195,6 +195,30 @@ def test_main_text():
     assert [html_text.main_text(p) for p in (None, "", "<", "<p", "<!-- x", "<script>x")] == ["", "", "<", "<p", "", ""]
 
 
+def test_main_text_in_wrappers_with_telling_names():
+    prose = "it was the best of times and it was the worst of times for all of us"
+    beside = "<div class='sidebar'><p>it is one of the things that you are to buy in the shop</div>"
+    for opening in ('<body class="no-sidebar">', '<body class="sidebar">', '<div class="content with-sidebar">',
+                    '<body class="comments-open">', '<form id="form" action="/">', "<form><fieldset>"):
+        assert html_text.main_text(f"{opening}<h1>Head</h1><p>{prose}</p><p>{prose}</p>{beside}") == f"Head\n{prose}\n{prose}"
+    for opening in ('<div class="sidebar">', '<form class="search">', '<main><div id="comments">', "<nav><main>"):
+        assert html_text.main_text(f"{opening}<article><p>Short</article>") == "Short"
+    comments = f'<div class="comments"><article><p>{prose}</article></div>'
+    assert html_text.main_text(f"<main><article><p>Short</article>{comments}</main>") == "Short"
+    assert html_text.main_text(f"<p>{prose}<form><p>Your name</form>") == prose
+
+
+@pytest.mark.parametrize("prose", [
+    "Nel mezzo del cammin di nostra vita mi ritrovai per una selva oscura ché la diritta via era smarrita",
+    "Все счастливые семьи похожи друг на друга каждая несчастливая семья несчастлива по своему всё смешалось",
+    "昔者莊周夢為胡蝶栩栩然胡蝶也自喻適志與不知周也俄然覺則蘧蘧然周也"])
+def test_main_text_in_languages_without_stop_words(prose):
+    english = "this is one of the notes that we show to all of you"
+    menu = "<nav><a href=x>Home</a></nav>"
+    assert html_text.main_text(f"<html lang='en'>{menu}<p>{prose}</p>{menu}") == prose
+    assert html_text.main_text(f"{menu}<p>{prose}</p><p>{prose}</p><p>{english}</p>{menu}") == f"{prose}\n{prose}\n{english}"
+
+
 def test_toxicity_on_held_out_misspellings(spark):
     rng = random.Random(2)
     rows = [(k, text(rng, 40) + (" wretchling" + rng.choice(["", "s", "er"])) * (k % 2), k % 2) for k in range(400)]
