@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -23,21 +24,22 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"\w+")
 BUCKETS = 1 << 18
 SIZES = (3, 5, 8)  # n-gram lengths, counting the marks at a word's ends
-LONGEST_WORD = 40  # longer runs of letters are scored by their n-grams up to here and from the end
+LONGEST_KEPT = 40  # letters of the words whose pull is kept
 LAYER_RATE = 0.05
 LEAST_BATCHES = 4  # in which an n-gram must occur to be learnt
 KEPT_WORDS = 1_000_000  # per worker, about 120 MB
 
 
-def ngrams(word: str) -> list[int]:
-    """Buckets of the word's n-grams and of the whole word."""
+def ngrams(word: str) -> array:
+    """Buckets of the word's n-grams and of the whole word.
+
+    In scripts without spaces a word may be a whole sentence; the array keeps such runs small.
+    """
     marked = f"<{word}>".encode("utf-32-le")
     letters = len(marked) // 4
-    if letters > LONGEST_WORD:
-        marked = marked[:2 * LONGEST_WORD] + marked[-2 * LONGEST_WORD:]
-        letters = LONGEST_WORD
-    found = [zlib.crc32(marked[4 * i:4 * (i + n)]) % BUCKETS for n in SIZES for i in range(letters - n + 1)]
-    return [*found, zlib.crc32(marked) % BUCKETS]
+    found = array("i", (zlib.crc32(marked[4 * i:4 * (i + n)]) % BUCKETS for n in SIZES for i in range(letters - n + 1)))
+    found.append(zlib.crc32(marked) % BUCKETS)
+    return found
 
 
 def words_of(text: str | None) -> set[str]:
@@ -127,7 +129,7 @@ class WordPulls(dict):
         pull = sum(map(self.pulls.__getitem__, found)) / len(found)
         if len(self) >= KEPT_WORDS:
             self.clear()
-        if len(word) <= LONGEST_WORD:
+        if len(word) <= LONGEST_KEPT:
             self[word] = pull
         return pull
 

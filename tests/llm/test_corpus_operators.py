@@ -227,3 +227,11 @@ def test_toxicity_on_held_out_misspellings(spark):
     new = [(k, None if k == 0 else text(rng, 40) + " wretchlingz" * (k % 2)) for k in range(60)]
     scores = toxicity.score(spark.createDataFrame(new, "doc_id long, text string"), model).collect()
     assert sum(r.predicted == r.doc_id % 2 for r in scores) >= 55 and all(0 <= r.score <= 1 for r in scores)
+
+
+def test_toxicity_reads_long_runs_of_letters_whole():
+    pulls = np.zeros(toxicity.BUCKETS, np.float32)
+    pulls[toxicity.ngrams("wretchling")] = 1
+    for before, after in (("今天天气很好" * 9, "我们去公园" * 9), ("some_words_" * 9, "_and_more" * 9)):
+        with_insult, without = toxicity.mean_pulls([f"{before}wretchling{after}", before + after], pulls.tobytes())
+        assert with_insult > without
