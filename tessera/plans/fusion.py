@@ -53,32 +53,47 @@ def window_groups(t: Tables, job_rows: DataFrame | None = None, buffer: float =
                   state: DataFrame | None = None, prior_rows: DataFrame | None = None) -> DataFrame:
     """Rows grouped later by window: observations plus window geometry, variance and fusion days.
 
-    ``state`` (optional; tile, variable, date, kind, row, col, mean, sd) seeds
-    the windows with each job's prior instead of the default prior.  Priors are
-    resolved from the archive unless ``prior_rows`` (request_id, tile,
-    target_date, prior_date) gives them.
+    A window exists for every cell of the inputs; each has a row of source ``window``, so that
+    one without any valid observation is predicted too.
+
+    ``state`` (tile, variable, date, kind, row, col, mean, sd; the stored fusion states
+    unless given) seeds the windows with each job's prior, and their fusion days start after it.
+    Windows that it doesn't hold start from the default prior and use all days of the spin-up.
+    Priors are resolved from the archive unless ``prior_rows`` (request_id, tile, target_date,
+    prior_date) gives them; then, without ``state``, :func:`with_priors` is to add the state.
     """
     j = job_rows if job_rows is not None else products.pending_jobs(t)
     if prior_rows is None:
         prior_rows = jobs.priors(j, t.archive_files)
+        state = t.fusion_states if state is None else state
     rng = jobs.ranges(j, t.archive_files, prior_rows)
     t = products.imagery_of(t, rng)
-    inputs = products.aligned_inputs(t, job_rows=j, ranges=rng)
+    read = rng if state is None else rng.withColumn("fusion_start", F.col("coarse_start"))
+    inputs = products.aligned_inputs(t, job_rows=j, ranges=read)
     obs = window_observations(inputs, t.utm_tiles, buffer).select(
         "tile", "target_date", "variable", "win_row", "win_col", "source", "date", "row", "col", "value",
         F.lit(None).cast("double").alias("sd"), "csize", "n_fine")
+    windows = window_observations(products.input_cells(t, j, read), t.utm_tiles, buffer).select(
+        *kalman.KEYS, "csize", "n_fine").distinct()
+    obs = obs.unionByName(windows.select(
+        "*", F.lit("window").alias("source"), F.lit(None).cast("date").alias("date"), F.col("win_row").alias("row"),
+        F.col("win_col").alias("col"), *(F.lit(None).cast("double").alias(name) for name in ("value", "sd"))))
+    start = F.col("fusion_start")
     if state is not None:
-        obs = obs.unionByName(_prior_rows(prior_rows, state, obs))
+        prior = _prior_rows(prior_rows, state, windows)
+        seeded = prior.filter(F.col("source") == "prior").select(*kalman.KEYS, F.lit(True).alias("seeded")).distinct()
+        obs = obs.unionByName(prior).join(seeded, kalman.KEYS, "left")
+        start = F.when(F.col("seeded"), start).otherwise(F.col("coarse_start"))
     var = products.variances(t, j).select("tile", "target_date", "variable", F.col("row").alias("win_row"),
                                          F.col("col").alias("win_col"), F.col("variance").alias("p1"))
-    ranges = rng.select("tile", "target_date", "fusion_start").distinct()
+    ranges = rng.select("tile", "target_date", "fusion_start", "coarse_start").distinct()
     x = obs.join(var, ["tile", "target_date", "variable", "win_row", "win_col"], "left") \
         .join(ranges, ["tile", "target_date"], "left")
     r0, r1 = _window_bounds(F.col("win_row"), None, "n_fine", buffer)
     c0, c1 = _window_bounds(F.col("win_col"), None, "n_fine", buffer)
     return x.select(
         "tile", "target_date", "variable", "win_row", "win_col", "source", "date", "row", "col", "value", "sd",
-        F.coalesce("p1", F.lit(products.DEFAULT_VARIANCE)).alias("p1"), "fusion_start",
+        F.coalesce("p1", F.lit(products.DEFAULT_VARIANCE)).alias("p1"), start.alias("fusion_start"),
         r0.alias("r0"), r1.alias("r1"), c0.alias("c0"), c1.alias("c1"),
         F.col("win_row").alias("R"), F.col("win_col").alias("C"),
         F.round(F.col("csize") / FINE).cast("int").alias("a"), F.lit(FINE).alias("cell"), "csize", "n_fine")
@@ -88,7 +103,7 @@ def _prior_rows(prior_rows: DataFrame, state: DataFrame, obs: DataFrame) -> Data
     """Prior means and SDs of each job's snapshot, attached to the windows that use them."""
     pri = prior_rows.filter(F.col("prior_date").isNotNull()).select("tile", "target_date", "prior_date").distinct()
     windows = obs.select("tile", "target_date", "variable", "win_row", "win_col", "csize", "n_fine").distinct()
-    s = state.withColumnRenamed("date", "prior_date")
+    s = state.filter(F.col("mean").isNotNull() & F.col("sd").isNotNull()).withColumnRenamed("date", "prior_date")
     field = s.filter(F.col("kind") == "field").join(pri, ["tile", "prior_date"])
     w = windows.withColumn("a", F.round(F.col("csize") / FINE).cast("int"))
     # A field cell reaches the windows whose box holds it; halo on the prior cells.
@@ -362,14 +377,17 @@ def fuse_multi_sensor(spark: SparkSession, base_dir: str, sensors: dict | None =
 
     The standard coarse product (already angle-corrected upstream) is a second
     coarse instrument next to the rolling-BRDF product; both observe the mean
-    of their coarse cell's fine children plus their own random-walk bias.
+    of their coarse cell's fine children plus their own random-walk bias.  Runs start from the
+    default prior, as saved states hold the bias of one instrument only, and use the whole spin-up.
     """
     t = Tables(spark, base_dir)
     sens = sensors or MULTI_SENSORS
-    g = window_groups(t)
+    j = products.pending_jobs(t)
+    no_priors = j.select("request_id", "tile", "target_date", F.lit(None).cast("date").alias("prior_date"))
+    g = window_groups(t, j, prior_rows=no_priors)
     std = products.standard_mosaic(t).select("tile", "date", "variable", "row", "col", "value") \
         .filter(F.col("value").isNotNull() & (F.col("value") != 0))
-    days = products.job_days(t).select("tile", "target_date", "date")
+    days = products.job_days(t, j, jobs.ranges(j, t.archive_files, no_priors)).select("tile", "target_date", "date")
     extra = days.join(std, ["tile", "date"]).withColumn("source", F.lit("standard"))
     geo = g.select("tile", "target_date", "variable", "win_row", "win_col", "p1", "fusion_start", "r0", "r1",
                    "c0", "c1", "R", "C", "a", "cell", "csize", "n_fine").distinct()

@@ -222,6 +222,16 @@ def aligned_inputs(t: Tables, calibrate: bool = False, job_rows: DataFrame | Non
     return c.select(*cols).unionByName(f.select(*cols))
 
 
+def input_cells(t: Tables, job_rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Every coarse and fine cell that a job's days show, with or without a valid value."""
+    days = job_days(t, job_rows, ranges).select("tile", "target_date", "date")
+    fine = t.shared("fine_series", lambda: fine_series(t.fine_chunks))
+    cells = [days.join(rows, ["tile", "date"]).select(
+        "tile", "target_date", "variable", F.lit(source).alias("source"), "row", "col").distinct()
+        for source, rows in (("coarse", nrt_mosaic(t)), ("fine", fine))]
+    return cells[0].unionByName(cells[1])
+
+
 def fusion_inputs(spark: SparkSession, base_dir: str, calibrate: bool = False) -> DataFrame:
     """Aligned coarse and fine fusion inputs of every pending job and variable."""
     t = Tables(spark, base_dir)

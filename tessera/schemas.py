@@ -70,6 +70,11 @@ ARCHIVE_FILES = _s(
 
 DIFFUSE_LUT = _s(("sza_bin", IntegerType()), ("aot_bin", IntegerType()), ("fraction", DoubleType()))
 
+FUSION_STATES = _s(
+    ("state_id", LongType()), ("tile", StringType()), ("date", DateType()), ("variable", StringType()),
+    ("kind", StringType()), ("row", IntegerType()), ("col", IntegerType()), ("mean", DoubleType()), ("sd", DoubleType()),
+)
+
 TABLES = {
     "fine_chunks": FINE_CHUNKS,
     "coarse_granules": COARSE_GRANULES,
@@ -80,5 +85,6 @@ TABLES = {
     "dir_listings": DIR_LISTINGS,
     "manifests": MANIFESTS,
     "archive_files": ARCHIVE_FILES,
+    "fusion_states": FUSION_STATES,
     "diffuse_lut": DIFFUSE_LUT,
 }

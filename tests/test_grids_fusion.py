@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import grids, kalman
-from tessera.plans.fusion import stitched
+from tessera.plans import jobs, products
+from tessera.plans.fusion import filtered, stitched, window_groups
+from tessera.sources.tables import Tables
 
 # A made-up 1470 m x 1470 m tile: 21 fine cells of 70 m, 3 coarse cells of 490 m per side.
 SMALL_TILE = [("99ZZZ", 32610, 100000.0, 200000.0, 101470.0, 201470.0, True)]
@@ -160,3 +162,27 @@ def test_ensemble_moments():
 def test_neighbouring_windows_share_their_noise():
     left, right = (kalman.cell_noise([0, 0], cols, 5, 11) for cols in ([6, 7], [7, 8]))
     assert np.array_equal(left[:, 1], right[:, 0]) and not np.allclose(left[:, 0], right[:, 1])
+
+
+def test_windows_start_from_their_state_or_use_all_days(spark, monkeypatch):
+    day = lambda n: dt.date(2024, 2, n)
+    layer = "tile string, date date, variable string, row int, col int, value double"
+    # a cloudy coarse cell without a state, one with a state, and one without that was seen before the prior's date
+    mosaic = [("T", day(9), "NDVI", 0, 0, None), ("T", day(9), "NDVI", 4, 4, None), ("T", day(4), "NDVI", 8, 8, 0.6)]
+    state = [("T", day(8), "NDVI", kind, row, col, mean, sd) for kind, row, col, mean, sd in (
+        ("field", 31, 31, 0.7, 0.001), ("field", 32, 32, None, None), ("bias", 4, 4, None, None))]
+    t = Tables(spark, "").replacing(
+        utm_tiles=spark.createDataFrame([("T", 0.0, 9800.0)], "tile string, xmin double, xmax double"), archive_files=None,
+        fusion_states=spark.createDataFrame(
+            state, "tile string, date date, variable string, kind string, row int, col int, mean double, sd double"))
+    t._shared["fine_series"] = spark.createDataFrame([], layer)
+    monkeypatch.setattr(products, "nrt_mosaic", lambda _: spark.createDataFrame(mosaic, layer))
+    monkeypatch.setattr(products, "imagery_of", lambda tables, _: tables)
+    monkeypatch.setattr(jobs, "priors", lambda *_: spark.createDataFrame(
+        [(1, "T", day(10), day(8))], "request_id long, tile string, target_date date, prior_date date"))
+    job = spark.createDataFrame([(1, "T", day(10))], "request_id long, tile string, target_date date")
+    groups = window_groups(t, job)
+    starts = {(r.win_row, r.fusion_start) for r in groups.collect()}
+    assert starts == {(0, day(3)), (4, day(9)), (8, day(3))}
+    means = {(r.row, r.col): r["mean"] for r in stitched(filtered(groups)).collect()}
+    assert means[3, 3] == pytest.approx(0.3) and means[31, 31] == pytest.approx(0.7) and means[60, 60] > 0.5
