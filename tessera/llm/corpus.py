@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import configure
-from tessera.sources.tables import table_path
+from tessera.sources.tables import materialized, table_path
 
 ROWS_PER_BUCKET = 5_000
 
@@ -30,6 +30,20 @@ def one_row_per_id(rows: DataFrame, id_column: str, *columns: str) -> DataFrame:
     return rows.withColumn("_nth", F.row_number().over(order)).where("_nth = 1").drop("_nth")
 
 
+def with_row_numbers(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Add ``_row``, a whole number for each row that orders rows as their ids do.
+
+    It is the id itself unless ids are missing or repeated.  Then the rows are sorted by id,
+    those without one last, and stored with their numbers, as a later pass might count differently.
+    """
+    key = F.col(id_column).cast("long")
+    if rows.groupBy(key.alias("_row")).count().where("count > 1 or _row is null").isEmpty():
+        return rows.withColumn("_row", key)
+    # the last column spreads copies of a row over many tasks
+    ordered = rows.orderBy(key.asc_nulls_last(), F.xxhash64(text_column), F.rand(0))
+    return materialized(ordered.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def bucket_count(n_rows: int) -> int:
     """Buckets for :func:`sum_before`, so that none holds many rows at any input size."""
     return max(1, -(-n_rows // ROWS_PER_BUCKET))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.corpus import one_row_per_id, sum_before
+from tessera.llm.corpus import one_row_per_id, sum_before, with_row_numbers
 from tessera.sources.tables import materialized
 
 BANDS, ROWS = 40, 5
@@ -173,8 +173,12 @@ def exact_links(rows: DataFrame, members: DataFrame, size: int, percent: int) ->
         lambda table: link_tile(table, percent), "a long, b long")
 
 
-def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest id."""
-    found = near_duplicates(docs, id_column=id_column, **options)
-    others = found.where(F.col(id_column) != F.col("component_id")).select(id_column)
-    return docs.join(others, id_column, "left_anti").select(*docs.columns)
+def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """``docs`` with one document of each component, the one with the smallest id.
+
+    Every row is judged by its own text, also where ids are missing or repeated.
+    """
+    rows = with_row_numbers(docs, id_column, text_column)
+    found = near_duplicates(rows, id_column="_row", text_column=text_column, **options)
+    others = found.where(F.col("_row") != F.col("component_id")).select("_row")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)

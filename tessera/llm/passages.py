@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.corpus import one_row_per_id
+from tessera.llm.corpus import one_row_per_id, with_row_numbers
 from tessera.llm.suffixes import classes, sort_suffixes
 
 BLOCK_BYTES = 8_000_000
@@ -295,8 +295,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, keep_text: bool = True,
 
 
 def without_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with repeated passages cut out of their texts, all columns kept; no row is dropped."""
-    left = remove_repeats(docs, length, True, id_column, text_column).select(
-        F.col(id_column).alias("_id"), F.col("text").alias("_text"))
-    joined = docs.drop(text_column).join(left, F.col(id_column) == F.col("_id"), "left")
+    """``docs`` with repeated passages cut out of their texts, all columns kept; no row is dropped.
+
+    Every row keeps what is left of its own text, also where ids are missing or repeated.
+    """
+    rows = with_row_numbers(docs, id_column, text_column)
+    left = remove_repeats(rows, length, True, "_row", text_column).select("_row", F.col("text").alias("_text"))
+    joined = rows.drop(text_column).join(left, "_row", "left")
     return joined.withColumnRenamed("_text", text_column).select(*docs.columns)

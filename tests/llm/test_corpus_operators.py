@@ -96,6 +96,16 @@ def test_near_duplicates(docs, no_docs, texts):
     assert not near_duplicates.near_duplicates(no_docs).count()
 
 
+def test_rows_without_an_id_of_their_own(spark):
+    rng = random.Random(9)
+    a, b, c, d = (text(rng, 40) for _ in range(4))
+    rows = spark.createDataFrame([(7, a), (7, b), (7, b), (None, c), (None, d), (3, d)], "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(rows)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, rows.distinct().where(F.col("doc_id").isNotNull() | (F.col("text") == c)).collect()))
+    found = [(r.doc_id, r.text) for r in passages.without_repeats(rows).collect()]
+    assert sorted(found, key=str) == sorted([(7, a), (7, b), (7, ""), (None, c), (None, ""), (3, d)], key=str)
+
+
 def test_pairs_of_tiles(docs, monkeypatch):
     whole = near_duplicates.near_duplicates(docs).orderBy("doc_id").collect()
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 100)
