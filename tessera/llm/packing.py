@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.corpus import bucket_count, one_row_per_id, sum_before
-from tessera.sources.tables import materialized
+from tessera.sources.tables import broadcast_if_few, materialized
 
-LEAST_SHARE = 64  # a source with under 1/64 of the tokens shares a queue with others like it
 KEPT_BYTES = 300_000_000  # of words and their ids, per worker
 WORD_BYTES = 150  # what Python adds to each
 TEXT_BYTES = 4_000_000  # encoded at once, or one longer text
@@ -164,20 +163,19 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int
     sizes = materialized(encoded.select("id", "source", "n"))
 
     totals = sizes.groupBy("source").agg(F.sum("n").alias("n"), F.count("*").alias("rows"))
-    total, n_rows = totals.agg(F.sum("n"), F.sum("rows")).first()
+    total, n_rows, n_sources = totals.agg(F.sum("n"), F.sum("rows"), F.count("*")).first()
     total, n_rows = total or 0, n_rows or 0
-    # at most LEAST_SHARE rows come to the driver
-    large = sorted((r.source, r.n) for r in totals.where(F.col("n") * LEAST_SHARE > total).collect())
-    edges = np.cumsum([0, *(n for _, n in large)]).tolist() + [total]
-    queue = F.coalesce(
-        F.array_position(F.array(*(F.lit(name) for name, _ in large)).cast("array<string>"), F.col("source")) - 1,
-        F.lit(-1))
-    queue = F.when(queue < 0, len(large)).otherwise(queue).cast("int")
+    # every source is a queue, and the queues' tokens follow one another
+    queues = materialized(sum_before(
+        totals.select("source", F.col("n").alias("held"), F.lit(0).alias("all"),
+                      F.pmod(F.xxhash64("source"), F.lit(bucket_count(n_sources))).alias("bucket")),
+        ["all"], "bucket", ["source"], "held", "below").select("source", "below", (F.col("below") + F.col("held")).alias("upto")))
     mixed = F.xxhash64("id", F.lit(capacity))
     placed = sum_before(
-        sizes.select("id", "n", queue.alias("queue"), mixed.alias("mixed"))
+        sizes.select("id", "n", "source", mixed.alias("mixed"))
         .withColumn("bucket", F.pmod("mixed", F.lit(bucket_count(n_rows)))),
-        ["queue"], "bucket", ["mixed", "id"], "n", "begin").select("id", "n", "queue", "begin")
+        ["source"], "bucket", ["mixed", "id"], "n", "begin")
+    placed = placed.join(broadcast_if_few(queues), "source").select("id", "n", "below", "upto", "begin")
 
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * keep_ids]
 
@@ -185,11 +183,10 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int
         for batch in batches:
             out: list[tuple] = []
             held = 0
-            for key, stored, n, which, begin in zip(*(batch.column(i) for i in range(5))):
-                key, n, which, begin = key.as_py(), n.as_py(), which.as_py(), begin.as_py()
-                stored = stored.as_py()
+            for row in zip(*(batch.column(i) for i in range(6))):
+                key, stored, n, below, upto, begin = (value.as_py() for value in row)
                 ids = np.frombuffer(stored, f"<u{len(stored) // n}").astype("<u4").tobytes()
-                for window, first, length, offset in cut(begin, n, capacity, edges[which], edges[which + 1], total):
+                for window, first, length, offset in cut(begin, n, capacity, below, upto, total):
                     part = ids[4 * (first - begin):4 * (first - begin + length)]
                     out.append((key, first - begin, length, zlib.crc32(part), n, window, offset, part))
                     held += len(part)
@@ -200,7 +197,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int
                 yield pieces_batch(out, names, batch.schema.field(0).type)
 
     schema = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    pieces = encoded.select("id", "ids").join(placed, "id").select("id", "ids", "n", "queue", "begin")
+    pieces = encoded.select("id", "ids").join(placed, "id").select("id", "ids", "n", "below", "upto", "begin")
     return pieces.mapInArrow(lay_out, schema + ", ids array<int>" * keep_ids).withColumnRenamed("id", id_column)
 
 

@@ -186,6 +186,14 @@ def test_packing(docs, no_docs, texts):
     assert not packing.pack(no_docs, path).count()
 
 
+def test_packing_keeps_the_mixture_of_many_sources(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = spark.range(400).selectExpr("id as doc_id", "repeat('the ', 31) as text", "cast(id % 100 as string) as source")
+    pieces = packing.pack(rows, path, capacity=400).join(rows, "doc_id").groupBy("sequence_id", "source").agg(F.sum("length").alias("n"))
+    found = [r.n for r in pieces.collect()]
+    assert len(found) == 100 * 32 and set(found) == {4}
+
+
 def test_token_counts(docs, texts):
     from sentencepiece import SentencePieceProcessor
 
