@@ -1,7 +1,8 @@
 """Proportional stratified interleaving of rows into shards.
 
 Rows are shuffled by a seeded hash and ranked within their source.  A row's fractional rank,
-its rank over its source's rows, spreads every source evenly over the interval from 0 to 1;
+its rank over its source's rows, spreads every source evenly over the interval from 0 to 1; an
+offset hashed from the source's name does the same for the rows of many small sources;
 sorted by it and cut into equal runs, the rows give shards that all hold the corpus's mixture.
 """
 
@@ -37,9 +38,10 @@ def shard(docs: DataFrame, n_shards: int = 16, seed: int = 0,
     buckets = F.lit(bucket_count(n_rows))
     order = ["mixed", "id", "text_crc32", "size"]
 
+    offset = (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) + 0.5) / (1 << 20)
     ranked = sum_before(rows.withColumn("bucket", F.pmod("mixed", buckets)), ["source"], "bucket", order, "one", "rank")
     ranked = ranked.drop("bucket").join(per_source, "source").withColumn(
-        "fraction", (F.col("rank") + 0.5) / F.col("source_rows"))
+        "fraction", (F.col("rank") + offset) / F.col("source_rows"))
     placed = sum_before(
         ranked.withColumn("bucket", F.floor(F.col("fraction") * buckets)).withColumn("all", F.lit(0)),
         ["all"], "bucket", ["fraction", "source", *order], "one", "place")

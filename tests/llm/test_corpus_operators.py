@@ -172,6 +172,12 @@ def test_shards_hold_the_mixture(spark):
     assert not sharding.shard(rows.where("false")).count()
 
 
+def test_shards_spread_small_sources(spark):
+    rows = spark.range(1600).selectExpr("id as doc_id", "if(id % 2 = 0, 'hot', concat('s', id)) as source", "'' as text")
+    small = sharding.shard(rows, 16).where("doc_id % 2 = 1").groupBy("shard").count().collect()
+    assert len(small) == 16 and all(25 <= r["count"] <= 75 for r in small)
+
+
 def test_packing(docs, no_docs, texts):
     from tokenizers import Tokenizer
 
