@@ -292,7 +292,7 @@ def product_rows(t: Tables, as_of=None, state: DataFrame | None = None) -> tuple
 
 
 def fused_product(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Gap-free 70 m NDVI and albedo with 1-sigma uncertainty per runnable job."""
+    """70 m NDVI and albedo with 1-sigma uncertainty per runnable job, also where all days are cloudy."""
     return product_rows(Tables(spark, base_dir), as_of)[0]
 
 
