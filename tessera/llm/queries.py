@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, html_text, near_duplicates, near_vectors, packing, passages, sharding, token_counts, toxicity
+from tessera.llm import (decontamination, html_text, language_id, near_duplicates, near_vectors, packing, passages,
+                         ranked_search, sharding, token_counts, toxicity)
 from tessera.llm.corpus import read
 
 
@@ -68,3 +69,16 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 50-byte passages of documents with smaller ids."""
     return passages.remove_repeats(read(spark, folder, "documents"), keep_text=False)
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to look for paraphrases and sources of it."""
+    return ranked_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=50)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from a model that never saw the held-out third of them."""
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language_id.fit(docs.where(~held_out))
+    return language_id.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
