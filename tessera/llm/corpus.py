@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +13,24 @@ from tessera.sources.tables import materialized, table_path
 
 ROWS_PER_BUCKET = 5_000
 
+_held: dict[Hashable, Any] = {}
+
+
+def held(key: Hashable, build: Callable[[], Any]) -> Any:
+    """What ``build`` gives, kept in this Python process from task to task until another key is asked for.
+
+    Spark reuses Python workers from stage to stage, so each holds one model's table at most.
+    """
+    if key not in _held:
+        release()
+        _held[key] = build()
+    return _held[key]
+
+
+def release() -> None:
+    """Drop what earlier tasks left in this process; called by tasks that need the memory for themselves."""
+    _held.clear()
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a folder, with the columns it has."""
@@ -30,18 +51,26 @@ def one_row_per_id(rows: DataFrame, id_column: str, *columns: str) -> DataFrame:
     return rows.withColumn("_nth", F.row_number().over(order)).where("_nth = 1").drop("_nth")
 
 
-def with_row_numbers(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Add ``_row``, a whole number for each row that orders rows as their ids do.
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, or that behind underscores if ``rows`` have such a column."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def with_row_numbers(rows: DataFrame, id_column: str, text_column: str, name: str = "row") -> DataFrame:
+    """Add ``name``, a whole number for each row that orders rows as their ids do.
 
     It is the id itself unless ids are missing or repeated.  Then the rows are sorted by id,
     those without one last, and stored with their numbers, as a later pass might count differently.
     """
     key = F.col(id_column).cast("long")
-    if rows.groupBy(key.alias("_row")).count().where("count > 1 or _row is null").isEmpty():
-        return rows.withColumn("_row", key)
+    if rows.groupBy(key.alias("key")).count().where("count > 1 or key is null").isEmpty():
+        return rows.withColumn(name, key)
     # the last column spreads copies of a row over many tasks
     ordered = rows.orderBy(key.asc_nulls_last(), F.xxhash64(text_column), F.rand(0))
-    return materialized(ordered.withColumn("_row", F.monotonically_increasing_id()))
+    return materialized(ordered.withColumn(name, F.monotonically_increasing_id()))
 
 
 def bucket_count(n_rows: int) -> int:

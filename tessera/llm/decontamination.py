@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.corpus import one_row_per_id
+from tessera.llm.corpus import free_name, one_row_per_id, with_row_numbers
 from tessera.sources.tables import materialized
 
 WINDOW = 13
@@ -87,7 +87,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     )
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the contaminated documents, all columns kept."""
-    found = find_contamination(docs, benchmark, id_column=id_column, **options)
-    return docs.join(found.where("contaminated").select(id_column), id_column, "left_anti").select(*docs.columns)
+def decontaminate(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """``docs`` without the contaminated documents, all columns kept.
+
+    Every row is judged by its own text, also where ids are missing or repeated.
+    """
+    row = free_name(docs, "row")
+    rows = with_row_numbers(docs, id_column, text_column, row)
+    found = find_contamination(rows, benchmark, id_column=row, text_column=text_column, **options)
+    return rows.join(found.where("contaminated").select(row), row, "left_anti").select(*docs.columns)

@@ -1,7 +1,7 @@
 """Texts whose word n-gram sets have a Jaccard similarity above a threshold, and their components.
 
 1. Texts with equal sets are one set.  Sets that agree on a band of min-hashes form clusters; a
-   pair at the threshold shares no band with a probability below 1e-10.
+   pair at the threshold shares no band with a probability below 1e-10, whatever the threshold.
 2. Each cluster is ordered by set size and cut into tiles.  Tiles meet only where their sizes
    allow the threshold.
 3. Inside a tile, bitmap signatures bound the overlap of two sets from above by counting bits;
@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.corpus import one_row_per_id, sum_before, with_row_numbers
+from tessera.llm.corpus import free_name, one_row_per_id, release, sum_before, with_row_numbers
 from tessera.sources.tables import materialized
 
-BANDS, ROWS = 40, 5
+MISSED = 1e-10  # chance that no band finds a pair at the threshold
+MOST_ROWS, MOST_BANDS = 5, 100
 TILE_SHINGLES = 2_000_000  # 16 MB
 SIGNATURE_WORDS = 8  # of 64 bits
 MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
@@ -47,16 +48,25 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(mixed)
 
 
-def band_keys(hashes: np.ndarray) -> np.ndarray:
+def banding(percent: int) -> tuple[int, int]:
+    """Bands, and min-hashes in each, that miss a pair of ``percent`` similarity with a chance of at most ``MISSED``."""
+    for rows in range(MOST_ROWS, 0, -1):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-min(percent / 100, 0.999) ** rows))
+        if bands <= MOST_BANDS:
+            break
+    return bands, rows
+
+
+def band_keys(hashes: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One key for each band of min-hashes."""
     rng = np.random.default_rng(1)
-    flip, factor = (rng.integers(0, 2**32, (BANDS * ROWS, 1), np.uint32) | np.uint32(1) for _ in range(2))
-    least = np.full(BANDS * ROWS, 2**32 - 1, np.uint32)
+    flip, factor = (rng.integers(0, 2**32, (bands * rows, 1), np.uint32) | np.uint32(1) for _ in range(2))
+    least = np.full(bands * rows, 2**32 - 1, np.uint32)
     low = (hashes >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(low), 512):
         np.minimum(least, ((low[at:at + 512] ^ flip) * factor).min(axis=1), out=least)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in least.reshape(BANDS, ROWS).T:
+    keys = np.arange(bands, dtype=np.uint64)
+    for column in least.reshape(bands, rows).T:
         keys = (keys ^ column) * MIX[0]
         keys ^= keys >> np.uint64(29)
     return keys.view(np.int64)
@@ -108,16 +118,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     """
     rows = one_row_per_id(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")), "id", "text")
 
+    shape = banding(percent)
+
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
 
+        release()
         for batch in batches:
             counts, sets, keys = [], [], []
             for text in batch.column(1):
                 found = shingles(text.as_py(), size)
                 counts.append(len(found))
                 sets.append(xxh3_128_digest(found) if len(found) else None)
-                keys.append(band_keys(found) if len(found) else [])
+                keys.append(band_keys(found, *shape) if len(found) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
                 ["id", "n", "same", "bands"])
@@ -161,6 +174,7 @@ def exact_links(rows: DataFrame, members: DataFrame, size: int, percent: int) ->
     tasks = alone.unionByName(pairs)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
@@ -178,7 +192,8 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     Every row is judged by its own text, also where ids are missing or repeated.
     """
-    rows = with_row_numbers(docs, id_column, text_column)
-    found = near_duplicates(rows, id_column="_row", text_column=text_column, **options)
-    others = found.where(F.col("_row") != F.col("component_id")).select("_row")
-    return rows.join(others, "_row", "left_anti").select(*docs.columns)
+    row = free_name(docs, "row")
+    rows = with_row_numbers(docs, id_column, text_column, row)
+    found = near_duplicates(rows, id_column=row, text_column=text_column, **options)
+    others = found.where(F.col(row) != F.col("component_id")).select(row)
+    return rows.join(others, row, "left_anti").select(*docs.columns)

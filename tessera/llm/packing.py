@@ -1,18 +1,18 @@
 """Mixture-controlled packing of token streams into fixed windows.
 
-The documents of a source form a queue of tokens.  Each window credits every queue with its
-share of the window; a queue hands over the whole tokens of its credit and carries the rest to
-the next window, so every window holds the corpus's mixture and every window but the last is
-full.  The credit handed over before window ``w`` has a closed form, hence any task can cut
-its documents without knowing the windows before: the deficits carry across tasks.
+The documents of a source form a queue, and while windows fill, every queue earns credit in proportion
+to its source's tokens.  A document goes in whole as soon as its queue has earned a set share of it; what
+the queue then owes, or is still owed, carries over to the windows behind.  Only a window's end cuts a
+document.  So at any point each source is within one document of its target, and every window but the last is full.
+
+The moment at which a queue has earned enough for a document has a closed form.  Sorting documents by it
+gives every task its place without knowing the windows before: the deficits carry across tasks.
 """
 
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.corpus import bucket_count, one_row_per_id, sum_before
+from tessera.llm.corpus import bucket_count, held, sum_before, with_row_numbers
 from tessera.sources.tables import broadcast_if_few, materialized
 
-KEPT_BYTES = 300_000_000  # of words and their ids, per worker
+KEPT_BYTES = 150_000_000  # of words and their ids, per worker
 WORD_BYTES = 150  # what Python adds to each
 TEXT_BYTES = 4_000_000  # encoded at once, or one longer text
 HELD_BYTES = 8_000_000  # of ids, before a batch of pieces leaves
@@ -89,12 +89,6 @@ class WordIds:
         return np.insert(ids, text_stops, end_id), text_stops + np.arange(1, len(texts) + 1)
 
 
-@lru_cache(maxsize=2)
-def word_ids(model: bytes) -> WordIds:
-    """One table for each worker, kept from task to task."""
-    return WordIds(model)
-
-
 def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     """Runs of rows whose texts, in the second column, fill about ``size`` bytes or are one longer text."""
     ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -105,30 +99,6 @@ def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
         start, done = stop, ends[stop - 1]
 
 
-def cut(start: int, length: int, capacity: int, below: int, upto: int, total: int) -> Iterator[tuple]:
-    """(window, first token within the queue, length, place in the window) of each piece of a run of tokens.
-
-    ``below`` and ``upto`` are the token totals of the queues before this one and up to it.
-    What all queues up to one have handed over before a window is the floor of their share, so
-    the parts of a window sum to ``capacity`` and lie one queue after another.
-    """
-    def handed(window: int) -> int:
-        filled = min(window * capacity, total)
-        return filled * upto // total - filled * below // total
-
-    windows, stop = range(-(-total // capacity) + 1), start + length
-    window = bisect_right(windows, start, key=handed) - 1
-    while start < stop:
-        edge = handed(window + 1)
-        if edge <= start:
-            window = bisect_right(windows, start, lo=window, key=handed) - 1
-            edge = handed(window + 1)
-        earlier_queues = min((window + 1) * capacity, total) * below // total - window * capacity * below // total
-        size = min(stop, edge) - start
-        yield window, start, size, earlier_queues + start - handed(window)
-        start += size
-
-
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 2, keep_ids: bool = True,
          id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
     """The pieces of every document, each with its place in a sequence of ``capacity`` tokens.
@@ -136,14 +106,14 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int
     Columns: the id, ``start`` (the document's tokens before the piece), ``length``,
     ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` (place in the sequence) and,
     with ``keep_ids``, ``ids``.  Each document ends with ``end_id``; null texts are empty and
-    hold only that.  A null source counts as the source "".  Rows without an id are left out
-    and a repeated id counts once; other columns are ignored.  No rows give no pieces.
+    hold only that.  A null source counts as the source "".  Ids are integers; rows without one or with
+    a repeated one are packed each.  Other columns are ignored.  No rows give no pieces.
     """
     with open(tokenizer_path, "rb") as file:
         model = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(model)
+        known = held(("word ids", model), lambda: WordIds(model))
         kind = "<u2" if max(known.highest, end_id) < 1 << 16 else "<u4"
         for whole in batches:
             for batch in slices(whole, TEXT_BYTES):
@@ -152,52 +122,52 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int
                 stored = pa.Array.from_buffers(pa.binary(), len(batch), [
                     None, pa.py_buffer((edges * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(2), pa.array(np.diff(edges)), stored], ["id", "source", "n", "ids"])
+                    [batch.column(0), batch.column(2), batch.column(3), pa.array(np.diff(edges)), stored],
+                    ["row", "source", "id", "n", "ids"])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("source"))
-    rows = one_row_per_id(rows, "id", "text", "source")
-    kind = rows.schema["id"].dataType.simpleString()
+    rows = with_row_numbers(rows, "id", "text").select("row", "text", "source", "id")
     # encoding costs far more than storing the ids, so texts are read once
-    encoded = materialized(rows.mapInArrow(encode, f"id {kind}, source string, n long, ids binary"))
-    sizes = materialized(encoded.select("id", "source", "n"))
-
-    totals = sizes.groupBy("source").agg(F.sum("n").alias("n"), F.count("*").alias("rows"))
-    total, n_rows, n_sources = totals.agg(F.sum("n"), F.sum("rows"), F.count("*")).first()
-    total, n_rows = total or 0, n_rows or 0
-    # every source is a queue, and the queues' tokens follow one another
-    queues = materialized(sum_before(
-        totals.select("source", F.col("n").alias("held"), F.lit(0).alias("all"),
-                      F.pmod(F.xxhash64("source"), F.lit(bucket_count(n_sources))).alias("bucket")),
-        ["all"], "bucket", ["source"], "held", "below").select("source", "below", (F.col("below") + F.col("held")).alias("upto")))
-    mixed = F.xxhash64("id", F.lit(capacity))
-    placed = sum_before(
-        sizes.select("id", "n", "source", mixed.alias("mixed"))
-        .withColumn("bucket", F.pmod("mixed", F.lit(bucket_count(n_rows)))),
-        ["source"], "bucket", ["mixed", "id"], "n", "begin")
-    placed = placed.join(broadcast_if_few(queues), "source").select("id", "n", "below", "upto", "begin")
+    encoded = materialized(rows.mapInArrow(encode, "row long, source string, id long, n long, ids binary"))
+    sizes = materialized(encoded.select("row", "source", "n"))
+
+    totals = materialized(sizes.groupBy("source").agg(F.sum("n").alias("held"), F.count("*").alias("rows")))
+    buckets = F.lit(bucket_count(totals.agg(F.sum("rows")).first()[0] or 0))
+    mixed = F.xxhash64("row", F.lit(capacity))
+    queued = sum_before(
+        sizes.withColumn("mixed", mixed).withColumn("bucket", F.pmod("mixed", buckets)),
+        ["source"], "bucket", ["mixed", "row"], "n", "earlier")
+    # the share differs by source, lest all sources of a single document be served at once
+    share = (F.pmod(F.xxhash64("source", F.lit(capacity)), F.lit(1 << 20)) + 0.5) / (1 << 20)
+    served = (F.col("earlier") + share * F.col("n")) / F.col("held")
+    timed = queued.drop("bucket").join(broadcast_if_few(totals.drop("rows")), "source").select(
+        "row", "n", served.alias("served"), F.lit(0).alias("all"))
+    placed = sum_before(timed.withColumn("bucket", F.floor(F.col("served") * buckets)),
+                        ["all"], "bucket", ["served", "row"], "n", "begin").select("row", "begin")
 
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * keep_ids]
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            held = 0
-            for row in zip(*(batch.column(i) for i in range(6))):
-                key, stored, n, below, upto, begin = (value.as_py() for value in row)
+            waiting = 0
+            for row in zip(*(batch.column(i) for i in range(4))):
+                key, stored, n, begin = (value.as_py() for value in row)
                 ids = np.frombuffer(stored, f"<u{len(stored) // n}").astype("<u4").tobytes()
-                for window, first, length, offset in cut(begin, n, capacity, below, upto, total):
-                    part = ids[4 * (first - begin):4 * (first - begin + length)]
-                    out.append((key, first - begin, length, zlib.crc32(part), n, window, offset, part))
-                    held += len(part)
-                if held > HELD_BYTES:
+                edges = [begin, *range(begin - begin % capacity + capacity, begin + n, capacity), begin + n]
+                for first, last in zip(edges, edges[1:]):
+                    part = ids[4 * (first - begin):4 * (last - begin)]
+                    out.append((key, first - begin, last - first, zlib.crc32(part), n, first // capacity, first % capacity, part))
+                    waiting += len(part)
+                if waiting > HELD_BYTES:
                     yield pieces_batch(out, names, batch.schema.field(0).type)
-                    out, held = [], 0
+                    out, waiting = [], 0
             if out:
                 yield pieces_batch(out, names, batch.schema.field(0).type)
 
-    schema = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    pieces = encoded.select("id", "ids").join(placed, "id").select("id", "ids", "n", "below", "upto", "begin")
+    schema = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    pieces = encoded.select("row", "id", "ids", "n").join(placed, "row").select("id", "ids", "n", "begin")
     return pieces.mapInArrow(lay_out, schema + ", ids array<int>" * keep_ids).withColumnRenamed("id", id_column)
 
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.corpus import one_row_per_id, with_row_numbers
+from tessera.llm.corpus import free_name, one_row_per_id, release, with_row_numbers
 from tessera.llm.suffixes import classes, sort_suffixes
 
 BLOCK_BYTES = 8_000_000
@@ -127,6 +127,7 @@ def by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
 
 
 def send_hashes(table: pa.Table, length: int, buckets: int) -> pa.Table:
+    release()
     hashes = np.unique(anchors(Block(table), length)[1])
     key = table["block"][0].as_py()
     return messages([(key, k, part.stop - part.start, hashes[part].tobytes()) for k, part in by_bucket(hashes, buckets)])
@@ -299,7 +300,8 @@ def without_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id"
 
     Every row keeps what is left of its own text, also where ids are missing or repeated.
     """
-    rows = with_row_numbers(docs, id_column, text_column)
-    left = remove_repeats(rows, length, True, "_row", text_column).select("_row", F.col("text").alias("_text"))
-    joined = rows.drop(text_column).join(left, "_row", "left")
-    return joined.withColumnRenamed("_text", text_column).select(*docs.columns)
+    row, rest = free_name(docs, "row"), free_name(docs, "rest")
+    rows = with_row_numbers(docs, id_column, text_column, row)
+    left = remove_repeats(rows, length, True, row, text_column).select(row, F.col("text").alias(rest))
+    joined = rows.drop(text_column).join(left, row, "left")
+    return joined.withColumnRenamed(rest, text_column).select(*docs.columns)

@@ -11,9 +11,8 @@ from __future__ import annotations
 import re
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -21,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.corpus import held
+
 WORD = re.compile(r"\w+")
 BUCKETS = 1 << 18
 SIZES = (3, 5, 8)  # n-gram lengths, counting the marks at a word's ends
 LONGEST_KEPT = 40  # letters of the words whose pull is kept
 LAYER_RATE = 0.05
 LEAST_BATCHES = 4  # in which an n-gram must occur to be learnt
-KEPT_WORDS = 1_000_000  # per worker, about 120 MB
+KEPT_WORDS = 500_000  # per worker, about 60 MB
 
 
 def ngrams(word: str) -> array:
@@ -60,12 +61,11 @@ class Batch:
     target: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[str | None], labels: np.ndarray) -> Batch:
-        bags = [words_of(text) for text in texts]
+    def of(cls, bags: list[list[str]], labels: np.ndarray) -> Batch:
         place = {word: i for i, word in enumerate(dict.fromkeys(chain(["-"], *bags)))}  # never without a word
         grams = [ngrams(word) for word in place]
         used, gram = np.unique(np.fromiter(chain(*grams), np.int32), return_inverse=True)
-        sizes = np.array([len(bag) for bag in bags])
+        sizes = np.array([len(bag) for bag in bags], int)
         text = np.repeat(np.arange(len(bags), dtype=np.int32), sizes)
         word = np.fromiter(map(place.__getitem__, chain(*bags)), np.int32, len(text))
         return cls(word, text, (1 / sizes[text]).astype(np.float32), used, gram.astype(np.int32),
@@ -77,9 +77,9 @@ def sums(places: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return np.stack([np.bincount(places, column, n) for column in values.T], axis=1)
 
 
-def train(texts: list[str | None], labels: list[int], width: int = 4, epochs: int = 6, batch: int = 64,
+def train(bags: list[list[str]], labels: list[int], width: int = 4, epochs: int = 6, batch: int = 64,
           rate: float = 5.0, seed: int = 0) -> tuple[np.ndarray, float]:
-    """Pull of each n-gram bucket towards label 1, and the constant term.
+    """Pull of each n-gram bucket towards label 1, and the constant term, from texts as lists of distinct words.
 
     Gradients pass through both means; every step updates the buckets its texts touch with
     Adagrad.  The rate is high since a telling word is a small share of a text.
@@ -88,8 +88,8 @@ def train(texts: list[str | None], labels: list[int], width: int = 4, epochs: in
     vectors = rng.normal(0, 0.1, (BUCKETS, width)).astype(np.float32)
     layer, bias = rng.normal(0, 1, (width, 2)).astype(np.float32), np.zeros(2, np.float32)
     seen, seen_layer, seen_bias = (np.full(shape, 1e-8, np.float32) for shape in (BUCKETS, layer.shape, bias.shape))
-    order, labels = rng.permutation(len(texts)), np.asarray(labels, int)
-    batches = [Batch.of([texts[i] for i in rows], labels[rows])
+    order, labels = rng.permutation(len(bags)), np.asarray(labels, int)
+    batches = [Batch.of([bags[i] for i in rows], labels[rows])
                for rows in np.array_split(order, max(1, len(order) // batch))]
     n_batches = np.bincount(np.concatenate([b.used for b in batches]), minlength=BUCKETS)
     common = (n_batches >= min(LEAST_BATCHES, len(batches)))[:, None]
@@ -134,18 +134,10 @@ class WordPulls(dict):
         return pull
 
 
-@lru_cache(maxsize=2)
-def word_pulls(pulls: bytes) -> WordPulls:
-    """One table for each worker, kept from task to task."""
-    return WordPulls(pulls)
-
-
-def mean_pulls(texts: Iterable[str | None], pulls: bytes) -> np.ndarray:
-    known, means = word_pulls(pulls), []
-    for text in texts:
-        words = words_of(text)
-        means.append(sum(map(known.__getitem__, words)) / max(1, len(words)))
-    return np.array(means, float)
+def mean_pulls(bags: Iterable[Collection[str]], pulls: bytes) -> np.ndarray:
+    """Mean pull of each text, given by its distinct words; without any, nothing speaks for label 1."""
+    known = held(("word pulls", pulls), lambda: WordPulls(pulls))
+    return np.array([sum(map(known.__getitem__, words)) / len(words) if words else -np.inf for words in bags], float)
 
 
 def chances(logits: np.ndarray) -> np.ndarray:
@@ -167,44 +159,56 @@ def calibrate(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np
     return found
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, id_column: str = "doc_id",
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, max_words: int = 2000, id_column: str = "doc_id",
         text_column: str = "text", label_column: str = "toxic") -> tuple[np.ndarray, float]:
     """Train on at most ``max_rows`` labelled texts of each class, those of smallest id hash.
 
-    Only this bounded sample comes to the driver.  A model is surer of texts that it learnt than of
+    Executors turn them into lists of distinct words, of at most ``max_words`` drawn from the whole text,
+    and only these lists come to the driver.  A model is surer of texts that it learnt than of
     new ones, so a first model trained without a fifth of the sample is calibrated on that fifth,
-    each class weighing as much as among all labels, and the final one learns from all.  Rows without text or label are not learnt from; without
-    any label every text scores 0.5, and with one class only near that class.
+    each class weighing as much as among all labels, and the final one learns from all.  Rows without
+    words or label are not learnt from; without any label every text scores 0.5, and with one class
+    only near that class.
     """
     labels = labels.where(F.col(label_column).isin(0, 1)).select(id_column, F.col(label_column).alias("_label"))
     order = F.xxhash64(id_column)
     chosen = [labels.where(F.col("_label") == label).orderBy(order, id_column).limit(max_rows) for label in (0, 1)]
     rows = docs.select(id_column, text_column).where(F.col(text_column).isNotNull()).join(
-        F.broadcast(chosen[0].union(chosen[1])), id_column).select(id_column, text_column, "_label")
-    found = rows.toArrow().sort_by([(id_column, "ascending"), (text_column, "ascending")])
+        F.broadcast(chosen[0].union(chosen[1])), id_column).select(F.xxhash64(id_column).alias("key"), F.col(text_column).alias("text"), F.col("_label").cast("int").alias("label"))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            bags = [sorted(sorted(words_of(text), key=lambda word: zlib.crc32(word.encode()))[:max_words]) for text in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([zlib.crc32(text.encode()) for text in texts], pa.int64()), batch.column(2),
+                 pa.array(bags, pa.list_(pa.string()))], ["key", "text", "label", "words"])
+
+    found = rows.mapInArrow(split, "key long, text long, label int, words array<string>").where(F.size("words") > 0).toArrow().sort_by(
+        [("key", "ascending"), ("text", "ascending")])
     if not found.num_rows:
         return np.zeros(BUCKETS, np.float32), 0.0
-    texts, targets = np.array(found[text_column].to_pylist(), object), found["_label"].to_numpy().astype(int)
-    aside = np.array([zlib.crc32(text.encode()) % 5 == 0 for text in texts])  # copies of a text stay together
-    learnt = ~aside | aside.all()
-    pulls, constant = train(texts[learnt].tolist(), targets[learnt].tolist())
-    logits = mean_pulls(texts[aside], pulls.astype(np.float32).tobytes()) + constant
+    bags, targets = found["words"].to_pylist(), found["label"].to_numpy().astype(int)
+    aside = found["text"].to_numpy() % 5 == 0  # copies of a text stay together
+    learnt = np.flatnonzero(~aside | aside.all())
+    pulls, constant = train([bags[i] for i in learnt], targets[learnt].tolist())
+    logits = mean_pulls([bags[i] for i in np.flatnonzero(aside)], pulls.astype(np.float32).tobytes()) + constant
     counts = dict(labels.groupBy("_label").count().collect())
     weights = np.array([max(1, counts.get(label, 0) / max_rows) for label in (0, 1)])
     slope, shift = calibrate(logits, targets[aside], weights[targets[aside]])
-    pulls, constant = train(texts.tolist(), targets.tolist())
+    pulls, constant = train(bags, targets.tolist())
     return pulls * slope, float(constant * slope + shift)
 
 
 def scores(texts: pa.Array, pulls: bytes, constant: float) -> np.ndarray:
-    return chances(mean_pulls((text.as_py() for text in texts), pulls) + constant)
+    return chances(mean_pulls((words_of(text.as_py()) for text in texts), pulls) + constant)
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float], id_column: str = "doc_id",
           text_column: str = "text") -> DataFrame:
     """``id_column``, ``score`` (0 to 1, likelier toxic above) and ``predicted`` (1 from 0.5) per row.
 
-    Whole texts are scored; null texts and texts without words get the constant term's score.
+    Whole texts are scored; null texts and texts without words score 0.
     Repeated rows are scored each; columns other than these two play no part.
     """
     pulls, constant = model[0].astype(np.float32).tobytes(), model[1]

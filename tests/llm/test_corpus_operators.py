@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -129,6 +130,35 @@ def test_near_vectors(spark):
     assert not near_vectors.near_vectors(frame.where("false")).count()
 
 
+@pytest.mark.parametrize("directions", [4, 64])
+def test_near_vectors_over_many_lists(spark, monkeypatch, directions):
+    monkeypatch.setattr(near_vectors, "LIST_ROWS", 60)
+    rng = np.random.default_rng(directions)
+    mix = rng.normal(size=(directions, 64))
+    far = rng.normal(size=(2400, directions))
+    close = far[:800] + rng.uniform(0.05, 0.35, (800, 1)) * rng.normal(size=(800, directions))
+    unit = np.concatenate([far, close]) @ mix
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_vectors.near_vectors(frame).collect()}
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    got = np.array([found[k] for k in range(len(unit))])
+    assert links.sum() > 1000 and (got <= links).all() and got.sum() >= 0.99 * links.sum()
+
+
+def test_vectors_of_other_lengths_link_among_themselves(spark):
+    rows = [(0, [1.0, 2.0]), (1, [1.0, 2.1]), (2, [1.0, 2.0, 0.0]), (3, [1.0, 2.0, 0.1]), (4, [3.0, 6.0, 0.0])]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {0: (1, 0), 1: (1, 0), 2: (2, 2), 3: (2, 2), 4: (2, 2)}
+
+
+def test_bands_suit_the_threshold():
+    for percent in (50, 70, 80, 85, 95):
+        bands, rows = near_duplicates.banding(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= 1e-10
+    assert near_duplicates.banding(100)
+
+
 def test_contamination(spark):
     rng = random.Random(5)
     item, short = text(rng, 30), "alpha beta gamma"
@@ -186,18 +216,44 @@ def test_packing(docs, no_docs, texts):
     ids = {k: library.encode(t or "", add_special_tokens=False).ids + [2] for k, t in texts.items()}
     pieces = packing.pack(docs, path, capacity=128).orderBy("sequence_id", "offset").collect()
     assert all(p.ids == ids[p.doc_id][p.start:p.start + p.length] for p in pieces)
-    assert sum(p.length for p in pieces) == sum(map(len, ids.values()))
+    assert sum(p.length for p in pieces) == sum(len(ids[row.doc_id]) for row in docs.select("doc_id").collect())
     place = [128 * p.sequence_id + p.offset for p in pieces]
     assert place == np.cumsum([0, *(p.length for p in pieces[:-1])]).tolist()
     assert not packing.pack(no_docs, path).count()
 
 
-def test_packing_keeps_the_mixture_of_many_sources(spark):
+def test_packing_keeps_the_mixture_and_documents_whole(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    source = "if(id % 2 = 0, 'hot', cast(id % 20 as string))"
+    rows = spark.range(1200).selectExpr("id as doc_id", "repeat('the ', cast(id % 7 * 9 as int)) as text", f"{source} as source")
+    pieces = packing.pack(rows, path, capacity=400).join(rows, "doc_id").orderBy("sequence_id", "offset").collect()
+    total = sum(p.length for p in pieces)
+    assert len(pieces) <= 1200 + total // 400
+    held, longest = Counter(), Counter()
+    for p in pieces:
+        held[p.source] += p.length
+        longest[p.source] = max(longest[p.source], p.doc_tokens)
+    packed, done = Counter(), 0
+    for p in pieces:
+        packed[p.source] += p.length
+        done += p.length
+        # each of the 11 sources owes or is owed a document at most
+        assert all(abs(packed[s] - done * held[s] / total) <= 2 * longest[s] for s in held)
+
+
+def test_packing_spreads_sources_of_one_document(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = spark.range(1200).selectExpr("id as doc_id", "repeat('the ', 19) as text", "if(id % 2 = 0, 'hot', concat('s', id)) as source")
+    small = packing.pack(rows, path, capacity=2000).where("doc_id % 2 = 1").groupBy("sequence_id").count().collect()
+    assert len(small) == 12 and all(25 <= r["count"] <= 75 for r in small)
+
+
+def test_packing_rows_without_an_id_of_their_own(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    rows = spark.range(400).selectExpr("id as doc_id", "repeat('the ', 31) as text", "cast(id % 100 as string) as source")
-    pieces = packing.pack(rows, path, capacity=400).join(rows, "doc_id").groupBy("sequence_id", "source").agg(F.sum("length").alias("n"))
-    found = [r.n for r in pieces.collect()]
-    assert len(found) == 100 * 32 and set(found) == {4}
+    rows = spark.createDataFrame([(1, "the", "a"), (1, "the the", "a"), (None, "the", None), (None, None, "b"), (2, "", "b")],
+                                 "doc_id long, text string, source string")
+    assert sorted((str(p.doc_id), p.doc_tokens) for p in packing.pack(rows, path).collect()) == [
+        ("1", 2), ("1", 3), ("2", 1), ("None", 1), ("None", 2)]
 
 
 def test_token_counts(docs, texts):
@@ -257,5 +313,6 @@ def test_toxicity_reads_long_runs_of_letters_whole():
     pulls = np.zeros(toxicity.BUCKETS, np.float32)
     pulls[toxicity.ngrams("wretchling")] = 1
     for before, after in (("今天天气很好" * 9, "我们去公园" * 9), ("some_words_" * 9, "_and_more" * 9)):
-        with_insult, without = toxicity.mean_pulls([f"{before}wretchling{after}", before + after], pulls.tobytes())
+        bags = map(toxicity.words_of, (f"{before}wretchling{after}", before + after))
+        with_insult, without = toxicity.mean_pulls(bags, pulls.tobytes())
         assert with_insult > without
