@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.corpus import held
+from tessera.llm.corpus import held, release
 
 WORD = re.compile(r"\w+")
 BUCKETS = 1 << 18
@@ -77,7 +77,7 @@ def sums(places: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return np.stack([np.bincount(places, column, n) for column in values.T], axis=1)
 
 
-def train(bags: list[list[str]], labels: list[int], width: int = 4, epochs: int = 6, batch: int = 64,
+def train(bags: pa.Array, labels: np.ndarray, width: int = 4, epochs: int = 6, batch: int = 64,
           rate: float = 5.0, seed: int = 0) -> tuple[np.ndarray, float]:
     """Pull of each n-gram bucket towards label 1, and the constant term, from texts as lists of distinct words.
 
@@ -89,7 +89,7 @@ def train(bags: list[list[str]], labels: list[int], width: int = 4, epochs: int
     layer, bias = rng.normal(0, 1, (width, 2)).astype(np.float32), np.zeros(2, np.float32)
     seen, seen_layer, seen_bias = (np.full(shape, 1e-8, np.float32) for shape in (BUCKETS, layer.shape, bias.shape))
     order, labels = rng.permutation(len(bags)), np.asarray(labels, int)
-    batches = [Batch.of([bags[i] for i in rows], labels[rows])
+    batches = [Batch.of(bags.take(pa.array(rows)).to_pylist(), labels[rows])
                for rows in np.array_split(order, max(1, len(order) // batch))]
     n_batches = np.bincount(np.concatenate([b.used for b in batches]), minlength=BUCKETS)
     common = (n_batches >= min(LEAST_BATCHES, len(batches)))[:, None]
@@ -188,15 +188,16 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, max_words: int
         [("key", "ascending"), ("text", "ascending")])
     if not found.num_rows:
         return np.zeros(BUCKETS, np.float32), 0.0
-    bags, targets = found["words"].to_pylist(), found["label"].to_numpy().astype(int)
+    bags, targets = found["words"].combine_chunks(), found["label"].to_numpy().astype(int)
     aside = found["text"].to_numpy() % 5 == 0  # copies of a text stay together
     learnt = np.flatnonzero(~aside | aside.all())
-    pulls, constant = train([bags[i] for i in learnt], targets[learnt].tolist())
-    logits = mean_pulls([bags[i] for i in np.flatnonzero(aside)], pulls.astype(np.float32).tobytes()) + constant
+    pulls, constant = train(bags.take(pa.array(learnt)), targets[learnt])
+    logits = mean_pulls((bag.as_py() for bag in bags.filter(pa.array(aside))), pulls.astype(np.float32).tobytes()) + constant
+    release()
     counts = dict(labels.groupBy("_label").count().collect())
     weights = np.array([max(1, counts.get(label, 0) / max_rows) for label in (0, 1)])
     slope, shift = calibrate(logits, targets[aside], weights[targets[aside]])
-    pulls, constant = train(bags, targets.tolist())
+    pulls, constant = train(bags, targets)
     return pulls * slope, float(constant * slope + shift)
 
 
