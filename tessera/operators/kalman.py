@@ -172,7 +172,9 @@ def _geom(first) -> dict:
     return {k: first[k] for k in ("r0", "r1", "c0", "c1", "R", "C", "a", "cell")}
 
 
-KEYS = ["tile", "target_date", "variable", "win_row", "win_col"]
+# ``prior`` is the date of the state that a run starts from, as text, or empty: jobs that share it share their windows
+RUN = ["tile", "target_date", "prior"]
+KEYS = [*RUN, "variable", "win_row", "win_col"]
 
 
 def filter_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -255,10 +257,12 @@ def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     def nll(theta):
         return run_window(pdf, geom, days, float(np.exp(theta[0])), float(np.exp(theta[1])))["nll"]
 
+    row = {k: first[k] for k in KEYS}
+    if not pdf["source"].isin(["fine", "coarse"]).any():  # nothing to fit
+        return pd.DataFrame([{**row, "p1": np.nan, "p2": np.nan, "nll": np.nan, "converged": False, "iterations": 0}])
     x, val, ok, its = nelder_mead(nll, np.log([float(first["p1"]), LENGTH_SCALE]))
-    row = {**{k: first[k] for k in KEYS}, "p1": float(np.exp(x[0])), "p2": float(np.exp(x[1])),
-           "nll": float(val), "converged": bool(ok), "iterations": int(its)}
-    return pd.DataFrame([row])
+    return pd.DataFrame([{**row, "p1": float(np.exp(x[0])), "p2": float(np.exp(x[1])), "nll": float(val),
+                          "converged": bool(ok), "iterations": int(its)}])
 
 
 def ensemble_group(members: int, seed: int):

@@ -1,6 +1,7 @@
 """Moving-window fusion of coarse and fine inputs, stitching, states and products.
 
-Windows are keyed (tile, target_date, variable, win_row, win_col).  Observations
+Windows are keyed by run, variable, win_row and win_col; a run is a tile, a target date and the date of
+the prior state, so jobs that differ only in build or counter are computed once.  Observations
 reach their windows through :func:`tessera.operators.grids.halo` (the range join
 becomes explode + equality key), then one shuffle groups each window's rows and
 a grouped pandas function runs the dense filter for that window.  Window groups
@@ -13,19 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import kalman
-from tessera.operators.grids import halo
+from tessera.operators import kalman, regrid
+from tessera.operators.grids import halo, window_span
+from tessera.operators.tiles import source_tiles
 from tessera.plans import jobs, products
-from tessera.sources.tables import Tables
+from tessera.session import scratch_folder
+from tessera.sources.tables import Tables, materialized
 
 FINE = 70.0
 BUFFER = 100.0
 COARSE = {"NDVI": 490.0, "albedo": 980.0}
 DEFAULT_CANDIDATES = [(1e-4, 200.0), (1e-3, 200.0), (1e-4, 100.0), (1e-3, 400.0)]
 
-FILTER_SCHEMA = ("tile string, target_date date, variable string, win_row int, win_col int, row int, col int, "
+FILTER_SCHEMA = ("tile string, target_date date, prior string, variable string, win_row int, win_col int, row int, col int, "
                  "mean double, sd double, bias_mean double, bias_sd double")
-SMOOTH_SCHEMA = ("tile string, target_date date, variable string, win_row int, win_col int, date date, row int, "
+SMOOTH_SCHEMA = ("tile string, target_date date, prior string, variable string, win_row int, win_col int, date date, row int, "
                  "col int, mean double, sd double, bias_mean double, bias_sd double")
 
 
@@ -49,16 +52,52 @@ def _window_bounds(idx, a_col, n_col, buffer: float):
     return F.greatest(lo, F.lit(0)), F.least(hi, F.col(n_col) - 1)
 
 
+def seen_windows(t: Tables, tile_rows: DataFrame, buffer: float = BUFFER) -> DataFrame:
+    """The windows whose box holds a fine or coarse cell that was stored for these tiles on any date.
+
+    They follow from the extents of the stored segments; no value is decoded.
+    """
+    tiles = materialized(t.utm_tiles.join(tile_rows, "tile", "left_semi"))
+    # the first 70 m cell centred at or behind the edge of a native cell
+    first = lambda native: F.ceil((native * regrid.NATIVE_FINE_SIZE - FINE / 2) / FINE).cast("int")
+    fine = t.fine_chunks.join(F.broadcast(tiles.select("tile")), "tile", "left_semi").select("tile", "row0", "col0", "width").distinct()
+    last = F.lit(regrid.FINE_CELLS - 1)
+    fine = fine.select(
+        "tile", first(F.col("row0")).alias("row"), first(F.col("row0") + 1).alias("next_row"), first(F.col("col0")).alias("col"),
+        F.least(first(F.col("col0") + F.col("width")) - 1, last).alias("last_col")) \
+        .filter((F.col("row") < F.col("next_row")) & (F.col("row") <= last) & (F.col("col") <= F.col("last_col"))).drop("next_row").distinct()
+    kinds = F.explode(F.array(*(F.struct(F.lit(v).alias("variable"), F.lit(size).alias("csize")) for v, size in COARSE.items())))
+    fine = fine.select("*", kinds.alias("kind")).select("*", "kind.*")
+    dims = tiles.select("tile", F.floor((F.col("xmax") - F.col("xmin")) / FINE).cast("int").alias("n_fine"))
+    fine = fine.join(F.broadcast(dims), "tile")
+    n_win = F.floor(F.col("n_fine") * FINE / F.col("csize")).cast("int")
+    span = lambda cell: window_span(F.col(cell), F.lit(FINE), FINE, F.col("csize"), buffer)
+    for low, high, name in ((span("row")[0], span("row")[1], "win_row"), (span("col")[0], span("last_col")[1], "win_col")):
+        low, high = F.greatest(low, F.lit(0)), F.least(high, n_win - 1)
+        fine = fine.filter(low <= high).withColumn(name, F.explode(F.sequence(low, high)))
+    keys = ["tile", "variable", "win_row", "win_col"]
+
+    granules = t.coarse_granules.filter(F.col("product") == "VNP09GA")
+    stored = granules.join(F.broadcast(source_tiles(tiles).select(F.col("coarse_tile").alias("tile")).distinct()), "tile", "left_semi") \
+        .select("tile", "grid", "row0", "col0", "width").distinct()
+    stored = stored.select(
+        "tile", "grid", F.when(F.col("grid") == "500m", "NDVI").otherwise("albedo").alias("variable"), F.col("row0").alias("row"),
+        F.explode(F.sequence("col0", F.col("col0") + F.col("width") - 1)).alias("col"), F.lit(None).cast("date").alias("date"),
+        F.lit(None).cast("double").alias("value")).distinct()
+    coarse = regrid.regrid_nearest(stored, tiles).select("tile", "variable", F.col("row").alias("win_row"), F.col("col").alias("win_col"))
+    csize = F.when(F.col("variable") == "NDVI", COARSE["NDVI"]).otherwise(COARSE["albedo"])
+    return fine.select(*keys).unionByName(coarse.select(*keys)).distinct().join(F.broadcast(dims), "tile").withColumn("csize", csize)
+
+
 def window_groups(t: Tables, job_rows: DataFrame | None = None, buffer: float = BUFFER,
                   state: DataFrame | None = None, prior_rows: DataFrame | None = None) -> DataFrame:
     """Rows grouped later by window: observations plus window geometry, variance and fusion days.
 
-    A window exists for every cell of the inputs; each has a row of source ``window``, so that
-    one without any valid observation is predicted too.
+    Every window of :func:`seen_windows` has a row of source ``window``, so that one without any valid
+    observation is predicted too.
 
     ``state`` (tile, variable, date, kind, row, col, mean, sd; the stored fusion states
-    unless given) seeds the windows with each job's prior, and their fusion days start after it.
-    Windows that it doesn't hold start from the default prior and use all days of the spin-up.
+    unless given) seeds the windows with each job's prior; what it doesn't hold starts from the default prior.
     Priors are resolved from the archive unless ``prior_rows`` (request_id, tile, target_date,
     prior_date) gives them; then, without ``state``, :func:`with_priors` is to add the state.
     """
@@ -66,65 +105,51 @@ def window_groups(t: Tables, job_rows: DataFrame | None = None, buffer: float =
     if prior_rows is None:
         prior_rows = jobs.priors(j, t.archive_files)
         state = t.fusion_states if state is None else state
-    rng = jobs.ranges(j, t.archive_files, prior_rows)
+    rng = materialized(jobs.ranges(j, t.archive_files, prior_rows))
+    runs = products.with_prior_key(rng).select(*kalman.RUN, "fusion_start").distinct()
+    windows = runs.drop("fusion_start").join(materialized(seen_windows(t, rng.select("tile").distinct(), buffer)), "tile")
     t = products.imagery_of(t, rng)
-    read = rng if state is None else rng.withColumn("fusion_start", F.col("coarse_start"))
-    inputs = products.aligned_inputs(t, job_rows=j, ranges=read)
-    obs = window_observations(inputs, t.utm_tiles, buffer).select(
-        "tile", "target_date", "variable", "win_row", "win_col", "source", "date", "row", "col", "value",
-        F.lit(None).cast("double").alias("sd"), "csize", "n_fine")
-    windows = window_observations(products.input_cells(t, j, read), t.utm_tiles, buffer).select(
-        *kalman.KEYS, "csize", "n_fine").distinct()
+    obs = window_observations(products.aligned_inputs(t, job_rows=j, ranges=rng), t.utm_tiles, buffer).select(
+        *kalman.KEYS, "source", "date", "row", "col", "value", F.lit(None).cast("double").alias("sd"), "csize", "n_fine")
     obs = obs.unionByName(windows.select(
-        "*", F.lit("window").alias("source"), F.lit(None).cast("date").alias("date"), F.col("win_row").alias("row"),
-        F.col("win_col").alias("col"), *(F.lit(None).cast("double").alias(name) for name in ("value", "sd"))))
-    start = F.col("fusion_start")
+        *kalman.KEYS, "csize", "n_fine", F.lit("window").alias("source"), F.lit(None).cast("date").alias("date"),
+        F.col("win_row").alias("row"), F.col("win_col").alias("col"),
+        *(F.lit(None).cast("double").alias(name) for name in ("value", "sd"))))
     if state is not None:
-        prior = _prior_rows(prior_rows, state, windows)
-        seeded = prior.filter(F.col("source") == "prior").select(*kalman.KEYS, F.lit(True).alias("seeded")).distinct()
-        obs = obs.unionByName(prior).join(seeded, kalman.KEYS, "left")
-        start = F.when(F.col("seeded"), start).otherwise(F.col("coarse_start"))
+        obs = obs.unionByName(_prior_rows(prior_rows, state, windows))
     var = products.variances(t, j).select("tile", "target_date", "variable", F.col("row").alias("win_row"),
                                          F.col("col").alias("win_col"), F.col("variance").alias("p1"))
-    ranges = rng.select("tile", "target_date", "fusion_start", "coarse_start").distinct()
-    x = obs.join(var, ["tile", "target_date", "variable", "win_row", "win_col"], "left") \
-        .join(ranges, ["tile", "target_date"], "left")
+    x = obs.join(var, ["tile", "target_date", "variable", "win_row", "win_col"], "left").join(runs, kalman.RUN, "left")
     r0, r1 = _window_bounds(F.col("win_row"), None, "n_fine", buffer)
     c0, c1 = _window_bounds(F.col("win_col"), None, "n_fine", buffer)
     return x.select(
-        "tile", "target_date", "variable", "win_row", "win_col", "source", "date", "row", "col", "value", "sd",
-        F.coalesce("p1", F.lit(products.DEFAULT_VARIANCE)).alias("p1"), start.alias("fusion_start"),
+        *kalman.KEYS, "source", "date", "row", "col", "value", "sd",
+        F.coalesce("p1", F.lit(products.DEFAULT_VARIANCE)).alias("p1"), "fusion_start",
         r0.alias("r0"), r1.alias("r1"), c0.alias("c0"), c1.alias("c1"),
         F.col("win_row").alias("R"), F.col("win_col").alias("C"),
         F.round(F.col("csize") / FINE).cast("int").alias("a"), F.lit(FINE).alias("cell"), "csize", "n_fine")
 
 
-def _prior_rows(prior_rows: DataFrame, state: DataFrame, obs: DataFrame) -> DataFrame:
-    """Prior means and SDs of each job's snapshot, attached to the windows that use them."""
-    pri = prior_rows.filter(F.col("prior_date").isNotNull()).select("tile", "target_date", "prior_date").distinct()
-    windows = obs.select("tile", "target_date", "variable", "win_row", "win_col", "csize", "n_fine").distinct()
-    s = state.filter(F.col("mean").isNotNull() & F.col("sd").isNotNull()).withColumnRenamed("date", "prior_date")
-    field = s.filter(F.col("kind") == "field").join(pri, ["tile", "prior_date"])
-    w = windows.withColumn("a", F.round(F.col("csize") / FINE).cast("int"))
-    # A field cell reaches the windows whose box holds it; halo on the prior cells.
-    fx = field.join(F.broadcast(w.select("tile", "variable", "csize", "n_fine").distinct()), ["tile", "variable"]) \
-        .withColumn("osize", F.lit(FINE)).withColumn("n_win", F.floor(F.col("n_fine") * FINE / F.col("csize"))
-                                                     .cast("int"))
-    fx = halo(fx, "osize", FINE, "csize", BUFFER, "n_win").join(
-        windows.select("tile", "target_date", "variable", "win_row", "win_col"),
-        ["tile", "target_date", "variable", "win_row", "win_col"], "left_semi")
-    bias = s.filter(F.col("kind") == "bias").join(pri, ["tile", "prior_date"]).select(
-        "tile", "target_date", "variable", F.col("row").alias("win_row"), F.col("col").alias("win_col"),
-        "row", "col", "mean", "sd").join(windows, ["tile", "target_date", "variable", "win_row", "win_col"])
-    cols = ["tile", "target_date", "variable", "win_row", "win_col", "source", "date", "row", "col", "value", "sd",
-            "csize", "n_fine"]
-    f = fx.select("tile", "target_date", "variable", "win_row", "win_col", F.lit("prior").alias("source"),
-                  F.col("prior_date").alias("date"), "row", "col", F.col("mean").alias("value"), "sd", "csize",
-                  "n_fine")
-    b = bias.select("tile", "target_date", "variable", "win_row", "win_col", F.lit("prior_bias").alias("source"),
-                    F.lit(None).cast("date").alias("date"), "row", "col", F.col("mean").alias("value"), "sd", "csize",
-                    "n_fine")
-    return f.select(*cols).unionByName(b.select(*cols))
+def _prior_rows(prior_rows: DataFrame, state: DataFrame, windows: DataFrame) -> DataFrame:
+    """Prior means and SDs of each run's snapshot, attached to the windows that use them."""
+    pri = products.with_prior_key(prior_rows.filter(F.col("prior_date").isNotNull())).select(*kalman.RUN, "prior_date").distinct()
+    windows = windows.select(*kalman.KEYS, "csize", "n_fine").distinct()
+    s = state.join(F.broadcast(pri.select("tile", F.col("prior_date").alias("date")).distinct()), ["tile", "date"], "left_semi")
+    if "state_id" in state.columns:  # of repeated cells the last stored counts
+        s = s.groupBy("tile", "date", "variable", "kind", "row", "col").agg(
+            F.max_by(F.struct("mean", "sd"), "state_id").alias("s")).select("*", "s.*")
+    s = s.filter(F.col("mean").isNotNull() & F.col("sd").isNotNull()).withColumnRenamed("date", "prior_date")
+    s = s.join(pri, ["tile", "prior_date"])
+    # a field cell reaches the windows whose box holds it
+    field = s.filter(F.col("kind") == "field").join(
+        F.broadcast(windows.select("tile", "variable", "csize", "n_fine").distinct()), ["tile", "variable"]) \
+        .withColumn("osize", F.lit(FINE)).withColumn("n_win", F.floor(F.col("n_fine") * FINE / F.col("csize")).cast("int"))
+    field = halo(field, "osize", FINE, "csize", BUFFER, "n_win").join(windows.select(*kalman.KEYS), kalman.KEYS, "left_semi")
+    bias = s.filter(F.col("kind") == "bias").withColumns({"win_row": F.col("row"), "win_col": F.col("col")}).join(windows, kalman.KEYS)
+    found = [rows.select(*kalman.KEYS, F.lit(source).alias("source"), F.col("prior_date").alias("date"), "row", "col",
+                         F.col("mean").alias("value"), "sd", "csize", "n_fine")
+             for rows, source in ((field, "prior"), (bias, "prior_bias"))]
+    return found[0].unionByName(found[1])
 
 
 def by_window(groups: DataFrame) -> DataFrame:
@@ -139,17 +164,55 @@ def by_window(groups: DataFrame) -> DataFrame:
 
 
 def with_priors(groups: DataFrame, prior_rows: DataFrame, state: DataFrame) -> DataFrame:
-    """Window groups plus the prior state rows of each job's windows (for chained runs)."""
-    obs = groups.select("tile", "target_date", "variable", "win_row", "win_col", "csize", "n_fine")
-    pri = _prior_rows(prior_rows, state, obs.withColumn("source", F.lit("x")))
-    geom = groups.select("tile", "target_date", "variable", "win_row", "win_col", "p1", "fusion_start", "r0", "r1",
-                         "c0", "c1", "R", "C", "a", "cell").distinct()
-    extra = pri.join(geom, ["tile", "target_date", "variable", "win_row", "win_col"])
-    return groups.unionByName(extra.select(*groups.columns))
+    """Window groups plus the prior state rows of each run's windows (for chained runs)."""
+    pri = _prior_rows(prior_rows, state, groups.filter(F.col("source") == "window"))
+    geom = groups.filter(F.col("source") == "window").select(
+        *kalman.KEYS, "p1", "fusion_start", "r0", "r1", "c0", "c1", "R", "C", "a", "cell").distinct()
+    return groups.unionByName(pri.join(geom, kalman.KEYS).select(*groups.columns))
+
+
+def predicted(groups: DataFrame) -> DataFrame:
+    """The cells of windows without observations: means stay, variances grow by each day's innovation."""
+    prior = lambda source, *names: groups.filter(F.col("source") == source).select(
+        *kalman.KEYS, *(["row", "col"] if source == "prior" else []), F.col("value").alias(names[0]), F.col("sd").alias(names[1]))
+    cells = groups.filter(F.col("source") == "window").select(
+        *kalman.KEYS, "p1", (F.datediff("target_date", "fusion_start") + 1).alias("days"), "c0", "c1",
+        F.explode(F.sequence("r0", "r1")).alias("row")).withColumn("col", F.explode(F.sequence("c0", "c1")))
+    cells = cells.join(prior("prior", "m", "s"), [*kalman.KEYS, "row", "col"], "left").join(
+        prior("prior_bias", "bm", "bs"), kalman.KEYS, "left")
+    grown = lambda sd, start, daily: F.sqrt(F.pow(F.coalesce(sd, F.lit(start)), 2) + F.col("days") * daily)
+    return cells.select(
+        *kalman.KEYS, "row", "col", F.coalesce("m", F.lit(kalman.PRIOR_MEAN)).alias("mean"),
+        grown("s", kalman.PRIOR_SD, F.col("p1") * (1 + kalman.NUGGET)).alias("sd"),
+        F.coalesce("bm", F.lit(kalman.BIAS_PRIOR_MEAN)).alias("bias_mean"),
+        grown("bs", kalman.BIAS_PRIOR_SD, F.lit(kalman.BIAS_VARIANCE)).alias("bias_sd"))
 
 
 def filtered(groups: DataFrame) -> DataFrame:
-    return by_window(groups).groupBy(*kalman.KEYS).applyInPandas(kalman.filter_group, FILTER_SCHEMA)
+    """Field and bias on the target day; only windows with observations go through the filter."""
+    groups = materialized(groups)
+    seen = groups.filter(F.col("source").isin("fine", "coarse")).select(*kalman.KEYS).distinct()
+    observed = by_window(groups.join(seen, kalman.KEYS, "left_semi"))
+    return observed.groupBy(*kalman.KEYS).applyInPandas(kalman.filter_group, FILTER_SCHEMA).unionByName(
+        predicted(groups.join(seen, kalman.KEYS, "left_anti")))
+
+
+def products_of(t: Tables, job_rows: DataFrame) -> DataFrame:
+    """(run, product_id): the products that each run computes."""
+    return products.with_prior_key(job_rows.select("request_id", "product_id").join(
+        jobs.priors(job_rows, t.archive_files), "request_id")).select(*kalman.RUN, "product_id").distinct()
+
+
+def one_job_a_day(job_rows: DataFrame) -> DataFrame:
+    """For results by tile and day: the job of smallest request_id for each."""
+    first = job_rows.groupBy("tile", "target_date").agg(F.min("request_id").alias("request_id")).select("request_id")
+    return job_rows.join(first, "request_id", "left_semi")
+
+
+def daily_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Window groups of one pending job for each tile and target date."""
+    t = Tables(spark, base_dir)
+    return window_groups(t, one_job_a_day(products.pending_jobs(t)))
 
 
 def owned(cells: DataFrame) -> DataFrame:
@@ -165,7 +228,7 @@ def owned(cells: DataFrame) -> DataFrame:
 
 def stitched(filt: DataFrame) -> DataFrame:
     """One value per fine cell, that of the window owning it."""
-    return owned(filt).select("tile", "target_date", "variable", "row", "col", "mean", "sd", "bias_mean", "bias_sd",
+    return owned(filt).select(*kalman.RUN, "variable", "row", "col", "mean", "sd", "bias_mean", "bias_sd",
                               "win_row", "win_col")
 
 
@@ -174,58 +237,65 @@ def stitched(filt: DataFrame) -> DataFrame:
 def halo_windows(spark: SparkSession, base_dir: str, buffer: float = BUFFER) -> DataFrame:
     """Every fusion observation assigned to each window whose buffered box wholly contains it."""
     t = Tables(spark, base_dir)
-    w = window_observations(products.aligned_inputs(t), t.utm_tiles, buffer)
-    return w.select("tile", "variable", "win_row", "win_col", "source", "date", "row", "col", "value").distinct()
+    j = products.pending_jobs(t)
+    ranges = materialized(jobs.ranges(j, t.archive_files))
+    w = window_observations(products.aligned_inputs(products.imagery_of(t, ranges), job_rows=j, ranges=ranges), t.utm_tiles, buffer)
+    return w.join(F.broadcast(products_of(t, j)), kalman.RUN).select(
+        "product_id", "tile", "target_date", "variable", "win_row", "win_col", "source", "date", "row", "col", "value")
 
 
 def fuse_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Field mean and SD on the target day per pending job, variable, window and cell."""
-    return filtered(window_groups(Tables(spark, base_dir)))
+    t = Tables(spark, base_dir)
+    j = products.pending_jobs(t)
+    return filtered(window_groups(t, j)).join(F.broadcast(products_of(t, j)), kalman.RUN).select(
+        "product_id", "tile", "target_date", "variable", "win_row", "win_col", "row", "col", "mean", "sd", "bias_mean", "bias_sd")
 
 
 def fuse_smooth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Field mean and SD on every fusion day given all observations of the run."""
-    g = window_groups(Tables(spark, base_dir))
-    return by_window(g).groupBy(*kalman.KEYS).applyInPandas(kalman.smooth_group, SMOOTH_SCHEMA)
+    g = daily_groups(spark, base_dir)
+    return by_window(g).groupBy(*kalman.KEYS).applyInPandas(kalman.smooth_group, SMOOTH_SCHEMA).drop("prior")
 
 
 def stitch_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fused values resolved to one value per fine cell by window ownership."""
-    s = stitched(filtered(window_groups(Tables(spark, base_dir))))
+    s = stitched(filtered(daily_groups(spark, base_dir)))
     return s.select("tile", "target_date", "variable", "row", "col", "mean", "sd", "bias_mean", "bias_sd")
 
 
 def score_likelihood(spark: SparkSession, base_dir: str, candidates=None) -> DataFrame:
     """Negative log-likelihood of each window's observations per candidate (variance, length scale)."""
     cands = [tuple(map(float, c)) for c in (candidates or DEFAULT_CANDIDATES)]
-    g = window_groups(Tables(spark, base_dir))
-    schema = ("tile string, target_date date, variable string, win_row int, win_col int, p1 double, p2 double, "
+    g = daily_groups(spark, base_dir)
+    schema = ("tile string, target_date date, prior string, variable string, win_row int, win_col int, p1 double, p2 double, "
               "nll double")
-    return by_window(g).groupBy(*kalman.KEYS).applyInPandas(kalman.likelihood_group(cands), schema)
+    return by_window(g).groupBy(*kalman.KEYS).applyInPandas(kalman.likelihood_group(cands), schema).drop("prior")
 
 
 def fit_covariance(spark: SparkSession, base_dir: str, sample_fraction: float | None = None,
                    seed: int = 7) -> DataFrame:
     """Maximum-likelihood variance and length scale per window.
 
-    Every window is fitted; ``sample_fraction`` fits a seeded sample instead, as when
+    Every window is fitted; one without observations has NULL parameters and doesn't converge.  ``sample_fraction`` fits a seeded sample instead, as when
     estimating parameters for a region.
     """
-    g = window_groups(Tables(spark, base_dir))
+    g = daily_groups(spark, base_dir)
     if sample_fraction is not None:
         keys = g.select(*kalman.KEYS).distinct().sample(fraction=sample_fraction, seed=seed)
         g = g.join(keys, kalman.KEYS, "left_semi")
-    schema = ("tile string, target_date date, variable string, win_row int, win_col int, p1 double, p2 double, "
+    schema = ("tile string, target_date date, prior string, variable string, win_row int, win_col int, p1 double, p2 double, "
               "nll double, converged boolean, iterations int")
-    return by_window(g).groupBy(*kalman.KEYS).applyInPandas(kalman.fit_group, schema)
+    return by_window(g).groupBy(*kalman.KEYS).applyInPandas(kalman.fit_group, schema).drop("prior").withColumns(
+        {name: F.nanvl(name, F.lit(None).cast("double")) for name in ("p1", "p2", "nll")})
 
 
 def posterior_ensembles(spark: SparkSession, base_dir: str, members: int = 10, seed: int = 42) -> DataFrame:
     """Spatially correlated members of the fused field on the target day, kept for each owned cell."""
-    g = window_groups(Tables(spark, base_dir))
-    schema = ("tile string, target_date date, variable string, win_row int, win_col int, row int, col int, "
+    g = daily_groups(spark, base_dir)
+    schema = ("tile string, target_date date, prior string, variable string, win_row int, win_col int, row int, col int, "
               "member int, value double")
-    return owned(by_window(g).groupBy(*kalman.KEYS).applyInPandas(kalman.ensemble_group(members, seed), schema))
+    return owned(by_window(g).groupBy(*kalman.KEYS).applyInPandas(kalman.ensemble_group(members, seed), schema)).drop("prior")
 
 
 def spatial_covariance(spark: SparkSession, base_dir: str, model: str = "matern") -> DataFrame:
@@ -233,7 +303,7 @@ def spatial_covariance(spark: SparkSession, base_dir: str, model: str = "matern"
 
     Pairs are generated from each window's geometry (two explodes), not by a join.
     """
-    g = window_groups(Tables(spark, base_dir)).select(
+    g = daily_groups(spark, base_dir).select(
         "tile", "target_date", "variable", "win_row", "win_col", "p1", "r0", "r1", "c0", "c1").distinct()
     cells = F.flatten(F.transform(F.sequence("r0", "r1"), lambda r: F.transform(
         F.sequence("c0", "c1"), lambda c: F.struct(r.alias("r"), c.alias("c")))))
@@ -260,7 +330,7 @@ def markov_covariance(spark: SparkSession, base_dir: str, p1: float = 1.0, p2: f
 
     The windows are those of one variable, as NDVI and albedo windows differ in size.
     """
-    g = window_groups(Tables(spark, base_dir)).filter(F.col("variable") == variable).select("tile", "win_row", "win_col", "r0", "r1", "c0", "c1") \
+    g = daily_groups(spark, base_dir).filter(F.col("variable") == variable).select("tile", "win_row", "win_col", "r0", "r1", "c0", "c1") \
         .distinct()
     schema = ("tile string, win_row int, win_col int, row_i int, col_i int, row_j int, col_j int, "
               "precision double, cov double")
@@ -276,19 +346,21 @@ def runnable_jobs(t: Tables, as_of=None) -> DataFrame:
     return p.join(land, "request_id", "left_semi").join(lat, "request_id", "left_semi")
 
 
+def product_layers(stitched_rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Product rows of each run's products: NDVI and albedo means and SDs per 70 m cell."""
+    layer = lambda variable, mean, sd: stitched_rows.filter(F.col("variable") == variable).select(
+        *kalman.RUN, "row", "col", F.col("mean").alias(mean), F.col("sd").alias(sd))
+    p = layer("NDVI", "ndvi", "ndvi_uq").join(layer("albedo", "albedo", "albedo_uq"), [*kalman.RUN, "row", "col"], "full")
+    return p.join(F.broadcast(ids), kalman.RUN).select(
+        "product_id", "tile", F.col("target_date").alias("date"), "row", "col",
+        *[F.col(c).cast("float").alias(c) for c in ("ndvi", "ndvi_uq", "albedo", "albedo_uq")])
+
+
 def product_rows(t: Tables, as_of=None, state: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(product, stitched) for the runnable jobs: NDVI and albedo means and SDs per 70 m cell."""
+    """(product, stitched) for the runnable jobs."""
     j = t.shared("runnable_jobs", lambda: runnable_jobs(t, as_of))
-    s = stitched(filtered(window_groups(t, j, state=state)))
-    ids = j.select("tile", "target_date", "product_id").distinct()
-    nd = s.filter(F.col("variable") == "NDVI").select("tile", "target_date", "row", "col",
-                                                      F.col("mean").alias("ndvi"), F.col("sd").alias("ndvi_uq"))
-    al = s.filter(F.col("variable") == "albedo").select("tile", "target_date", "row", "col",
-                                                        F.col("mean").alias("albedo"), F.col("sd").alias("albedo_uq"))
-    p = nd.join(al, ["tile", "target_date", "row", "col"], "full").join(ids, ["tile", "target_date"])
-    prod = p.select("product_id", "tile", F.col("target_date").alias("date"), "row", "col",
-                    *[F.col(c).cast("float").alias(c) for c in ("ndvi", "ndvi_uq", "albedo", "albedo_uq")])
-    return prod, s
+    s = materialized(stitched(filtered(window_groups(t, j, state=state))))
+    return product_layers(s, products_of(t, j)), s
 
 
 def fused_product(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
@@ -297,13 +369,16 @@ def fused_product(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
 
 
 def snapshot_rows(stitched_rows: DataFrame) -> DataFrame:
-    """The eight state layers of a run: field mean/SD per fine cell, bias mean/SD per coarse cell."""
-    field = stitched_rows.select("tile", "variable", F.col("target_date").alias("date"), F.lit("field").alias("kind"),
-                                 "row", "col", "mean", "sd")
-    bias = stitched_rows.select("tile", "variable", F.col("target_date").alias("date"), F.lit("bias").alias("kind"),
-                                F.col("win_row").alias("row"), F.col("win_col").alias("col"),
-                                F.col("bias_mean").alias("mean"), F.col("bias_sd").alias("sd")) \
-        .dropDuplicates(["tile", "variable", "date", "kind", "row", "col"])
+    """The eight state layers of a run: field mean/SD per fine cell, bias mean/SD per coarse cell.
+
+    Of runs of one tile and day with different priors, the one that started from the latest is saved.
+    """
+    latest = stitched_rows.groupBy("tile", "target_date").agg(F.max("prior").alias("prior"))
+    s = stitched_rows.join(F.broadcast(latest), kalman.RUN, "left_semi")
+    field = s.select("tile", "variable", F.col("target_date").alias("date"), F.lit("field").alias("kind"), "row", "col", "mean", "sd")
+    bias = s.select("tile", "variable", F.col("target_date").alias("date"), F.lit("bias").alias("kind"),
+                    F.col("win_row").alias("row"), F.col("win_col").alias("col"), F.col("bias_mean").alias("mean"),
+                    F.col("bias_sd").alias("sd")).dropDuplicates(["tile", "variable", "date", "kind", "row", "col"])
     return field.unionByName(bias)
 
 
@@ -342,11 +417,8 @@ def write_products(product: DataFrame, path: str) -> DataFrame:
 
 
 def write_product(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
-    """Store each runnable job's product layers (when ``out_dir`` is given) and summarise them."""
-    prod = product_rows(Tables(spark, base_dir), as_of)[0]
-    if out_dir is None:
-        return layer_summary(prod)
-    return write_products(prod, out_dir)
+    """Store each runnable job's product layers, by default in a new shared folder, and summarise what is stored."""
+    return write_products(product_rows(Tables(spark, base_dir), as_of)[0], out_dir or scratch_folder(spark, "products"))
 
 
 def write_state(snapshot: DataFrame, path: str) -> None:
@@ -382,24 +454,23 @@ def fuse_multi_sensor(spark: SparkSession, base_dir: str, sensors: dict | None =
     """
     t = Tables(spark, base_dir)
     sens = sensors or MULTI_SENSORS
-    j = products.pending_jobs(t)
+    j = one_job_a_day(products.pending_jobs(t))
     no_priors = j.select("request_id", "tile", "target_date", F.lit(None).cast("date").alias("prior_date"))
     g = window_groups(t, j, prior_rows=no_priors)
     std = products.standard_mosaic(t).select("tile", "date", "variable", "row", "col", "value") \
         .filter(F.col("value").isNotNull() & (F.col("value") != 0))
-    days = products.job_days(t, j, jobs.ranges(j, t.archive_files, no_priors)).select("tile", "target_date", "date")
+    days = products.job_days(t, j, jobs.ranges(j, t.archive_files, no_priors))
     extra = days.join(std, ["tile", "date"]).withColumn("source", F.lit("standard"))
-    geo = g.select("tile", "target_date", "variable", "win_row", "win_col", "p1", "fusion_start", "r0", "r1",
-                   "c0", "c1", "R", "C", "a", "cell", "csize", "n_fine").distinct()
-    ex = extra.join(geo, ["tile", "target_date", "variable"]).filter(
+    geo = g.filter(F.col("source") == "window").select(
+        *kalman.KEYS, "p1", "fusion_start", "r0", "r1", "c0", "c1", "R", "C", "a", "cell", "csize", "n_fine")
+    ex = extra.join(geo, [*kalman.RUN, "variable"]).filter(
         (F.col("row") == F.col("win_row")) & (F.col("col") == F.col("win_col"))).select(
-        "tile", "target_date", "variable", "win_row", "win_col", "source", "date", "row", "col", "value",
-        F.lit(None).cast("double").alias("sd"), "p1", "fusion_start", "r0", "r1", "c0", "c1", "R", "C", "a", "cell",
+        *kalman.KEYS, "source", "date", "row", "col", "value", F.lit(None).cast("double").alias("sd"), "p1", "fusion_start", "r0", "r1", "c0", "c1", "R", "C", "a", "cell",
         "csize", "n_fine")
     allrows = g.unionByName(ex)
-    schema = ("tile string, target_date date, variable string, win_row int, win_col int, row int, col int, "
+    schema = ("tile string, target_date date, prior string, variable string, win_row int, win_col int, row int, col int, "
               "mean double, sd double")
-    return by_window(allrows).groupBy(*kalman.KEYS).applyInPandas(kalman.multi_group(sens), schema)
+    return by_window(allrows).groupBy(*kalman.KEYS).applyInPandas(kalman.multi_group(sens), schema).drop("prior")
 
 
 def history_covariance(spark: SparkSession, base_dir: str, p1: float = 1e-3, p2: float = 0.1,

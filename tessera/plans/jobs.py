@@ -26,7 +26,7 @@ def product_id(tile, target_date, build, counter):
 def jobs(requests: DataFrame) -> DataFrame:
     """Distinct jobs with their smallest request and its fields."""
     r = requests.select(
-        "request_id", F.upper(F.trim("tile")).alias("tile"), F.to_date("overpass_time").alias("target_date"),
+        "request_id", F.upper(F.regexp_replace("tile", r"^\s+|\s+$", "")).alias("tile"), F.to_date("overpass_time").alias("target_date"),
         "build", "counter", "orbit", "scene", "overpass_time", "prior_granule", "metadata")
     first = F.min_by(F.struct("request_id", "orbit", "scene", "overpass_time", "prior_granule", "metadata"),
                      "request_id")
@@ -96,15 +96,16 @@ def latest_earlier(job_rows: DataFrame, snaps: DataFrame) -> DataFrame:
         .filter(F.col("kind") == 0).select("request_id", "latest")
 
 
-def priors(job_rows: DataFrame, files: DataFrame) -> DataFrame:
+def priors(job_rows: DataFrame, files: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
     """The prior of each job: the named one if complete and earlier, else the latest complete earlier one.
 
     The as-of lookup interleaves jobs and complete snapshots of a tile in date
     order (snapshots after jobs on the same date, so only strictly earlier ones
-    count) and carries the last snapshot date forward with one window.
+    count) and carries the last snapshot date forward with one window.  ``snapshots`` (tile, date) replace
+    those of the archive's ``files``.
     """
-    snaps = state_snapshots(files).filter("complete").select("tile", "date")
-    given_date = F.to_date(F.regexp_extract("prior_granule", r"^FUSED_[^_]+_([0-9]{8})_", 1), "yyyyMMdd")
+    snaps = state_snapshots(files).filter("complete").select("tile", "date") if snapshots is None else snapshots
+    given_date = F.try_to_date(F.regexp_extract("prior_granule", r"^FUSED_[^_]+_([0-9]{8})_", 1), "yyyyMMdd")
     j = job_rows.select("request_id", "tile", "target_date", given_date.alias("given_date"))
     j = j.join(snaps.withColumnRenamed("date", "given_date").withColumn("given_ok", F.lit(True)),
                ["tile", "given_date"], "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.matern import effective_sample_size
 from tessera.functions.spectral import COMMON_BANDS, ndvi
 from tessera.operators import regrid
+from tessera.operators.kalman import RUN
 from tessera.operators.masks import harmonize_fine, mask_fine
 from tessera.operators.tiles import cover, source_tiles
 from tessera.plans import coarse, jobs
@@ -193,21 +194,25 @@ def imagery_of(t: Tables, ranges: DataFrame) -> Tables:
         fine_chunks=fine.join(broadcast_if_few(days), ["tile", "date"], "left_semi").drop("date"))
 
 
+def with_prior_key(rows: DataFrame) -> DataFrame:
+    """Add ``prior``, the text of ``prior_date`` or an empty one, which tells runs of one tile and day apart."""
+    return rows.withColumn("prior", F.coalesce(F.col("prior_date").cast("string"), F.lit("")))
+
+
 def job_days(t: Tables, job_rows: DataFrame | None = None, ranges: DataFrame | None = None) -> DataFrame:
-    """(tile, target_date, date) for every pending job's fusion days, with its prior date."""
+    """(tile, target_date, prior, date) for every pending job's fusion days."""
     j = job_rows if job_rows is not None else pending_jobs(t)
     r = ranges if ranges is not None else jobs.ranges(j, t.archive_files)
-    return r.select("tile", "target_date", "fusion_start", "prior_date",
-                    F.explode(F.sequence("fusion_start", "end_date")).alias("date")).distinct()
+    return with_prior_key(r).select(*RUN, F.explode(F.sequence("fusion_start", "end_date")).alias("date")).distinct()
 
 
 def aligned_inputs(t: Tables, calibrate: bool = False, job_rows: DataFrame | None = None,
                    ranges: DataFrame | None = None) -> DataFrame:
-    """Screened coarse and fine inputs of each job and variable over its fusion days.
+    """Screened coarse and fine inputs of each run and variable over its fusion days.
 
     Exact zeros become missing; a day without any valid coarse value keeps no fine rows.
     """
-    days = job_days(t, job_rows, ranges).select("tile", "target_date", "date")
+    days = job_days(t, job_rows, ranges)
     m = nrt_mosaic(t).select("tile", "date", "variable", "row", "col", "value")
     fine = t.shared("fine_series", lambda: fine_series(t.fine_chunks))
     if calibrate:
@@ -215,29 +220,20 @@ def aligned_inputs(t: Tables, calibrate: bool = False, job_rows: DataFrame | Non
     clean = F.when(F.col("value") != 0, F.col("value"))
     c = days.join(m, ["tile", "date"]).withColumn("value", clean).filter(F.col("value").isNotNull()) \
         .withColumn("source", F.lit("coarse"))
-    ok_days = c.select("tile", "target_date", "variable", "date").distinct()
+    ok_days = c.select(*RUN, "variable", "date").distinct()
     f = days.join(fine, ["tile", "date"]).withColumn("value", clean).filter(F.col("value").isNotNull()) \
-        .join(ok_days, ["tile", "target_date", "variable", "date"], "left_semi").withColumn("source", F.lit("fine"))
-    cols = ["tile", "target_date", "variable", "source", "date", "row", "col", "value"]
+        .join(ok_days, [*RUN, "variable", "date"], "left_semi").withColumn("source", F.lit("fine"))
+    cols = [*RUN, "variable", "source", "date", "row", "col", "value"]
     return c.select(*cols).unionByName(f.select(*cols))
 
 
-def input_cells(t: Tables, job_rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Every coarse and fine cell that a job's days show, with or without a valid value."""
-    days = job_days(t, job_rows, ranges).select("tile", "target_date", "date")
-    fine = t.shared("fine_series", lambda: fine_series(t.fine_chunks))
-    cells = [days.join(rows, ["tile", "date"]).select(
-        "tile", "target_date", "variable", F.lit(source).alias("source"), "row", "col").distinct()
-        for source, rows in (("coarse", nrt_mosaic(t)), ("fine", fine))]
-    return cells[0].unionByName(cells[1])
-
-
 def fusion_inputs(spark: SparkSession, base_dir: str, calibrate: bool = False) -> DataFrame:
     """Aligned coarse and fine fusion inputs of every pending job and variable."""
     t = Tables(spark, base_dir)
     j = pending_jobs(t)
     ranges = jobs.ranges(j, t.archive_files)
-    return aligned_inputs(imagery_of(t, ranges), calibrate, j, ranges)
+    # jobs of one tile and day whose priors differ share the days that both use
+    return aligned_inputs(imagery_of(t, ranges), calibrate, j, ranges).drop("prior").distinct()
 
 
 def variances(t: Tables, job_rows: DataFrame | None = None) -> DataFrame:

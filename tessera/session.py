@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings that keep plans adaptive and skew-tolerant.  Broadcasts of derived
@@ -50,11 +54,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the cluster's checkpoint folder; only when none is set, use ``fallback``."""
-    current = checkpoint_dir(spark)
-    if current:
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    return fallback
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name inside the shared checkpoint folder, for results that a caller gave no place."""
+    root = checkpoint_dir(spark)
+    if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder or name an output folder")
+        root = tempfile.mkdtemp(prefix="tessera-")  # single-machine sessions only
+    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")

@@ -105,8 +105,8 @@ def product_runs(files: DataFrame) -> DataFrame:
     x = files.filter(F.col("path").startswith("products/")).select(folder.alias("name")) \
         .filter(F.col("name").rlike(PRODUCT_NAME)).distinct()
     g = lambda i: F.regexp_extract("name", PRODUCT_NAME, i)
-    x = x.select("name", g(1).alias("tile"), F.to_date(g(2), "yyyyMMdd").alias("date"), g(3).alias("build"),
-                 g(4).cast("int").alias("counter"))
+    x = x.select("name", g(1).alias("tile"), F.try_to_date(g(2), "yyyyMMdd").alias("date"), g(3).alias("build"),
+                 g(4).cast("int").alias("counter")).filter(F.col("date").isNotNull())
     return x.groupBy("tile", "build").agg(
         F.max_by(F.struct("name", "date", "counter"), "name").alias("l"), F.count(F.lit(1)).alias("n_runs")
     ).select("tile", "build", F.col("l.name").alias("latest"), F.col("l.date").alias("date"),
@@ -118,8 +118,8 @@ def state_snapshots(files: DataFrame) -> DataFrame:
     x = files.select("path").filter(F.col("path").rlike(STATE_FILE))
     g = lambda i: F.regexp_extract("path", STATE_FILE, i)
     x = x.select(g(1).alias("tile"), g(2).alias("variable"), g(3).alias("kind"),
-                 F.to_date(g(4)).alias("date"), g(5).alias("tile_in_name")) \
-        .filter(F.col("tile") == F.col("tile_in_name"))
+                 F.try_to_date(g(4)).alias("date"), g(5).alias("tile_in_name")) \
+        .filter((F.col("tile") == F.col("tile_in_name")) & F.col("date").isNotNull())
     return x.groupBy("tile", "date").agg(
         F.countDistinct("variable", "kind").alias("n_layers")
     ).withColumn("complete", F.col("n_layers") == len(STATE_KINDS) * len(STATE_VARIABLES))

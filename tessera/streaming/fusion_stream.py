@@ -17,15 +17,14 @@ restarted query resumes from the last saved state.
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.plans import fusion, jobs
+from tessera.operators.kalman import RUN
+from tessera.plans import fusion, jobs, products
 from tessera.schemas import RUN_REQUESTS
-from tessera.session import checkpoint_dir, configure
+from tessera.session import configure, scratch_folder
 from tessera.sources.archive import existing_products
 from tessera.sources.tables import Tables, materialized, read_or_empty
 
@@ -64,15 +63,8 @@ def run_chained(t: Tables, requests: DataFrame, work_dir: str, as_of=None) -> No
         state = read_or_empty(spark, state_dir, STATE_SCHEMA)
         pri_g = pri.join(jg.select("request_id"), "request_id", "left_semi")
         s = fusion.stitched(fusion.filtered(fusion.with_priors(groups, pri_g, state))).cache()
-        ids = jg.select("tile", "target_date", "product_id")
-        nd = s.filter(F.col("variable") == "NDVI").select("tile", "target_date", "row", "col",
-                                                          F.col("mean").alias("ndvi"), F.col("sd").alias("ndvi_uq"))
-        al = s.filter(F.col("variable") == "albedo").select("tile", "target_date", "row", "col",
-                                                            F.col("mean").alias("albedo"),
-                                                            F.col("sd").alias("albedo_uq"))
-        prod = nd.join(al, ["tile", "target_date", "row", "col"], "full").join(ids, ["tile", "target_date"]).select(
-            "product_id", "tile", F.col("target_date").alias("date"), "row", "col",
-            *[F.col(c).cast("float").alias(c) for c in ("ndvi", "ndvi_uq", "albedo", "albedo_uq")])
+        ids = products.with_prior_key(pri_g.join(jg.select("request_id", "product_id"), "request_id")).select(*RUN, "product_id")
+        prod = fusion.product_layers(s, ids)
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         prod.repartition("product_id").write.mode("overwrite").partitionBy("product_id").parquet(product_dir)
         fusion.write_state(fusion.snapshot_rows(s), state_dir)
@@ -97,13 +89,7 @@ def start(spark: SparkSession, base_dir: str, work_dir: str, request_glob: str =
 
 def stream_fusion(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the request stream to completion and return the chained products."""
-    if work_dir is None:
-        root = checkpoint_dir(spark)
-        if root is None:
-            if not spark.sparkContext.master.startswith("local"):
-                raise ValueError("set spark.checkpoint.dir to a shared folder or pass work_dir")
-            root = tempfile.mkdtemp(prefix="tessera-stream-")   # single-machine sessions only
-        work_dir = os.path.join(root, f"stream-fusion-{uuid.uuid4().hex}")
+    work_dir = work_dir or scratch_folder(spark, "stream-fusion")
     start(spark, base_dir, work_dir, request_glob="run_requests.parquet").awaitTermination()
     return spark.read.parquet(os.path.join(work_dir, "products")).select(
         "product_id", "tile", "date", "row", "col", "ndvi", "ndvi_uq", "albedo", "albedo_uq")

@@ -117,18 +117,15 @@ def test_jobs_priors_and_ranges(spark):
     assert m.product == {"Keep": "c"}
 
 
-def test_overdue_example(spark):
+def test_overdue_example(spark, tmp_path):
     from tessera.plans import catalogs
     g1, g2 = "HLS.S30.T10SWH.2024001T183000.v2.0", "HLS.S30.T10SWH.2024006T183000.v2.0"
     entries = [{"title": g, "time_start": "x", "links": _links(f"{g}.B04.tif")} for g in (g1, g2)]
-    feeds = spark.createDataFrame([(1, "10SWH", "S30", dt.date(2024, 1, 1), dt.date(2024, 1, 16),
-                                    dt.datetime(2024, 1, 17), _feed(entries))], SEARCH_FEEDS)
-    c = catalog.feed_catalog(feeds)
-    last = c.groupBy("tile", "sensor").agg(F.max("date").alias("last_date"))
-    assert last.first().last_date == dt.date(2024, 1, 6)
-    assert catalogs.REVISIT_DAYS["S30"] == [5, 10]
-    expected = [dt.date(2024, 1, 6) + dt.timedelta(days=k) for k in catalogs.REVISIT_DAYS["S30"]]
-    assert [d for d in expected if d <= dt.date(2024, 1, 16)] == [dt.date(2024, 1, 11), dt.date(2024, 1, 16)]
+    spark.createDataFrame([(1, "10SWH", "S30", dt.date(2024, 1, 1), dt.date(2024, 1, 16), dt.datetime(2024, 1, 17), _feed(entries))],
+                          SEARCH_FEEDS).write.parquet(f"{tmp_path}/search_feeds.parquet")
+    for end, days in ((None, [11, 16]), ("2024-01-15", [11]), ("2024-01-10", [])):
+        found = catalogs.overdue_acquisitions(spark, str(tmp_path), end).collect()
+        assert sorted(map(tuple, found)) == [("10SWH", "S30", dt.date(2024, 1, 6), dt.date(2024, 1, d)) for d in days]
 
 
 @pytest.mark.parametrize("age,status", [(4, "defer"), (5, "ready")])

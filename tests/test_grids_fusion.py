@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import grids, kalman
-from tessera.plans import jobs, products
+from tessera.plans import fusion, jobs, products
 from tessera.plans.fusion import filtered, stitched, window_groups
 from tessera.sources.tables import Tables
 
@@ -68,8 +68,8 @@ def test_stitch_owner_columns(spark):
     for c in cols:
         for K in range(3):
             if K * a - 1 <= c <= (K + 1) * a:
-                rows.append(("99ZZZ", dt.date(2024, 2, 1), "NDVI", 0, K, 0, c, float(K), 0.1, 0.0, 0.0))
-    df = spark.createDataFrame(rows, "tile string, target_date date, variable string, win_row int, win_col int, "
+                rows.append(("99ZZZ", dt.date(2024, 2, 1), "", "NDVI", 0, K, 0, c, float(K), 0.1, 0.0, 0.0))
+    df = spark.createDataFrame(rows, "tile string, target_date date, prior string, variable string, win_row int, win_col int, "
                                      "row int, col int, mean double, sd double, bias_mean double, bias_sd double")
     got = {r.col: r.win_col for r in stitched(df).collect()}
     assert [got[c] for c in cols] == [0, 0, 1, 1, 2]
@@ -164,25 +164,56 @@ def test_neighbouring_windows_share_their_noise():
     assert np.array_equal(left[:, 1], right[:, 0]) and not np.allclose(left[:, 0], right[:, 1])
 
 
-def test_windows_start_from_their_state_or_use_all_days(spark, monkeypatch):
+def test_jobs_with_different_priors_keep_apart(spark, monkeypatch):
     day = lambda n: dt.date(2024, 2, n)
     layer = "tile string, date date, variable string, row int, col int, value double"
-    # a cloudy coarse cell without a state, one with a state, and one without that was seen before the prior's date
-    mosaic = [("T", day(9), "NDVI", 0, 0, None), ("T", day(9), "NDVI", 4, 4, None), ("T", day(4), "NDVI", 8, 8, 0.6)]
-    state = [("T", day(8), "NDVI", kind, row, col, mean, sd) for kind, row, col, mean, sd in (
-        ("field", 31, 31, 0.7, 0.001), ("field", 32, 32, None, None), ("bias", 4, 4, None, None))]
+    # an unobserved coarse cell, one that was observed on day 7 only, and one with observations every day
+    mosaic = [("T", day(7), "NDVI", 8, 8, 0.6), *(("T", day(n), "NDVI", 2, 2, 0.5) for n in range(3, 11))]
+    state = [(k, "T", day(n), "NDVI", kind, row, col, mean, sd) for k, (n, kind, row, col, mean, sd) in enumerate([
+        (8, "field", 31, 31, 0.1, 0.1), (8, "field", 31, 31, 0.7, 0.001), (8, "field", 32, 32, None, None), (5, "field", 31, 31, 0.4, 0.002)])]
     t = Tables(spark, "").replacing(
         utm_tiles=spark.createDataFrame([("T", 0.0, 9800.0)], "tile string, xmin double, xmax double"), archive_files=None,
         fusion_states=spark.createDataFrame(
-            state, "tile string, date date, variable string, kind string, row int, col int, mean double, sd double"))
+            state, "state_id long, tile string, date date, variable string, kind string, row int, col int, mean double, sd double"))
     t._shared["fine_series"] = spark.createDataFrame([], layer)
+    windows = spark.createDataFrame([("T", "NDVI", k, k, 140, 490.0) for k in (2, 4, 8)],
+                                    "tile string, variable string, win_row int, win_col int, n_fine int, csize double")
+    monkeypatch.setattr(fusion, "seen_windows", lambda *_: windows)
     monkeypatch.setattr(products, "nrt_mosaic", lambda _: spark.createDataFrame(mosaic, layer))
     monkeypatch.setattr(products, "imagery_of", lambda tables, _: tables)
-    monkeypatch.setattr(jobs, "priors", lambda *_: spark.createDataFrame(
-        [(1, "T", day(10), day(8))], "request_id long, tile string, target_date date, prior_date date"))
-    job = spark.createDataFrame([(1, "T", day(10))], "request_id long, tile string, target_date date")
-    groups = window_groups(t, job)
-    starts = {(r.win_row, r.fusion_start) for r in groups.collect()}
-    assert starts == {(0, day(3)), (4, day(9)), (8, day(3))}
-    means = {(r.row, r.col): r["mean"] for r in stitched(filtered(groups)).collect()}
-    assert means[3, 3] == pytest.approx(0.3) and means[31, 31] == pytest.approx(0.7) and means[60, 60] > 0.5
+    priors = {1: day(8), 2: day(5), 3: day(8)}
+    monkeypatch.setattr(jobs, "priors", lambda rows, _: spark.createDataFrame(
+        [(k, "T", day(10), v) for k, v in priors.items()], "request_id long, tile string, target_date date, prior_date date").join(
+            rows.select("request_id"), "request_id", "left_semi"))
+    job = spark.createDataFrame([(k, "T", day(10), f"P{k}") for k in priors], "request_id long, tile string, target_date date, product_id string")
+
+    def run(rows):
+        groups = window_groups(t, rows)
+        found = stitched(filtered(groups)).join(fusion.products_of(t, rows), ["tile", "target_date", "prior"]).collect()
+        return {(r.product_id, r.row, r.col): (round(r["mean"], 9), round(r.sd, 9)) for r in found}
+
+    both = run(job)
+    assert len(both) == 3 * 3 * 49
+    for k in priors:  # each as in a run of its own
+        assert {key: v for key, v in both.items() if key[0] == f"P{k}"} == run(job.filter(f"request_id = {k}"))
+    assert both["P1", 60, 60] == (0.3, pytest.approx((1e-4 + 2e-4) ** 0.5, abs=1e-6))
+    assert both["P2", 60, 60][0] > 0.5  # only this job's days reach back to the observation
+    assert both["P1", 31, 31] == (0.7, pytest.approx((1e-6 + 2e-4) ** 0.5, abs=1e-6)) and both["P2", 31, 31][0] == 0.4
+    assert 0.3 < both["P1", 17, 17][0] < both["P2", 17, 17][0] < 0.5
+
+
+def test_unobserved_windows_equal_the_filter(spark):
+    first = dict(tile="T", target_date=dt.date(2024, 2, 10), prior="", variable="NDVI", win_row=1, win_col=1, p1=2e-4,
+                 fusion_start=dt.date(2024, 2, 5), r0=5, r1=15, c0=5, c1=15, R=1, C=1, a=7, cell=70.0, csize=490.0, n_fine=140)
+    rows = [dict(first, source=source, row=row, col=col, value=value, sd=sd) for source, row, col, value, sd in (
+        ("window", 1, 1, None, None), ("prior", 6, 7, 0.5, 0.02), ("prior_bias", 1, 1, 0.1, 0.01))]
+    schema = ("tile string, target_date date, prior string, variable string, win_row int, win_col int, source string, date date, row int, "
+              "col int, value double, sd double, p1 double, fusion_start date, r0 int, r1 int, c0 int, c1 int, R int, C int, a int, cell double")
+    groups = spark.createDataFrame([tuple(r.get(c.split()[0]) for c in schema.split(", ")) for r in rows], schema)
+    expected = kalman.filter_group(groups.toPandas()).sort_values(["row", "col"])
+    found = fusion.predicted(groups).toPandas().sort_values(["row", "col"])
+    assert len(found) == 121 and list(found.columns) == list(expected.columns)
+    numbers = ["row", "col", "mean", "sd", "bias_mean", "bias_sd"]
+    assert np.allclose(found[numbers].astype(float), expected[numbers].astype(float), atol=1e-10)
+    fit = kalman.fit_group(groups.toPandas()).iloc[0]
+    assert not fit["converged"] and np.isnan(fit["p1"])

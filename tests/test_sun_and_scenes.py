@@ -8,7 +8,8 @@ from tessera.functions.solar import with_sun, zenith_under_sun
 from tessera.operators.regrid import to_fine_grid
 from tessera.operators.tiles import scene_polygons
 from tessera.plans.coarse import PREDICTORS, RESPONSES, spectral_coefficients
-from tessera.streaming.fusion_stream import STATE_SCHEMA, _read_or_empty
+from tessera.sources.tables import read_or_empty
+from tessera.streaming.fusion_stream import STATE_SCHEMA
 
 
 @pytest.mark.parametrize("moment, declination, minutes", [  # solstices and the extremes of the equation of time
@@ -58,8 +59,8 @@ def test_regression_keeps_scenes_without_a_complete_cell(spark):
 
 def test_saved_state_is_read_by_uri(spark, tmp_path):
     uri = f"file://{tmp_path}/state"
-    assert _read_or_empty(spark, uri, STATE_SCHEMA).count() == 0
+    assert read_or_empty(spark, uri, STATE_SCHEMA).count() == 0
     row = ("99ZZZ", "NDVI", dt.date(2024, 2, 1), "field", 1, 2, 0.5, 0.1)
     spark.createDataFrame([row], STATE_SCHEMA).write.partitionBy("tile", "date").parquet(uri)
-    assert [tuple(r) for r in _read_or_empty(spark, uri, STATE_SCHEMA).select(
+    assert [tuple(r) for r in read_or_empty(spark, uri, STATE_SCHEMA).select(
         "tile", "variable", "date", "kind", "row", "col", "mean", "sd").collect()] == [row]
