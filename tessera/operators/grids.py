@@ -61,23 +61,23 @@ def neighbors(tiles: DataFrame, cell_size: float, include_self: bool = False,
 
 
 def members(tiles: DataFrame, fine_size: float, coarse_size: float) -> DataFrame:
-    """Fine cells of each coarse cell's 3 x 3 neighbourhood, flagging its own children."""
+    """Fine cells of each coarse cell's 3 x 3 neighbourhood, flagging its own children.
+
+    Built from the fine side: a fine cell belongs to its parent and the parent's neighbours, which are
+    two short ranges of whole numbers.
+    """
     a = int(round(coarse_size / fine_size))
-    dims = grid_dims(grid_dims(tiles, fine_size, "f_"), coarse_size, "c_").select(
-        "tile", "f_n_rows", "f_n_cols", "c_n_rows", "c_n_cols")
-    co = cells(tiles, coarse_size).select("tile", F.col("row").alias("coarse_row"),
-                                          F.col("col").alias("coarse_col")).join(dims, "tile")
-    offs = [(dr, dc) for dr in (-1, 0, 1) for dc in (-1, 0, 1)]
-    cand = F.array(*[F.struct((F.col("coarse_row") + dr).alias("r"), (F.col("coarse_col") + dc).alias("c"))
-                     for dr, dc in offs])
-    inside = F.filter(cand, lambda p: (p["r"] >= 0) & (p["r"] < F.col("c_n_rows")) & (p["c"] >= 0)
-                      & (p["c"] < F.col("c_n_cols")))
-    x = co.select("tile", "coarse_row", "coarse_col", "f_n_rows", "f_n_cols", F.explode(inside).alias("p"))
-    fr = F.filter(F.sequence(F.col("p.r") * a, F.col("p.r") * a + (a - 1)), lambda r: r < F.col("f_n_rows"))
-    fc = F.filter(F.sequence(F.col("p.c") * a, F.col("p.c") * a + (a - 1)), lambda c: c < F.col("f_n_cols"))
-    x = x.select("tile", "coarse_row", "coarse_col", "p", F.explode(fr).alias("fine_row"), fc.alias("fc"))
-    x = x.select("tile", "coarse_row", "coarse_col", "p", "fine_row", F.explode("fc").alias("fine_col"))
-    own = (F.col("p.r") == F.col("coarse_row")) & (F.col("p.c") == F.col("coarse_col"))
+    dims = grid_dims(tiles, coarse_size, "c_").select("tile", "c_n_rows", "c_n_cols")
+    fine = grid_dims(tiles, fine_size).select("tile", "n_cols", F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)).alias("fine_row"))
+    fine = fine.join(F.broadcast(dims), "tile").repartition(expansion_partitions(tiles.sparkSession), "tile", "fine_row")
+    around = lambda parent, n: F.explode(F.sequence(F.greatest(parent - 1, F.lit(0)), F.least(parent + 1, n - 1)))
+    parent = lambda cell: F.floor(F.col(cell) / a).cast("int")
+    fine = fine.filter(parent("fine_row") < F.col("c_n_rows")).withColumn("coarse_row", around(parent("fine_row"), F.col("c_n_rows")))
+    last_parent = F.least(F.col("n_cols"), F.col("c_n_cols") * a) - 1
+    x = fine.withColumn("coarse_col", F.explode(F.sequence(F.lit(0), F.col("c_n_cols") - 1)))
+    first, last = F.greatest((F.col("coarse_col") - 1) * a, F.lit(0)), F.least((F.col("coarse_col") + 2) * a - 1, last_parent)
+    x = x.withColumn("fine_col", F.explode(F.sequence(first, last)))
+    own = (parent("fine_row") == F.col("coarse_row")) & (parent("fine_col") == F.col("coarse_col"))
     return x.select("tile", "coarse_row", "coarse_col", "fine_row", "fine_col", own.alias("own"))
 
 
