@@ -134,7 +134,7 @@ def _prior_rows(prior_rows: DataFrame, state: DataFrame, windows: DataFrame) ->
     """Prior means and SDs of each run's snapshot, attached to the windows that use them."""
     pri = products.with_prior_key(prior_rows.filter(F.col("prior_date").isNotNull())).select(*kalman.RUN, "prior_date").distinct()
     windows = windows.select(*kalman.KEYS, "csize", "n_fine").distinct()
-    s = state.join(F.broadcast(pri.select("tile", F.col("prior_date").alias("date")).distinct()), ["tile", "date"], "left_semi")
+    s = state.join(pri.select("tile", F.col("prior_date").alias("date")).distinct(), ["tile", "date"], "left_semi")
     if "state_id" in state.columns:  # of repeated cells the last stored counts
         s = s.groupBy("tile", "date", "variable", "kind", "row", "col").agg(
             F.max_by(F.struct("mean", "sd"), "state_id").alias("s")).select("*", "s.*")
@@ -240,7 +240,7 @@ def halo_windows(spark: SparkSession, base_dir: str, buffer: float = BUFFER) ->
     j = products.pending_jobs(t)
     ranges = materialized(jobs.ranges(j, t.archive_files))
     w = window_observations(products.aligned_inputs(products.imagery_of(t, ranges), job_rows=j, ranges=ranges), t.utm_tiles, buffer)
-    return w.join(F.broadcast(products_of(t, j)), kalman.RUN).select(
+    return w.join(products_of(t, j), kalman.RUN).select(
         "product_id", "tile", "target_date", "variable", "win_row", "win_col", "source", "date", "row", "col", "value")
 
 
@@ -248,7 +248,7 @@ def fuse_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Field mean and SD on the target day per pending job, variable, window and cell."""
     t = Tables(spark, base_dir)
     j = products.pending_jobs(t)
-    return filtered(window_groups(t, j)).join(F.broadcast(products_of(t, j)), kalman.RUN).select(
+    return filtered(window_groups(t, j)).join(products_of(t, j), kalman.RUN).select(
         "product_id", "tile", "target_date", "variable", "win_row", "win_col", "row", "col", "mean", "sd", "bias_mean", "bias_sd")
 
 
@@ -351,7 +351,7 @@ def product_layers(stitched_rows: DataFrame, ids: DataFrame) -> DataFrame:
     layer = lambda variable, mean, sd: stitched_rows.filter(F.col("variable") == variable).select(
         *kalman.RUN, "row", "col", F.col("mean").alias(mean), F.col("sd").alias(sd))
     p = layer("NDVI", "ndvi", "ndvi_uq").join(layer("albedo", "albedo", "albedo_uq"), [*kalman.RUN, "row", "col"], "full")
-    return p.join(F.broadcast(ids), kalman.RUN).select(
+    return p.join(ids, kalman.RUN).select(
         "product_id", "tile", F.col("target_date").alias("date"), "row", "col",
         *[F.col(c).cast("float").alias(c) for c in ("ndvi", "ndvi_uq", "albedo", "albedo_uq")])
 
@@ -374,7 +374,7 @@ def snapshot_rows(stitched_rows: DataFrame) -> DataFrame:
     Of runs of one tile and day with different priors, the one that started from the latest is saved.
     """
     latest = stitched_rows.groupBy("tile", "target_date").agg(F.max("prior").alias("prior"))
-    s = stitched_rows.join(F.broadcast(latest), kalman.RUN, "left_semi")
+    s = stitched_rows.join(latest, kalman.RUN, "left_semi")
     field = s.select("tile", "variable", F.col("target_date").alias("date"), F.lit("field").alias("kind"), "row", "col", "mean", "sd")
     bias = s.select("tile", "variable", F.col("target_date").alias("date"), F.lit("bias").alias("kind"),
                     F.col("win_row").alias("row"), F.col("win_col").alias("col"), F.col("bias_mean").alias("mean"),
