@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
     re.DOTALL)
-CLASSES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 LANGUAGE = re.compile(r"""<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", re.IGNORECASE)
 # letters of scripts without spaces between words, and of all scripts but Latin
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 NOT_LATIN = re.compile(r"[^\W\d_\u0000-\u024f\u1e00-\u1eff]")
 
 # elements whose content is never text of the page
-SKIPPED = frozenset("script style noscript template title svg math iframe object canvas textarea select button".split())
+SKIPPED = frozenset("script style noscript template title svg annotation annotation-xml iframe object canvas textarea select button".split())
+# those that run to the end of the page if nothing closes them; of the others only the tag counts then
+RAW = frozenset("script style title iframe textarea".split())
+# those that a second opening tag ends
+NOT_NESTED = frozenset(["button", "select"])
 # elements that end the block before them
 BREAKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -44,6 +48,13 @@ BESIDE_NAMES = frozenset(
     "modal nav navbar navigation newsletter notice notification popup promo promotion related reply search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget complementary contentinfo comment-list comments-area "
     "cookie-banner cookie-consent cookie-notice main-nav nav-menu related-posts share-buttons site-footer".split())
+# parts of longer names, as in ``author-sidebar``, that do so in elements with less than half of the page's text
+BESIDE_PARTS = frozenset(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies footer menu nav navbar navigation "
+    "newsletter notice popup promo related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+COMMENT_PARTS = frozenset("comment commentlist comments".split())
+# parts that tell of a layout or a state instead, as in ``with-sidebar`` and ``comments-open``
+LAYOUT_PARTS = frozenset("closed disabled enabled has no open with without".split())
 LISTED_LANGUAGES = frozenset(["en", "fr", "de", "es"])
 # frequent words of these languages
 STOP_WORDS = frozenset(
@@ -62,6 +73,7 @@ class Element:
     name: str
     around: Element | None
     named: bool  # its class, id or role names something beside the text
+    hinted: bool  # a part of a name does, which counts unless most of the page is inside
     apart: bool  # it is or stands in an element for what is beside the text
     wraps: bool = False  # it is or holds the page's main element or first article
     size: int = 0  # characters of text inside
@@ -76,6 +88,22 @@ class Block:
     place: bool | None = None  # that of the surrounding element
 
 
+def beside_by_name(element: str, attributes: str) -> tuple[bool, bool]:
+    """Whether names of an element say that it stands beside the text, and whether parts of names hint at it.
+
+    The id of a section is an anchor that tells its topic, so only reader comments are known by it.
+    """
+    named = hinted = False
+    for attribute, *values in NAMES.findall(attributes):
+        anchor = element == "section" and attribute.lower() == "id"
+        for name in "".join(values).lower().split():
+            parts = set(re.split("[-_]+", name))
+            if parts.isdisjoint(LAYOUT_PARTS):
+                named |= not parts.isdisjoint(COMMENT_PARTS) or name in BESIDE_NAMES and not anchor
+                hinted |= not parts.isdisjoint(BESIDE_PARTS) and not anchor
+    return named, hinted
+
+
 def settle_places(elements: list[Element], blocks: list[Block]) -> None:
     """Set the places of elements, given outermost first, and of the blocks in them.
 
@@ -94,7 +122,8 @@ def settle_places(elements: list[Element], blocks: list[Block]) -> None:
         if element.wraps or element.name in FORMS and 2 * element.size > total:
             beside = False
         else:
-            beside = element.named or element.name in APART or element.name in FORMS
+            beside = (element.named or element.name in APART or element.name in FORMS
+                      or element.hinted and 2 * element.size < total)
         if beside or element.name == "header" and element.place is None and not element.wraps:
             element.place = False
         elif element.name in MAIN and element.place is None:
@@ -110,6 +139,7 @@ def blocks_of(page: str) -> list[Block]:
     open_elements: list[Element] = []
     links = at = 0
     article_found = False
+    unclosed = set()  # names that no closing tag follows any more
 
     def add(text: str) -> None:
         if text:
@@ -122,8 +152,13 @@ def blocks_of(page: str) -> list[Block]:
         name = (found[2] or found[5] or "").lower()
         closing = bool(found[1] or found[4])
         if name in SKIPPED and not closing:
-            end = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(page, at)
-            at = end.end() if end else (at if (found[3] or found[6] or "").endswith("/") else len(page))
+            if name not in unclosed and not (found[3] or found[6] or "").endswith("/"):
+                end = re.compile(rf"<{'/?' if name in NOT_NESTED else '/'}{name}(?![\w-])[^>]*(?:>|\Z)", re.IGNORECASE).search(page, at)
+                if end is None:
+                    unclosed.add(name)
+                    at = len(page) if name in RAW else at
+                elif end[0][1] == "/":
+                    at = end.end()
             block.parts.append(" ")
         elif name == "br":
             block.parts.append(" ")
@@ -139,8 +174,8 @@ def blocks_of(page: str) -> list[Block]:
                         del open_elements[depth:]
                 else:
                     around = open_elements[-1] if open_elements else None
-                    names = " ".join(map("".join, CLASSES.findall(found[3] or found[6] or ""))).lower().split()
-                    element = Element(name, around, name != "body" and not BESIDE_NAMES.isdisjoint(names),
+                    named, hinted = beside_by_name(name, found[3] or found[6] or "") if name != "body" else (False, False)
+                    element = Element(name, around, named, hinted,
                                       name in APART or name != "main" and around is not None and around.apart)
                     elements.append(element)
                     open_elements.append(element)

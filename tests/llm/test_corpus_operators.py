@@ -288,6 +288,23 @@ def test_main_text_in_wrappers_with_telling_names():
     assert html_text.main_text(f"<p>{prose}<form><p>Your name</form>") == prose
 
 
+@pytest.mark.parametrize("name", ["comment-section", "user-comments", "commentlist", "ad-slot", "cookie-bar", "newsletter-signup",
+                                  "share-bar", "related-articles", "author-sidebar"])
+def test_main_text_without_named_parts_of_articles(name):
+    prose = "it was the best of times and it was the worst of times for all of us"
+    for opening in ("<article>", "<body>"):
+        assert html_text.main_text(f"{opening}<p>{prose}</p><div class='{name}'><p>it is one of the best</p></div><p>{prose}") == f"{prose}\n{prose}"
+    assert html_text.main_text(f"<div class='with-{name}'><p>{prose}</p></div>") == prose
+
+
+def test_main_text_loses_nothing_to_anchors_formulas_and_unclosed_elements():
+    prose = "it was the best of times and it was the worst of times for all of us"
+    assert html_text.main_text(f"<article><section id=search><p>{prose}</p></section><section id=comments><p>{prose}") == prose
+    assert html_text.main_text("<article><p>If <math><mi>x</mi><annotation>\\x</annotation></math> is</article>") == "If x is"
+    for opening in ("<button>", "<object>", "<canvas>", "<button><p>A</p><button>B</button>"):
+        assert html_text.main_text(f"<article>{opening}<p>{prose}</p>{opening}<p>Short").count(prose) == 1
+
+
 @pytest.mark.parametrize("prose", [
     "Nel mezzo del cammin di nostra vita mi ritrovai per una selva oscura ché la diritta via era smarrita",
     "Все счастливые семьи похожи друг на друга каждая несчастливая семья несчастлива по своему всё смешалось",
