@@ -59,90 +59,182 @@ def _sym(p: np.ndarray) -> np.ndarray:
     return (p + p.T) / 2
 
 
-def run_window(obs: pd.DataFrame, geom: dict, days: list, p1: float, p2: float = LENGTH_SCALE,
-               smooth: bool = False, model: str = "matern") -> dict:
-    """Filter (and optionally smooth) one window.
+class Window:
+    """State-space model of one window: first its coarse cell's bias, then its fine cells.
 
     ``obs``: source ('fine', 'coarse', 'prior', 'prior_bias'), date, row, col,
     value, sd.  ``geom``: r0, r1, c0, c1 (fine cell bounds), R, C (coarse cell),
-    a (cells per coarse side), cell (fine size in metres).  Returns the cell
-    list, per-day filtered (and smoothed) means and covariances, and the
+    a (cells per coarse side), cell (fine size in metres).  Each day the bias becomes
+    ``persistence`` times itself plus noise.  A coarse value weighs the fine cells by ``footprint``:
+    ``uniform`` over its own, or ``gaussian`` up to one coarse cell from its centre.
+    """
+
+    def __init__(self, obs: pd.DataFrame, geom: dict, p1: float, p2: float = LENGTH_SCALE, model: str = "matern",
+                 smoothness: float = SMOOTHNESS, footprint: str = "uniform", persistence: float = 1.0,
+                 bias_variance: float = BIAS_VARIANCE, error_variance: float = ERROR_VARIANCE):
+        self.r0, self.r1, self.c0, self.c1, self.R, self.C, a = (int(geom[k]) for k in ("r0", "r1", "c0", "c1", "R", "C", "a"))
+        self.nr, self.nc = self.r1 - self.r0 + 1, self.c1 - self.c0 + 1
+        self.n = self.nr * self.nc
+        self.persistence, self.error_variance = persistence, error_variance
+        self.x = np.full(self.n + 1, PRIOR_MEAN)
+        self.variance = np.full(self.n + 1, PRIOR_SD ** 2)
+        self.x[0], self.variance[0] = BIAS_PRIOR_MEAN, BIAS_PRIOR_SD ** 2
+        prior = obs[obs["source"] == "prior"]
+        for r, c, m, s in zip(prior["row"], prior["col"], prior["value"], prior["sd"]):
+            if self.r0 <= r <= self.r1 and self.c0 <= c <= self.c1 and m == m and s == s:
+                i = 1 + (r - self.r0) * self.nc + (c - self.c0)
+                self.x[i], self.variance[i] = m, s * s
+        pb = obs[obs["source"] == "prior_bias"]
+        if len(pb):
+            self.x[0], self.variance[0] = float(pb["value"].iloc[0]), float(pb["sd"].iloc[0]) ** 2
+        self.Q = np.zeros((self.n + 1, self.n + 1))
+        self.Q[0, 0] = bias_variance
+        self.Q[1:, 1:] = p1 * (correlation(self.nr, self.nc, geom["cell"], p2, smoothness, model) + NUGGET * np.eye(self.n))
+        # distances from the coarse cell's centre in coarse cells
+        rows = np.abs((np.arange(self.r0, self.r1 + 1) + 0.5) / a - self.R - 0.5)[:, None]
+        cols = np.abs((np.arange(self.c0, self.c1 + 1) + 0.5) / a - self.C - 0.5)[None, :]
+        if footprint == "uniform":
+            weights = ((rows < 0.5) & (cols < 0.5)).astype(float)
+        else:
+            square = rows ** 2 + cols ** 2
+            weights = np.where(square <= 1 + 1e-12, np.exp(-square / 2), 0.0)
+        self.coarse_row = np.concatenate([[1.0], weights.ravel() / max(weights.sum(), 1e-300)])
+        self.by_day = dict(iter(obs[obs["source"].isin(["fine", "coarse"])].groupby("date")))
+
+    def start(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.x.copy(), np.diag(self.variance)
+
+    def predict(self, x: np.ndarray, P: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if self.persistence == 1:
+            return x, P + self.Q
+        x, P = x.copy(), self.faded(self.faded(P).T)
+        x[0] *= self.persistence
+        return x, P + self.Q
+
+    def faded(self, P: np.ndarray) -> np.ndarray:
+        """F P for the daily transition F."""
+        P = P.copy()
+        P[0] *= self.persistence
+        return P
+
+    def measured(self, day) -> tuple[np.ndarray, np.ndarray] | None:
+        """Observation matrix and values of a day, None without any."""
+        g = self.by_day.get(day)
+        if g is None:
+            return None
+        src, rr, cc = (g[k].to_numpy() for k in ("source", "row", "col"))
+        fine = (src == "fine") & (rr >= self.r0) & (rr <= self.r1) & (cc >= self.c0) & (cc <= self.c1)
+        coarse = (src == "coarse") & (rr == self.R) & (cc == self.C)
+        m = int(fine.sum())
+        H = np.zeros((m + int(coarse.sum()), self.n + 1))
+        if not len(H):
+            return None
+        H[np.arange(m), 1 + (rr[fine] - self.r0) * self.nc + (cc[fine] - self.c0)] = 1.0
+        H[m:, :] = self.coarse_row
+        values = g["value"].to_numpy(dtype=float)
+        return H, np.concatenate([values[fine], values[coarse]])
+
+
+def run_window(obs: pd.DataFrame, geom: dict, days: list, p1: float, p2: float = LENGTH_SCALE,
+               smooth: bool = False, **settings) -> dict:
+    """Filter (and optionally smooth) one window, a :class:`Window` with these settings.
+
+    Returns the cell block, per-day filtered (and smoothed) means and covariances, and the
     negative log-likelihood of the observations.
     """
-    r0, r1, c0, c1, R, C, a = (int(geom[k]) for k in ("r0", "r1", "c0", "c1", "R", "C", "a"))
-    nr, nc = r1 - r0 + 1, c1 - c0 + 1
-    n = nr * nc
-    index = lambda r, c: 1 + (r - r0) * nc + (c - c0)
-    x = np.full(n + 1, PRIOR_MEAN)
-    var0 = np.full(n + 1, PRIOR_SD ** 2)
-    x[0], var0[0] = BIAS_PRIOR_MEAN, BIAS_PRIOR_SD ** 2
-    prior = obs[obs["source"] == "prior"]
-    for r, c, m, s in zip(prior["row"], prior["col"], prior["value"], prior["sd"]):
-        if r0 <= r <= r1 and c0 <= c <= c1 and m == m and s == s:
-            i = index(r, c)
-            x[i], var0[i] = m, s * s
-    pb = obs[obs["source"] == "prior_bias"]
-    if len(pb):
-        x[0], var0[0] = float(pb["value"].iloc[0]), float(pb["sd"].iloc[0]) ** 2
-    P = np.diag(var0)
-    Q = np.zeros((n + 1, n + 1))
-    Q[0, 0] = BIAS_VARIANCE
-    Q[1:, 1:] = p1 * (correlation(nr, nc, geom["cell"], p2, SMOOTHNESS, model) + NUGGET * np.eye(n))
-    children = np.zeros(n + 1)
-    for r in range(R * a, R * a + a):
-        for c in range(C * a, C * a + a):
-            if r0 <= r <= r1 and c0 <= c <= c1:
-                children[index(r, c)] = 1.0
-    if children.sum() > 0:
-        children /= children.sum()
-    children[0] = 1.0
-    data = obs[obs["source"].isin(["fine", "coarse"])]
-    by_day = {d: g for d, g in data.groupby("date")}
+    window = Window(obs, geom, p1, p2, **settings)
+    x, P = window.start()
     xs_pred, Ps_pred, xs, Ps = [], [], [], []
     nll = 0.0
     for day in days:
-        P = P + Q
-        xs_pred.append(x.copy())
-        Ps_pred.append(P.copy())
-        g = by_day.get(day)
-        if g is not None and len(g):
-            src = g["source"].to_numpy()
-            rr = g["row"].to_numpy()
-            cc = g["col"].to_numpy()
-            vv = g["value"].to_numpy(dtype=float)
-            fine = (src == "fine") & (rr >= r0) & (rr <= r1) & (cc >= c0) & (cc <= c1)
-            crs = (src == "coarse") & (rr == R) & (cc == C)
-            idx = 1 + (rr[fine] - r0) * nc + (cc[fine] - c0)
-            m_f, m_c = len(idx), int(crs.sum())
-            if m_f + m_c:
-                H = np.zeros((m_f + m_c, n + 1))
-                H[np.arange(m_f), idx] = 1.0
-                H[m_f:, :] = children
-                ys = np.concatenate([vv[fine], vv[crs]])
-                e = ys - H @ x
-                PHt = P @ H.T
-                S = _sym(H @ PHt + ERROR_VARIANCE * np.eye(len(ys)))
-                L = np.linalg.cholesky(S)
-                sol = np.linalg.solve(L, e)
-                nll += float(np.sum(np.log(np.diag(L))) + 0.5 * sol @ sol)
-                K = np.linalg.solve(L.T, np.linalg.solve(L, PHt.T)).T
-                x = x + K @ e
-                P = _sym(P - K @ PHt.T)
-        xs.append(x.copy())
-        Ps.append(P.copy())
-    out = {"n": n, "nr": nr, "nc": nc, "r0": r0, "c0": c0, "filtered": (xs, Ps), "nll": nll}
+        x, P = window.predict(x, P)
+        xs_pred.append(x)
+        Ps_pred.append(P)
+        found = window.measured(day)
+        if found:
+            H, ys = found
+            e = ys - H @ x
+            PHt = P @ H.T
+            S = _sym(H @ PHt + window.error_variance * np.eye(len(ys)))
+            L = np.linalg.cholesky(S)
+            sol = np.linalg.solve(L, e)
+            nll += float(np.sum(np.log(np.diag(L))) + 0.5 * sol @ sol)
+            K = np.linalg.solve(L.T, np.linalg.solve(L, PHt.T)).T
+            x = x + K @ e
+            P = _sym(P - K @ PHt.T)
+        xs.append(x)
+        Ps.append(P)
+    out = {"n": window.n, "nr": window.nr, "nc": window.nc, "r0": window.r0, "c0": window.c0, "filtered": (xs, Ps), "nll": nll}
     if smooth:
         sx, sP = [None] * len(days), [None] * len(days)
         sx[-1], sP[-1] = xs[-1], Ps[-1]
         for t in range(len(days) - 2, -1, -1):
-            # Transition F = I, so the gain is P_t Fᵀ (P⁻_{t+1})⁻¹ = P_t (P⁻_{t+1})⁻¹.
-            Cg = np.linalg.solve(Ps_pred[t + 1], Ps[t]).T
+            # the gain is P_t Fᵀ (P⁻_{t+1})⁻¹
+            Cg = np.linalg.solve(Ps_pred[t + 1], window.faded(Ps[t])).T
             sx[t] = xs[t] + Cg @ (sx[t + 1] - xs_pred[t + 1])
             sP[t] = _sym(Ps[t] + Cg @ (sP[t + 1] - Ps_pred[t + 1]) @ Cg.T)
         out["smoothed"] = (sx, sP)
     return out
 
 
+def smoothed_days(window: Window, days: list):
+    """(day, mean, standard deviation) of the state given the observations of all days, latest day first.
+
+    Covariances are kept at about the square root of the number of days only and those between worked out
+    again, so a span of years fits in a task.  What later observations add is carried back as the gradient
+    and curvature of their likelihood, which takes no inverse of a covariance.
+    """
+    stride = max(1, math.isqrt(len(days)))
+    kept = []
+    x, P = window.start()
+    for k, day in enumerate(days):
+        if k % stride == 0:
+            kept.append((x, P))
+        x, P, _ = _assimilated(window, day, x, P)
+    gradient, curvature = np.zeros(window.n + 1), None
+    for part in range(len(kept) - 1, -1, -1):
+        x, P = kept.pop()
+        steps = []
+        for day in days[part * stride:(part + 1) * stride]:
+            x, P, seen = _assimilated(window, day, x, P)
+            steps.append((day, x, P, seen))
+        while steps:
+            day, x, P, seen = steps.pop()
+            variance = np.diag(P)
+            if curvature is not None:
+                variance = variance - ((P @ curvature) * P).sum(1)
+            yield day, x - P @ gradient, np.sqrt(np.clip(variance, 0, None))
+            if seen:
+                H, K, inverse, e = seen
+                gradient = gradient - H.T @ (K.T @ gradient + inverse @ e)
+                inner = inverse
+                if curvature is None:
+                    curvature = np.zeros_like(P)
+                else:
+                    G = curvature @ K
+                    inner = inverse + K.T @ G
+                    GH = G @ H
+                    curvature = curvature - GH - GH.T
+                curvature = _sym(curvature + H.T @ inner @ H)
+            if window.persistence != 1:
+                gradient = gradient * np.where(np.arange(window.n + 1) == 0, window.persistence, 1.0)
+                curvature = curvature if curvature is None else window.faded(window.faded(curvature).T)
+
+
+def _assimilated(window: Window, day, x: np.ndarray, P: np.ndarray):
+    """State after a day, and the day's observation matrix, gain, inverse innovation covariance and innovations."""
+    x, P = window.predict(x, P)
+    found = window.measured(day)
+    if not found:
+        return x, P, None
+    H, ys = found
+    PHt = P @ H.T
+    e = ys - H @ x
+    inverse = _sym(np.linalg.inv(_sym(H @ PHt + window.error_variance * np.eye(len(ys)))))
+    K = PHt @ inverse
+    return x + K @ e, _sym(P - K @ PHt.T), (H, K, inverse, e)
+
+
 def cell_frame(result: dict, mean: np.ndarray, cov: np.ndarray) -> pd.DataFrame:
     nr, nc, r0, c0 = result["nr"], result["nc"], result["r0"], result["c0"]
     rr, cc = np.meshgrid(np.arange(nr) + r0, np.arange(nc) + c0, indexing="ij")
@@ -204,6 +296,33 @@ def smooth_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return out[KEYS + ["date", "row", "col", "mean", "sd", "bias_mean", "bias_sd"]]
 
 
+def series_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Means and SDs of the window's own fine cells on every day, given all observations of the span."""
+    first = pdf.iloc[0]
+    window = Window(pdf, _geom(first), float(first["p1"]))
+    rows, cols = (v.ravel() for v in np.meshgrid(np.arange(window.nr) + window.r0, np.arange(window.nc) + window.c0, indexing="ij"))
+    owner = lambda cells: np.maximum((cells - 1) // int(first["a"]), 0)
+    own = (owner(rows) == window.R) & (owner(cols) == window.C)
+    frames = [pd.DataFrame({"date": day, "row": rows[own], "col": cols[own], "mean": mean[1:][own], "sd": sd[1:][own]})
+              for day, mean, sd in smoothed_days(window, _days(first["fusion_start"], first["target_date"]))]
+    out = pd.concat(frames, ignore_index=True)
+    return out.assign(tile=first["tile"], variable=first["variable"])[["tile", "date", "variable", "row", "col", "mean", "sd"]]
+
+
+def settings_group(settings: dict):
+    """The filter under each named setting: keyword arguments of :class:`Window`, of which ``p1`` replaces the window's own."""
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
+        days = _days(first["fusion_start"], first["target_date"])
+        frames = []
+        for name, changes in settings.items():
+            res = run_window(pdf, _geom(first), days, **{"p1": float(first["p1"]), **changes})
+            xs, Ps = res["filtered"]
+            frames.append(cell_frame(res, xs[-1], Ps[-1]).assign(setting=name, **{k: first[k] for k in KEYS}))
+        return pd.concat(frames, ignore_index=True)[["setting", *KEYS, "row", "col", "mean", "sd"]]
+    return fn
+
+
 def likelihood_group(candidates):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.iloc[0]

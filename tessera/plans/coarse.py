@@ -22,19 +22,19 @@ from tessera.sources.decode import coarse_cells
 from tessera.sources.tables import Tables
 
 
-def _raw_cells(t: Tables) -> DataFrame:
+def raw_cells(t: Tables) -> DataFrame:
     return coarse_cells(t.coarse_granules, ["VNP09GA"])
 
 
 def solar_zenith_grid(spark: SparkSession, base_dir: str, hour: float = 12.0) -> DataFrame:
     """Solar zenith per decoded raw coarse cell and date at a local solar hour."""
-    cells = _raw_cells(Tables(spark, base_dir)).select("tile", "date", "grid", "row", "col").distinct()
+    cells = raw_cells(Tables(spark, base_dir)).select("tile", "date", "grid", "row", "col").distinct()
     return solar_zenith_cells(cells, hour)
 
 
 def regrid_cubic(spark: SparkSession, base_dir: str, layer: str = "SensorZenith") -> DataFrame:
     """Cubic upsampling of a 1 km raw coarse layer onto the 500 m cells with reflectance."""
-    cells = _raw_cells(Tables(spark, base_dir))
+    cells = raw_cells(Tables(spark, base_dir))
     src = cells.filter((F.col("layer") == layer) & (F.col("grid") == "1km")) \
         .select("tile", "date", "row", "col", "value")
     up = upsample_cubic(src, ["tile", "date"])
@@ -99,7 +99,7 @@ def attach_aerosol(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def atmosphere_cells(t: Tables) -> DataFrame:
     """Imputed aot and 10:30 solar zenith per 1 km raw coarse cell and date."""
-    cells = _raw_cells(t).filter(F.col("grid") == "1km").select("tile", "date", "grid", "row", "col").distinct()
+    cells = raw_cells(t).filter(F.col("grid") == "1km").select("tile", "date", "grid", "row", "col").distinct()
     sza = solar_zenith_cells(cells, 10.5)
     aot = atm.aerosol_at_overpass(t.aerosol_samples)
     joined = sza.join(aot, ["tile", "date", "row", "col"], "left")

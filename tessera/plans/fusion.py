@@ -111,15 +111,40 @@ def window_groups(t: Tables, job_rows: DataFrame | None = None, buffer: float =
     t = products.imagery_of(t, rng)
     obs = window_observations(products.aligned_inputs(t, job_rows=j, ranges=rng), t.utm_tiles, buffer).select(
         *kalman.KEYS, "source", "date", "row", "col", "value", F.lit(None).cast("double").alias("sd"), "csize", "n_fine")
-    obs = obs.unionByName(windows.select(
-        *kalman.KEYS, "csize", "n_fine", F.lit("window").alias("source"), F.lit(None).cast("date").alias("date"),
-        F.col("win_row").alias("row"), F.col("win_col").alias("col"),
-        *(F.lit(None).cast("double").alias(name) for name in ("value", "sd"))))
+    obs = obs.unionByName(window_rows(windows))
     if state is not None:
         obs = obs.unionByName(_prior_rows(prior_rows, state, windows))
     var = products.variances(t, j).select("tile", "target_date", "variable", F.col("row").alias("win_row"),
                                          F.col("col").alias("win_col"), F.col("variance").alias("p1"))
-    x = obs.join(var, ["tile", "target_date", "variable", "win_row", "win_col"], "left").join(runs, kalman.RUN, "left")
+    return with_geometry(obs, var, runs, buffer)
+
+
+def window_rows(windows: DataFrame) -> DataFrame:
+    """A row of source ``window`` for each window, so that unobserved ones are predicted too."""
+    return windows.select(
+        *kalman.KEYS, "csize", "n_fine", F.lit("window").alias("source"), F.lit(None).cast("date").alias("date"),
+        F.col("win_row").alias("row"), F.col("win_col").alias("col"),
+        *(F.lit(None).cast("double").alias(name) for name in ("value", "sd")))
+
+
+def span_groups(t: Tables, ranges: DataFrame, windows: DataFrame, inputs: DataFrame, coarse_values: DataFrame) -> DataFrame:
+    """Rows of :func:`window_groups` for runs that belong to no job and start from the default prior.
+
+    ``ranges`` has tile, target_date, prior_date (NULL), fusion_start and end_date; ``windows`` the windows' keys
+    with csize and n_fine; variances follow ``coarse_values`` over each run's days.
+    """
+    days = products.job_days(t, ranges, ranges)
+    var = products.variances(t, coarse_values=coarse_values, days=days.select("tile", "target_date", "date")).select(
+        "tile", "target_date", "variable", F.col("row").alias("win_row"), F.col("col").alias("win_col"), F.col("variance").alias("p1"))
+    obs = window_observations(inputs, t.utm_tiles).join(windows.select(*kalman.KEYS), kalman.KEYS, "left_semi").select(
+        *kalman.KEYS, "source", "date", "row", "col", "value", F.lit(None).cast("double").alias("sd"), "csize", "n_fine")
+    return with_geometry(obs.unionByName(window_rows(windows)), var,
+                         products.with_prior_key(ranges).select(*kalman.RUN, "fusion_start"))
+
+
+def with_geometry(rows: DataFrame, variances: DataFrame, runs: DataFrame, buffer: float = BUFFER) -> DataFrame:
+    """Window rows with what the filter needs to know of their window and run."""
+    x = rows.join(variances, ["tile", "target_date", "variable", "win_row", "win_col"], "left").join(runs, kalman.RUN, "left")
     r0, r1 = _window_bounds(F.col("win_row"), None, "n_fine", buffer)
     c0, c1 = _window_bounds(F.col("win_col"), None, "n_fine", buffer)
     return x.select(
@@ -215,14 +240,13 @@ def daily_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return window_groups(t, one_job_a_day(products.pending_jobs(t)))
 
 
-def owned(cells: DataFrame) -> DataFrame:
-    """The rows whose window owns their fine cell.
+def owner(cell: str):
+    """On one axis, the window that owns fine cell c: max(0, floor((c - 1) / a)) with ``a`` fine cells to a coarse one."""
+    return F.greatest(F.floor((F.col(cell) - 1) / F.round(_coarse_size() / FINE)), F.lit(0)).cast("int")
 
-    On each axis, with ``a`` fine cells to a coarse one, cell c belongs to window
-    max(0, floor((c - 1) / a)); no other window's value stands in for it.
-    """
-    a = F.round(F.when(F.col("variable") == "NDVI", COARSE["NDVI"]).otherwise(COARSE["albedo"]) / FINE)
-    owner = lambda cell: F.greatest(F.floor((F.col(cell) - 1) / a), F.lit(0))
+
+def owned(cells: DataFrame) -> DataFrame:
+    """The rows whose window owns their fine cell; no other window's value stands in for it."""
     return cells.filter((F.col("win_row") == owner("row")) & (F.col("win_col") == owner("col")))
 
 

@@ -12,7 +12,7 @@ from tessera.operators.kalman import RUN
 from tessera.operators.masks import harmonize_fine, mask_fine
 from tessera.operators.tiles import cover, source_tiles
 from tessera.plans import coarse, jobs
-from tessera.sources.tables import Tables, broadcast_if_few, materialized, read_or_empty
+from tessera.sources.tables import Tables, broadcast_if_few, materialized
 
 # Narrowband-to-broadband albedo for blue, green, red, NIR, SWIR1, SWIR2 and the
 # offset (Liang 2001, Landsat); fine albedo coefficients are a caller parameter.
@@ -207,13 +207,14 @@ def job_days(t: Tables, job_rows: DataFrame | None = None, ranges: DataFrame | N
 
 
 def aligned_inputs(t: Tables, calibrate: bool = False, job_rows: DataFrame | None = None,
-                   ranges: DataFrame | None = None) -> DataFrame:
+                   ranges: DataFrame | None = None, coarse_values: DataFrame | None = None) -> DataFrame:
     """Screened coarse and fine inputs of each run and variable over its fusion days.
 
+    Coarse values are those of :func:`nrt_mosaic` unless given.
     Exact zeros become missing; a day without any valid coarse value keeps no fine rows.
     """
     days = job_days(t, job_rows, ranges)
-    m = nrt_mosaic(t).select("tile", "date", "variable", "row", "col", "value")
+    m = (nrt_mosaic(t) if coarse_values is None else coarse_values).select("tile", "date", "variable", "row", "col", "value")
     fine = t.shared("fine_series", lambda: fine_series(t.fine_chunks))
     if calibrate:
         fine = calibrated(fine, m).select("tile", "date", "variable", "row", "col", "value")
@@ -236,13 +237,18 @@ def fusion_inputs(spark: SparkSession, base_dir: str, calibrate: bool = False) -
     return aligned_inputs(imagery_of(t, ranges), calibrate, j, ranges).drop("prior").distinct()
 
 
-def variances(t: Tables, job_rows: DataFrame | None = None) -> DataFrame:
-    """Per job, variable and coarse cell: n_eff-scaled variance of consecutive-day differences."""
-    j = job_rows if job_rows is not None else pending_jobs(t)
-    days = j.select("tile", "target_date").distinct().select(
-        "tile", "target_date",
-        F.explode(F.sequence(F.date_sub("target_date", jobs.SPINUP_DAYS), F.col("target_date"))).alias("date"))
-    m = nrt_mosaic(t).select("tile", "date", "variable", "row", "col", "value")
+def variances(t: Tables, job_rows: DataFrame | None = None, coarse_values: DataFrame | None = None,
+              days: DataFrame | None = None) -> DataFrame:
+    """Per job, variable and coarse cell: n_eff-scaled variance of consecutive-day differences.
+
+    ``days`` (tile, target_date, date) replaces the spin-up days of the jobs, ``coarse_values`` the mosaic.
+    """
+    if days is None:
+        j = job_rows if job_rows is not None else pending_jobs(t)
+        days = j.select("tile", "target_date").distinct().select(
+            "tile", "target_date",
+            F.explode(F.sequence(F.date_sub("target_date", jobs.SPINUP_DAYS), F.col("target_date"))).alias("date"))
+    m = (nrt_mosaic(t) if coarse_values is None else coarse_values).select("tile", "date", "variable", "row", "col", "value")
     x = days.join(m, ["tile", "date"])
     w = Window.partitionBy("tile", "target_date", "variable", "row", "col").orderBy("date")
     prev_v, prev_d = F.lag("value").over(w), F.lag("date").over(w)
@@ -293,45 +299,3 @@ def effective_sample_size(spark: SparkSession, base_dir: str, length: float = 2.
     v = v.withColumn("a", a)
     sizes = v.select("a").distinct().withColumn("n_eff", n_eff_column(F.col("a"), F.lit(length), smoothness))
     return v.join(F.broadcast(sizes), "a").select("tile", "target_date", "variable", "row", "col", "a", "n_eff")
-
-
-# The 22 layers of a complete corrected coarse product per tile and date.
-NRT_LAYERS = ["NDVI", "albedo", "NBAR_I1", "NBAR_I2"] + [f"{k}_{b}" for k in ("WSA", "BSA")
-                                                       for b in ("M1", "M2", "M3", "M4", "M5", "M7", "M8", "M10", "M11")]
-
-
-NRT_LAYER_SCHEMA = "tile string, date date, grid string, layer string, row int, col int, value double"
-ROWS_PER_FILE = 300  # grid rows of a tile-day
-
-
-def nrt_layers(t: Tables) -> DataFrame:
-    """The corrected coarse product as long layers: tile, date, grid, layer, row, col, value."""
-    scr = coarse.brdf.screen(coarse.rolling_brdf_fit(t))
-    nbar = scr.filter(F.col("band").isin("I1", "I2")).select(
-        "tile", "date", "grid", F.concat(F.lit("NBAR_"), F.col("band")).alias("layer"), "row", "col",
-        F.col("nbar").alias("value"))
-    m = scr.filter((F.col("grid") == "1km") & ~F.col("band").isin("I1", "I2"))
-    ws = m.select("tile", "date", "grid", "row", "col", F.inline(F.array(
-        F.struct(F.concat(F.lit("WSA_"), F.col("band")).alias("layer"), F.col("wsa").alias("value")),
-        F.struct(F.concat(F.lit("BSA_"), F.col("band")).alias("layer"), F.col("bsa").alias("value")))))
-    prod = coarse.nrt_product_cells(t).select("tile", "date", "grid", F.col("variable").alias("layer"), "row",
-                                               "col", "value")
-    cols = ["tile", "date", "grid", "layer", "row", "col", "value"]
-    return prod.select(*cols).unionByName(nbar.select(*cols)).unionByName(ws.select(*cols))
-
-
-def write_nrt_layers(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Write the 22 corrected coarse layers per tile and date, skipping tile-days already complete.
-
-    Completeness is read back from ``out_dir`` (22 distinct layers for a tile and
-    date); new tile-days are written with dynamic partition overwrite, each by
-    several tasks.  Returns the tile-days written.
-    """
-    stored = read_or_empty(spark, out_dir, NRT_LAYER_SCHEMA)
-    done = stored.groupBy("tile", "date").agg(F.countDistinct("layer").alias("n")).filter(
-        F.col("n") == len(NRT_LAYERS)).select("tile", "date")
-    # stored first, as the write replaces files that the rows to write are chosen by
-    layers = materialized(nrt_layers(Tables(spark, base_dir)).join(done, ["tile", "date"], "left_anti"))
-    layers.repartition("tile", "date", F.floor(F.col("row") / ROWS_PER_FILE)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("tile", "date").parquet(out_dir)
-    return layers.select("tile", "date").distinct()
