@@ -56,21 +56,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         F.col(id_column).alias("id"), words(F.col(text_column)).alias("words"))
     windows = materialized(item_windows(benchmark, item_column, item_text_column, window))
     # one row for each length there is, at most ``window``
-    lengths = windows.groupBy("length").agg(F.count("*").alias("n")).orderBy("length").collect()
-
+    sizes = {r.length: r.n for r in windows.groupBy("length").agg(F.count("*").alias("n")).orderBy("length").collect()}
+
+    # runs of every length from every word, so the texts are read once whatever lengths the items have
+    shortest = min(sizes, default=window)
+    runs = rows.where(F.size("words") >= shortest).select(
+        "id", "words", F.explode(F.sequence(F.lit(1), F.size("words") - shortest + 1)).alias("at"))
+    if len(sizes) > 1:
+        runs = runs.select("*", F.explode(F.array(*map(F.lit, sizes))).alias("run")).where(
+            F.col("at") + F.col("run") <= F.size("words") + 1)
+    else:
+        runs = runs.withColumn("run", F.lit(shortest))
+    run_words = F.slice("words", F.col("at"), F.col("run"))
+    runs = runs.withColumn("run_key", F.xxhash64(run_words))
     found = None
-    for length, n in lengths:
-        runs = rows.where(F.size("words") >= length).select(
-            "id", "words", F.explode(F.sequence(F.lit(1), F.size("words") - length + 1)).alias("at"))
-        runs = runs.withColumn("run_key", F.xxhash64(F.slice("words", F.col("at"), length)))
-        blocks = -(-n // BLOCK_WINDOWS)  # a benchmark too large to broadcast at once goes in blocks
-        for block in range(blocks):
-            part = windows.where((F.col("length") == length) & (F.pmod("key", F.lit(blocks)) == block))
-            hits = runs.join(
-                F.broadcast(part.drop("length")),
-                (F.col("run_key") == F.col("key")) & (F.slice("words", F.col("at"), length) == F.col("window")),
-            ).select("id", F.sequence(F.col("at"), F.col("at") + length - 1).alias("places"), "items")
-            found = hits if found is None else found.unionAll(hits)
+    blocks = -(-sum(sizes.values()) // BLOCK_WINDOWS)  # a benchmark too large to broadcast at once goes in blocks
+    for block in range(blocks):
+        part = windows.where(F.pmod("key", F.lit(blocks)) == block).drop("length")
+        hits = runs.join(F.broadcast(part), (F.col("run_key") == F.col("key")) & (run_words == F.col("window"))).select(
+            "id", F.sequence(F.col("at"), F.col("at") + F.col("run") - 1).alias("places"), "items")
+        found = hits if found is None else found.unionAll(hits)
 
     counts = rows.select("id", F.size("words").cast("long").alias("n_words"))
     distinct = lambda name: F.array_distinct(F.flatten(F.collect_list(name)))
