@@ -46,3 +46,10 @@ def test_stream_with_late_rows_and_restart_equals_batch(spark, data_root, folder
     streamed = _rows(spark.read.parquet(os.path.join(work, "brdf")))
     batch = _rows(coarse.rolling_brdf(spark, base))
     assert streamed == batch
+
+
+def test_stream_reads_tables_stored_as_folders(spark, small_dir, tmp_path):
+    granules = read_table(spark, small_dir, "coarse_granules").filter("product = 'VNP09GA' and date < '2024-02-06'")
+    granules.repartition(3).write.parquet(str(tmp_path / "coarse_granules.parquet"))
+    streamed = _rows(brdf_stream.stream_brdf(spark, str(tmp_path)))
+    assert streamed and streamed == _rows(coarse.rolling_brdf(spark, str(tmp_path)))
