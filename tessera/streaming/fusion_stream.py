@@ -26,9 +26,11 @@ from tessera.plans import fusion, jobs, products
 from tessera.schemas import RUN_REQUESTS
 from tessera.session import configure, scratch_folder
 from tessera.sources.archive import existing_products
-from tessera.sources.tables import Tables, materialized, read_or_empty
+from tessera.sources.tables import Tables, materialized, read_or_empty, stream_path
 
 STATE_SCHEMA = "tile string, variable string, date date, kind string, row int, col int, mean double, sd double"
+PRODUCT_SCHEMA = ("product_id string, tile string, date date, row int, col int, ndvi float, ndvi_uq float, albedo float, "
+                  "albedo_uq float")
 
 
 def run_chained(t: Tables, requests: DataFrame, work_dir: str, as_of=None) -> None:
@@ -71,14 +73,14 @@ def run_chained(t: Tables, requests: DataFrame, work_dir: str, as_of=None) -> No
         s.unpersist()
 
 
-def start(spark: SparkSession, base_dir: str, work_dir: str, request_glob: str = "run_requests*.parquet",
+def start(spark: SparkSession, base_dir: str, work_dir: str, request_tables: str = "run_requests*",
           files_per_trigger: int | None = None, as_of=None):
-    """Start the request stream; imagery and archive tables are read from ``base_dir`` per batch."""
+    """Start the stream over the tables whose names match ``request_tables``; imagery and archive tables are read from ``base_dir`` per batch."""
     configure(spark)
-    reader = spark.readStream.schema(RUN_REQUESTS).option("pathGlobFilter", request_glob)
+    reader = spark.readStream.schema(RUN_REQUESTS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(base_dir)
+    stream = reader.parquet(stream_path(base_dir, request_tables))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         run_chained(Tables(spark, base_dir), df, work_dir, as_of)
@@ -90,6 +92,6 @@ def start(spark: SparkSession, base_dir: str, work_dir: str, request_glob: str =
 def stream_fusion(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the request stream to completion and return the chained products."""
     work_dir = work_dir or scratch_folder(spark, "stream-fusion")
-    start(spark, base_dir, work_dir, request_glob="run_requests.parquet").awaitTermination()
-    return spark.read.parquet(os.path.join(work_dir, "products")).select(
+    start(spark, base_dir, work_dir, request_tables="run_requests").awaitTermination()
+    return read_or_empty(spark, os.path.join(work_dir, "products"), PRODUCT_SCHEMA).select(
         "product_id", "tile", "date", "row", "col", "ndvi", "ndvi_uq", "albedo", "albedo_uq")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import coarse
 from tessera.sources.tables import read_table
-from tessera.streaming import brdf_stream
+from tessera.streaming import brdf_stream, fusion_stream
 
 KEY = ["tile", "grid", "row", "col", "band", "date"]
 
@@ -53,3 +53,13 @@ def test_stream_reads_tables_stored_as_folders(spark, small_dir, tmp_path):
     granules.repartition(3).write.parquet(str(tmp_path / "coarse_granules.parquet"))
     streamed = _rows(brdf_stream.stream_brdf(spark, str(tmp_path)))
     assert streamed and streamed == _rows(coarse.rolling_brdf(spark, str(tmp_path)))
+
+
+def test_fusion_stream_takes_requests_stored_as_folders(spark, small_dir, tmp_path, monkeypatch):
+    requests = read_table(spark, small_dir, "run_requests")
+    requests.repartition(3).write.parquet(str(tmp_path / "run_requests.parquet"))
+    taken = []
+    monkeypatch.setattr(fusion_stream, "run_chained",
+                        lambda t, batch, work_dir, as_of: taken.extend(r.request_id for r in batch.collect()))
+    assert fusion_stream.stream_fusion(spark, str(tmp_path), str(tmp_path / "work")).count() == 0
+    assert taken and sorted(taken) == sorted(r.request_id for r in requests.collect())
