@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.masks import mask_coarse, mask_fine
 from tessera.schemas import COARSE_GRANULES, FINE_CHUNKS
+from tessera.sources import decode
 from tessera.sources.decode import coarse_cells, coarse_winners, fine_cells
 
 T = dt.datetime(2024, 2, 5, 18, 30)
@@ -77,3 +78,12 @@ def test_first_arrived_granule_wins(spark):
     assert sorted(c.dn for c in cells) == [1, 2]
     assert {c.granule for c in cells} == {early}
     assert df.filter(F.col("chunk_id") == 3).count() == 1
+
+
+def test_decoding_partitions_follow_the_decoded_values(spark, monkeypatch):
+    rows = [fine_row(f"c{i}", "B04", i, 0, [100] * 50) for i in range(200)]
+    stored = spark.createDataFrame(rows, FINE_CHUNKS)
+    tasks = lambda: decode.fine_segments(stored).select(F.spark_partition_id().alias("task")).distinct().count()
+    few = tasks()
+    monkeypatch.setattr(decode, "VALUES_PER_TASK", 250)
+    assert few <= spark.sparkContext.defaultParallelism and tasks() > 20
