@@ -81,7 +81,7 @@ def test_first_arrived_granule_wins(spark):
 
 
 def test_decoding_partitions_follow_the_decoded_values(spark, monkeypatch):
-    rows = [fine_row(f"c{i}", "B04", i, 0, [100] * 50) for i in range(200)]
+    rows = [fine_row(i, "B04", i, 0, [100] * 50) for i in range(200)]
     stored = spark.createDataFrame(rows, FINE_CHUNKS)
     tasks = lambda: decode.fine_segments(stored).select(F.spark_partition_id().alias("task")).distinct().count()
     few = tasks()
