@@ -217,3 +217,22 @@ def test_unobserved_windows_equal_the_filter(spark):
     assert np.allclose(found[numbers].astype(float), expected[numbers].astype(float), atol=1e-10)
     fit = kalman.fit_group(groups.toPandas()).iloc[0]
     assert not fit["converged"] and np.isnan(fit["p1"])
+
+
+def test_cells_that_nobody_sees_or_wants_change_no_result():
+    day = lambda d: dt.date(2024, 2, d)
+    obs = pd.DataFrame([("fine", day(2), 3, 4, 0.35, None), ("fine", day(3), 12, 9, 0.31, None), ("coarse", day(4), 1, 1, 0.4, None)],
+                       columns=["source", "date", "row", "col", "value", "sd"])
+    geom = {"r0": 5, "r1": 15, "c0": 5, "c1": 15, "R": 1, "C": 1, "a": 7, "cell": 70.0}
+    days = [day(d) for d in range(1, 7)]
+    full = kalman.run_window(obs, geom, days, 1e-3)
+    for wanted in (([5, 15], [6, 15]), ([], [])):
+        window = kalman.Window(obs, geom, 1e-3, wanted=wanted)
+        assert window.n == 49 + len(wanted[0])
+        mean, variance = kalman.last_day(window, days, kalman.observed_days(window, days))
+        cells = [(r - 5) * 11 + c - 5 for r, c in zip(*wanted)]
+        places = window.place[cells] if cells else []
+        for cell, place in zip(cells, places):
+            assert abs(mean[place] - full["filtered"][0][-1][1 + cell]) < 1e-10
+            assert abs(variance[place] - full["filtered"][1][-1][1 + cell, 1 + cell]) < 1e-10
+        assert abs(kalman.likelihood(window, days, kalman.observed_days(window, days)) - full["nll"]) < 1e-8
