@@ -236,3 +236,18 @@ def test_cells_that_nobody_sees_or_wants_change_no_result():
             assert abs(mean[place] - full["filtered"][0][-1][1 + cell]) < 1e-10
             assert abs(variance[place] - full["filtered"][1][-1][1 + cell, 1 + cell]) < 1e-10
         assert abs(kalman.likelihood(window, days, kalman.observed_days(window, days)) - full["nll"]) < 1e-8
+
+
+def test_markov_covariance_makes_one_matrix_for_each_window_shape(spark, monkeypatch):
+    rows = [("T", "NDVI", "window", i, 0, 3 * i, 3 * i + 2, 0, 1 + i // 3) for i in range(4)]
+    windows = spark.createDataFrame(rows, "tile string, variable string, source string, win_row int, win_col int, r0 int, r1 int, c0 int, c1 int")
+    monkeypatch.setattr(fusion, "daily_groups", lambda *_: windows)
+    found = fusion.markov_covariance(spark, "", 2.0, 0.9).toPandas()
+    assert len(found) == 3 * 36 + 81
+    for _, _, _, i, _, r0, r1, c0, c1 in rows:
+        cells = [(r, c) for r in range(r0, r1 + 1) for c in range(c0, c1 + 1)]
+        near = np.array([[float(a != b and max(abs(a[0] - b[0]), abs(a[1] - b[1])) <= 1) for b in cells] for a in cells])
+        expected = np.linalg.inv((np.diag(near.sum(1)) - 0.9 * near) / 2.0)
+        own = {(r.row_i, r.col_i, r.row_j, r.col_j): r.cov for r in found[found.win_row == i].itertuples()}
+        assert len(own) == len(cells) ** 2
+        assert all(abs(own[a + b] - expected[m, n]) < 1e-9 for m, a in enumerate(cells) for n, b in enumerate(cells))
