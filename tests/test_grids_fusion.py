@@ -251,3 +251,21 @@ def test_markov_covariance_makes_one_matrix_for_each_window_shape(spark, monkeyp
         own = {(r.row_i, r.col_i, r.row_j, r.col_j): r.cov for r in found[found.win_row == i].itertuples()}
         assert len(own) == len(cells) ** 2
         assert all(abs(own[a + b] - expected[m, n]) < 1e-9 for m, a in enumerate(cells) for n, b in enumerate(cells))
+
+
+@pytest.mark.parametrize("model", ["matern", "sqexp"])
+def test_joint_likelihood_equals_that_of_the_filter(model):
+    day = lambda d: dt.date(2024, 2, d)
+    obs = pd.DataFrame([("fine", day(2), 3, 4, 0.35, None), ("fine", day(2), 6, 7, 0.33, None), ("fine", day(3), 12, 9, 0.31, None),
+                        ("coarse", day(3), 1, 1, 0.4, None), ("fine", day(5), 6, 7, 0.29, None), ("coarse", day(5), 1, 1, 0.38, None),
+                        ("prior", day(1), 6, 7, 0.5, 0.02), ("prior_bias", day(1), 1, 1, 0.05, 0.01)],
+                       columns=["source", "date", "row", "col", "value", "sd"])
+    geom = {"r0": 5, "r1": 15, "c0": 5, "c1": 15, "R": 1, "C": 1, "a": 7, "cell": 70.0}
+    days = [day(d) for d in range(1, 7)]
+    for wanted in (None, ((), ())):
+        window = kalman.Window(obs, geom, 1e-3, model=model, wanted=wanted)
+        observed = kalman.observed_days(window, days)
+        joint = kalman.joint_likelihood(window, observed)
+        for p1, p2 in ((1e-3, 200.0), (1e-5, 90.0), (0.1, 500.0)):
+            window.innovate(p1, p2)
+            assert joint(p1, p2) == pytest.approx(kalman.likelihood(window, days, observed), abs=1e-6)
