@@ -269,3 +269,17 @@ def test_joint_likelihood_equals_that_of_the_filter(model):
         for p1, p2 in ((1e-3, 200.0), (1e-5, 90.0), (0.1, 500.0)):
             window.innovate(p1, p2)
             assert joint(p1, p2) == pytest.approx(kalman.likelihood(window, days, observed), abs=1e-6)
+
+
+def test_spatial_covariance_spreads_pairs_over_tasks(spark, monkeypatch):
+    day = dt.date(2024, 2, 10)
+    rows = [("T", day, "NDVI", source, i, 0, 1e-3, 3 * i, 3 * i + 1, 0, 1) for i in range(6) for source in ("window", "fine")]
+    windows = spark.createDataFrame(rows, "tile string, target_date date, variable string, source string, win_row int, win_col int, "
+                                          "p1 double, r0 int, r1 int, c0 int, c1 int")
+    monkeypatch.setattr(fusion, "daily_groups", lambda *_: windows)
+    monkeypatch.setattr(fusion, "PAIRS_PER_TASK", 12)
+    found = fusion.spatial_covariance(spark, "")
+    assert found.rdd.getNumPartitions() == 8  # 6 windows of 4 x 4 pairs
+    cells = found.collect()
+    assert len(cells) == len({tuple(r)[:9] for r in cells}) == 96
+    assert all(r["cov"] == pytest.approx(1e-3) for r in cells if (r.row_i, r.col_i) == (r.row_j, r.col_j))
