@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ def held(key: Hashable, build: Callable[[], Any]) -> Any:
 def release() -> None:
     """Drop what earlier tasks left in this process; called by tasks that need the memory for themselves."""
     _held.clear()
+    pa.default_memory_pool().release_unused()  # Arrow keeps what earlier tasks freed
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:

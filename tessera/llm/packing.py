@@ -25,7 +25,8 @@ from tessera.sources.tables import broadcast_if_few, materialized
 
 KEPT_BYTES = 150_000_000  # of words and their ids, per worker
 WORD_BYTES = 150  # what Python adds to each
-TEXT_BYTES = 4_000_000  # encoded at once, or one longer text
+WORDS_AT_ONCE = 10_000  # the tokenizer's answer takes some 200 bytes for each of their tokens
+TEXT_BYTES = 1_000_000  # encoded at once, or one longer text
 HELD_BYTES = 8_000_000  # of ids, before a batch of pieces leaves
 SEPARATORS = " \n\r\t"
 SEPARATES = np.isin(np.arange(256), list(SEPARATORS.encode()))
@@ -75,8 +76,8 @@ class WordIds:
         if self.kept_bytes > KEPT_BYTES:
             self.known, self.kept_bytes = {}, 0
         fresh = list(set(distinct).difference(self.known))
-        if fresh:
-            self.learn(fresh)
+        for start in range(0, len(fresh), WORDS_AT_ONCE):
+            self.learn(fresh[start:start + WORDS_AT_ONCE])
         found = list(map(self.known.__getitem__, distinct))
 
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -263,6 +264,18 @@ def test_packing_keeps_the_mixture_and_documents_whole(spark):
         assert all(abs(packed[s] - done * held[s] / total) <= 2 * longest[s] for s in held)
 
 
+def test_packing_encodes_few_new_words_at_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        known = packing.WordIds(file.read())
+    learn, sizes = known.learn, []
+    monkeypatch.setattr(packing, "WORDS_AT_ONCE", 3)
+    monkeypatch.setattr(known, "learn", lambda words: (sizes.append(len(words)), learn(words)))
+    text = "one two  three\nfour five six seven two"
+    ids, stops = known.encode_all(pa.array([text, None]), 2)
+    assert ids.tolist() == [*known.tokenizer.encode(text, add_special_tokens=False).ids, 2, 2] and stops.tolist() == [len(ids) - 1, len(ids)]
+    assert max(sizes) == 3
+
+
 def test_packing_spreads_sources_of_one_document(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = spark.range(1200).selectExpr("id as doc_id", "repeat('the ', 19) as text", "if(id % 2 = 0, 'hot', concat('s', id)) as source")
