@@ -11,8 +11,10 @@ gives every task its place without knowing the windows before: the deficits carr
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ TEXT_BYTES = 1_000_000  # encoded at once, or one longer text
 HELD_BYTES = 8_000_000  # of ids, before a batch of pieces leaves
 SEPARATORS = " \n\r\t"
 SEPARATES = np.isin(np.arange(256), list(SEPARATORS.encode()))
+ALPHANUMERIC = np.isin(np.arange(256), list((ascii_letters + digits).encode()))
 
 
 class WordIds:
@@ -44,9 +47,19 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_buffer(model)
         self.highest = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
+        self.opens = self.opening_marks()
         self.known: dict[str, bytes] = {}
         self.kept_bytes = 0
 
+    def opening_marks(self) -> np.ndarray:
+        """For each byte, whether it is punctuation that the tokenizer always parts from a letter or digit before it.
+
+        Then no token of the vocabulary holds it behind one, and the two have the same ids together as apart.
+        """
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        joined = set(re.findall(r"(?<=[A-Za-z0-9])[!-/:-@\[-`{-~]", "\n".join(self.tokenizer.get_vocab(with_added_tokens=True))))
+        return np.isin(np.arange(256), [ord(mark) for mark in set(punctuation) - joined if ids("a" + mark) == ids("a") + ids(mark)])
+
     def learn(self, words: list[str]) -> None:
         """Encode ``words`` in one call; the place of each token tells its word."""
         encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
@@ -57,10 +70,15 @@ class WordIds:
         self.known.update((word, ids[a:b]) for word, a, b in zip(words, [0, *stops], stops))
         self.kept_bytes += int(ends[-1]) + len(ids) + WORD_BYTES * len(words)
 
+    def forget(self, words: list[str]) -> None:
+        """Keep only what is known of ``words``; those of any text are mostly the frequent ones."""
+        self.known = {word: self.known[word] for word in words if word in self.known}
+        self.kept_bytes = sum(len(word) + len(ids) + WORD_BYTES for word, ids in self.known.items())
+
     def encode_all(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, ``end_id`` after each, and where each text's ids stop.
 
-        Each distinct word is looked up once; numpy then copies its ids to all its places.
+        Each distinct word is looked up once; Arrow then copies its ids to all its places.
         """
         texts = texts.fill_null("").cast(pa.large_string())
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -68,26 +86,26 @@ class WordIds:
         bounds = bounds - bounds[0]
 
         closes = SEPARATES[data]  # a word keeps the separator behind it until it is looked up
+        closes[:-1] |= ALPHANUMERIC[data[:-1]] & self.opens[data[1:]]  # "word", "word." and "word," share their letters
         closes[bounds[1:][np.diff(bounds) > 0] - 1] = True
         edges = np.concatenate([[0], np.flatnonzero(closes) + 1])
         words = pa.Array.from_buffers(
             pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
         distinct = pc.utf8_rtrim(words.dictionary, SEPARATORS).to_numpy(zero_copy_only=False).tolist()
         if self.kept_bytes > KEPT_BYTES:
-            self.known, self.kept_bytes = {}, 0
+            self.forget(distinct)
         fresh = list(set(distinct).difference(self.known))
         for start in range(0, len(fresh), WORDS_AT_ONCE):
             self.learn(fresh[start:start + WORDS_AT_ONCE])
         found = list(map(self.known.__getitem__, distinct))
 
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        places = words.indices.to_numpy()
-        lengths = sizes[places]
-        stops = np.concatenate([[0], np.cumsum(lengths)])
-        shifts = (np.cumsum(sizes) - sizes)[places] - stops[:-1]
-        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(stops[-1]) + np.repeat(shifts, lengths)]
-        text_stops = stops[np.searchsorted(edges, bounds[1:])]
-        return np.insert(ids, text_stops, end_id), text_stops + np.arange(1, len(texts) + 1)
+        # the end of a text is one more word, behind its last
+        last = np.searchsorted(edges, bounds[1:])
+        places = np.insert(words.indices.to_numpy(), last, len(found))
+        found.append(np.array(end_id, "<u4").tobytes())
+        taken = pa.array(found, pa.large_binary()).take(pa.array(places))
+        stops = np.frombuffer(taken.buffers()[1], np.int64) // 4
+        return np.frombuffer(taken.buffers()[2], "<u4", stops[len(places)]), stops[last + np.arange(1, len(texts) + 1)]
 
 
 def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:

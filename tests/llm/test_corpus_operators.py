@@ -276,6 +276,18 @@ def test_packing_encodes_few_new_words_at_once(monkeypatch):
     assert max(sizes) == 3
 
 
+def test_packing_knows_words_without_the_punctuation_behind_them(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        known = packing.WordIds(file.read())
+    monkeypatch.setattr(packing, "KEPT_BYTES", 0)  # forgets rare words each time
+    for lines in (["plain", "plain, plain. plain... (plain) plain", "", None, "."],
+                  ["x<|endoftext|>y a|b don't 3.5,x e!\u0301 \u00e9, A=\u0338b_c plain's", "plain.\nplain;plain", " "]):
+        ids, stops = known.encode_all(pa.array(lines), 2)
+        expected = [[*known.tokenizer.encode(line or "", add_special_tokens=False).ids, 2] for line in lines]
+        assert [part.tolist() for part in np.split(ids, stops)[:-1]] == expected
+        assert not {"plain,", "plain.", "plain..."} & set(known.known)
+
+
 def test_packing_spreads_sources_of_one_document(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = spark.range(1200).selectExpr("id as doc_id", "repeat('the ', 19) as text", "if(id % 2 = 0, 'hot', concat('s', id)) as source")
