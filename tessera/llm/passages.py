@@ -253,7 +253,7 @@ def cut_out(table: pa.Table, runs: pa.Table, length: int, keep_text: bool) -> pa
         first, last = unpacked(message.as_py(), 2 * n, "<u4")[0].reshape(n, 2).T
         np.add.at(change, first, 1)
         np.add.at(change, last + length, -1)
-    gone = np.cumsum(change[:-1]) > 0
+    gone = np.cumsum(change, dtype=np.int32, out=change)[:-1] > 0  # in place, as blocks are large
     out = []
     for key, a, b in zip(block.ids.tolist(), block.edges.tolist(), block.edges[1:].tolist()):
         mask = gone[a:b]

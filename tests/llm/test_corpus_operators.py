@@ -5,6 +5,7 @@ All texts here are made up for the tests, control strings and insults among them
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -231,6 +232,18 @@ def test_shards_spread_small_sources(spark):
     assert len(small) == 16 and all(25 <= r["count"] <= 75 for r in small)
 
 
+def test_cutting_passages_out_takes_little_memory():
+    rows = pa.table({"id": [1, 2], "text": ["a" * 600_000, "b" * 400_000]})
+    runs = passages.messages([(0, 0, 1, passages.packed(np.array([[600_000, 600_100]], np.uint32)))])
+    tracemalloc.start()
+    try:
+        left = passages.cut_out(rows, runs, 50, True)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert left["n_removed"].to_pylist() == [0, 150] and most < 10 * 1_000_000
+
+
 def test_packing(docs, no_docs, texts):
     from tokenizers import Tokenizer
 
