@@ -283,3 +283,11 @@ def test_spatial_covariance_spreads_pairs_over_tasks(spark, monkeypatch):
     cells = found.collect()
     assert len(cells) == len({tuple(r)[:9] for r in cells}) == 96
     assert all(r["cov"] == pytest.approx(1e-3) for r in cells if (r.row_i, r.col_i) == (r.row_j, r.col_j))
+
+
+def test_more_windows_are_dealt_to_more_tasks(spark, monkeypatch):
+    rows = [("T", dt.date(2024, 2, 10), "", "NDVI", i, 0, source) for i in range(30) for source in ("window", "fine", "coarse")]
+    groups = spark.createDataFrame(rows, "tile string, target_date date, prior string, variable string, win_row int, win_col int, source string")
+    monkeypatch.setattr(fusion, "GROUPS_PER_TASK", 2)
+    dealt = fusion.by_window(groups)
+    assert dealt.rdd.getNumPartitions() == 15 and dealt.count() == 90
