@@ -44,6 +44,12 @@ def test_calibration_applies_the_fitted_line(spark, side, changes):
         assert got.value == pytest.approx(0.1 + 2 * before if changes else before) and got.n_pairs == side * side
 
 
+def test_calibration_moves_no_cells_to_their_scene(spark):
+    rows = spark.createDataFrame([("T", DAY, "NDVI", 0, 0, 0.2)], CELLS)
+    plan = products.calibrated(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_variance_of_consecutive_days(spark, monkeypatch):
     values = [0.3, 0.35, 0.31, None, 0.4, 0.38, 0.42, 0.41]  # on the eight days up to the target
     day = lambda k: DAY + dt.timedelta(days=k)
